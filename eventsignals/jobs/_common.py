@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventsignals.plans.warehouse import RunConfig, WarehouseBuild
+from eventsignals.plans.warehouse import ALL_TABLES, RunConfig, WarehouseBuild
 from eventsignals.session import new_run_dir
 from eventsignals.sources.tables import FeedSnapshot, Warehouse
 
@@ -22,9 +22,11 @@ def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_run_dir(spark, "warehouse"))
 
 
-def build(spark: SparkSession, folder: str, run: RunConfig = DEFAULT_RUN,
-          include_archives: bool = False) -> WarehouseBuild:
-    return WarehouseBuild(snapshot(spark, folder), warehouse(spark), run, include_archives)
+def build(spark: SparkSession, folder: str, *store: str, store_all: bool = False,
+          run: RunConfig = DEFAULT_RUN, include_archives: bool = False) -> WarehouseBuild:
+    """A warehouse build that stores the named tables, or every table with ``store_all``."""
+    return WarehouseBuild(snapshot(spark, folder), warehouse(spark), run, include_archives,
+                          store=ALL_TABLES if store_all else frozenset(store))
 
 
 def publish_csv(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:

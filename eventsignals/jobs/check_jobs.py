@@ -71,4 +71,4 @@ def check_country_scope(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """All sixty checks with a violation count and verdict each (stored)."""
-    return build(spark, folder).quality
+    return build(spark, folder, store_all=True).quality

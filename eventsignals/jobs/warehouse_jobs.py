@@ -20,7 +20,7 @@ def staging_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     Reported into the quality layer from the stored raw table, before any
     dimension or fact is built.
     """
-    b = build(spark, folder)
+    b = build(spark, folder, "gdelt_events")
     report = staging.staging_cast_failures(b.raw)
     return b.warehouse.write(report, "quality", "staging_cast_failures")
 
@@ -31,89 +31,99 @@ def stage_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_country(spark: SparkSession, folder: str) -> DataFrame:
-    return build(spark, folder).dim_country
+    """Every scope country, stored in the marts layer."""
+    return build(spark, folder, "dim_country").dim_country
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return build(spark, folder).dim_date
+    """Observed event days with calendar parts, stored in the marts layer."""
+    return build(spark, folder, "dim_date").dim_date
 
 
 def dim_event_code(spark: SparkSession, folder: str) -> DataFrame:
-    return build(spark, folder).dim_event_code
+    """Observed event codes with class and frequency, stored in the marts layer."""
+    return build(spark, folder, "dim_event_code").dim_event_code
 
 
 def dim_actor(spark: SparkSession, folder: str) -> DataFrame:
-    return build(spark, folder).dim_actor
+    """Distinct actors of both roles with hashed keys, stored in the marts layer."""
+    return build(spark, folder, "dim_actor").dim_actor
 
 
 def fact_event_signal(spark: SparkSession, folder: str) -> DataFrame:
-    return build(spark, folder).fact
+    """One keyed fact row per staged event, stored in the marts layer."""
+    return build(spark, folder, "fact_event_signal").fact
 
 
 def regional_spike_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly volume per country, change from the previous observed week and a spike flag."""
-    return build(spark, folder).spikes
+    return build(spark, folder, "mart_regional_spike_monitoring").spikes
 
 
 def country_event_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return build(spark, folder).event_profile
+    """Each country's event-code mix with share and rank, stored in the marts layer."""
+    return build(spark, folder, "mart_country_event_profile").event_profile
 
 
 def country_actor_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return build(spark, folder).actor_profile
+    """Each country's actors by role with one shared rank, stored in the marts layer."""
+    return build(spark, folder, "mart_country_actor_profile").actor_profile
 
 
 def weekly_trend_series(spark: SparkSession, folder: str, country: str | None = None) -> DataFrame:
-    return reports.weekly_trend_series(build(spark, folder).spikes, country)
+    spikes = build(spark, folder, "mart_regional_spike_monitoring").spikes
+    return reports.weekly_trend_series(spikes, country)
 
 
 def weekly_country_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Weeks by scope-country columns of event counts (gaps as 0)."""
-    b = build(spark, folder)
+    b = build(spark, folder, "mart_regional_spike_monitoring")
     # The lookup holds one row per scope country; its names become the columns.
     names = [r.country_name for r in b.lookup.select("country_name").distinct().collect()]
     return reports.weekly_matrix(b.spikes, sorted(names))
 
 
 def country_options(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.country_options(build(spark, folder).spikes)
+    return reports.country_options(build(spark, folder, "mart_regional_spike_monitoring").spikes)
 
 
 def fact_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fact_kpis(build(spark, folder).fact)
+    return reports.fact_kpis(build(spark, folder, "fact_event_signal").fact)
 
 
 def summary_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Name-value summary of the warehouse, exported as CSV."""
-    b = build(spark, folder)
+    b = build(spark, folder, "fact_event_signal", "dim_actor")
     return publish_csv(b.warehouse, reports.summary_metrics(b.fact, b.dim_actor), "summary_metrics")
 
 
 def spike_report(spark: SparkSession, folder: str, country: str | None = None) -> DataFrame:
-    b = build(spark, folder)
+    b = build(spark, folder, "mart_regional_spike_monitoring")
     return publish_csv(b.warehouse, reports.spike_report(b.spikes, country), "spike_report")
 
 
 def top_events_report(spark: SparkSession, folder: str, n: int = 10,
                       country: str | None = None) -> DataFrame:
-    b = build(spark, folder)
+    b = build(spark, folder, "mart_country_event_profile")
     return publish_csv(b.warehouse, reports.top_events_report(b.event_profile, n, country),
                        "top_events_report")
 
 
 def top_actors_report(spark: SparkSession, folder: str, n: int = 10,
                       country: str | None = None) -> DataFrame:
-    b = build(spark, folder)
+    b = build(spark, folder, "mart_country_actor_profile")
     return publish_csv(b.warehouse, reports.top_actors_report(b.actor_profile, n, country),
                        "top_actors_report")
 
 
 def event_leaderboard(spark: SparkSession, folder: str, country: str | None = None) -> DataFrame:
-    return reports.event_leaderboard(build(spark, folder).event_profile, country)
+    profile = build(spark, folder, "mart_country_event_profile").event_profile
+    return reports.event_leaderboard(profile, country)
 
 
 def actor_leaderboard(spark: SparkSession, folder: str, country: str | None = None) -> DataFrame:
-    return reports.actor_leaderboard(build(spark, folder).actor_profile, country)
+    profile = build(spark, folder, "mart_country_actor_profile").actor_profile
+    return reports.actor_leaderboard(profile, country)
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +135,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """
     from eventsignals.sources.archives import quarantine_malformed_lines
 
-    b = build(spark, folder, include_archives=True)
+    b = build(spark, folder, store_all=True, include_archives=True)
     b.warehouse.write(b.manifest, "metadata", "landing_manifest")
     b.warehouse.write(quarantine_malformed_lines(b.snapshot.archives), "raw", "quarantined_lines")
     # The quality report needs every table, so it builds and stores all layers.

@@ -40,15 +40,35 @@ class RunConfig:
         return dt.date.fromisoformat(self.as_of[:10])
 
 
+ALL_TABLES: frozenset[str] = frozenset({
+    "gdelt_events", "dim_country", "dim_date", "dim_event_code", "dim_actor",
+    "fact_event_signal", "mart_regional_spike_monitoring", "mart_country_event_profile",
+    "mart_country_actor_profile",
+})
+
+
 class WarehouseBuild:
-    """Lazily built, stored layers of one warehouse run."""
+    """Lazily built layers of one warehouse run.
+
+    ``store`` names the tables to write and read back (all by default).  A
+    job that needs one table stores just that one and keeps its upstream
+    layers as lazy plans, so Catalyst prunes and fuses them into a single
+    scan; a full build stores every layer once so the many checks that read
+    them start from Parquet.
+    """
 
     def __init__(self, snapshot: FeedSnapshot, warehouse: Warehouse, run: RunConfig,
-                 include_archives: bool = False):
+                 include_archives: bool = False, store: frozenset[str] | set[str] = ALL_TABLES):
         self.snapshot = snapshot
         self.warehouse = warehouse
         self.run = run
         self.include_archives = include_archives
+        self.store = frozenset(store)
+
+    def _layer(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        if name in self.store:
+            return self.warehouse.write(df, layer, name)
+        return df
 
     @property
     def lookup(self) -> DataFrame:
@@ -67,11 +87,11 @@ class WarehouseBuild:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self.warehouse.write(self.raw_plan(), "raw", "gdelt_events")
+        return self._layer(self.raw_plan(), "raw", "gdelt_events")
 
     @property
     def staged(self) -> DataFrame:
-        """Staging is a projection of the stored raw table (not stored itself)."""
+        """Staging is a projection of the raw table (never stored itself)."""
         return staging.stage_events(self.raw)
 
     @property
@@ -80,39 +100,39 @@ class WarehouseBuild:
 
     @cached_property
     def dim_country(self) -> DataFrame:
-        return self.warehouse.write(star.dim_country(self.countries), "marts", "dim_country")
+        return self._layer(star.dim_country(self.countries), "marts", "dim_country")
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self.warehouse.write(star.dim_date(self.staged), "marts", "dim_date")
+        return self._layer(star.dim_date(self.staged), "marts", "dim_date")
 
     @cached_property
     def dim_event_code(self) -> DataFrame:
-        return self.warehouse.write(star.dim_event_code(self.staged), "marts", "dim_event_code")
+        return self._layer(star.dim_event_code(self.staged), "marts", "dim_event_code")
 
     @cached_property
     def dim_actor(self) -> DataFrame:
-        return self.warehouse.write(star.dim_actor(self.staged), "marts", "dim_actor")
+        return self._layer(star.dim_actor(self.staged), "marts", "dim_actor")
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self.warehouse.write(star.fact_events(self.staged, self.dim_country),
-                                    "marts", "fact_event_signal")
+        return self._layer(star.fact_events(self.staged, self.dim_country),
+                           "marts", "fact_event_signal")
 
     @cached_property
     def spikes(self) -> DataFrame:
-        return self.warehouse.write(marts.spike_monitor(self.fact, self.dim_country),
-                                    "marts", "mart_regional_spike_monitoring")
+        return self._layer(marts.spike_monitor(self.fact, self.dim_country),
+                           "marts", "mart_regional_spike_monitoring")
 
     @cached_property
     def event_profile(self) -> DataFrame:
-        return self.warehouse.write(
+        return self._layer(
             marts.event_profile(self.fact, self.dim_country, self.dim_event_code),
             "marts", "mart_country_event_profile")
 
     @cached_property
     def actor_profile(self) -> DataFrame:
-        return self.warehouse.write(
+        return self._layer(
             marts.actor_profile(self.fact, self.dim_country, self.dim_actor),
             "marts", "mart_country_actor_profile")
 
