@@ -15,10 +15,12 @@ archives are large.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,10 @@ MEMBER_MISSING = "member_missing"
 LINES_PER_BATCH = 50_000
 
 _INSPECT_SCHEMA = "path string, zip_status string"
+
+# Executors need not have this package installed: the archive readers below
+# travel with each task by value, together with the helpers they call.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _LINE_SCHEMA = "path string, line_number long, field_count int, line string"
 
 
