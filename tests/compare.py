@@ -69,11 +69,11 @@ def diff(spark_df: DataFrame, folder: str, sql: str, ordered: bool = False) -> s
         return f"columns differ: spark {spark_df.columns} sql {cols}"
     got = [tuple(r) for r in spark_df.collect()]
     if ordered:
-        a = [tuple(_norm(v) for v in r) for r in got]
-        b = [tuple(_norm(v) for v in r) for r in expected]
-        if a != b:
-            first = next(i for i, (x, y) in enumerate(zip(a + [None] * len(b), b + [None] * len(a))) if x != y)
-            return f"order or rows differ at {first}: spark {a[first:first + 1]} sql {b[first:first + 1]}"
+        if len(got) != len(expected):
+            return f"row counts differ: spark {len(got)} sql {len(expected)}"
+        for i, (r, e) in enumerate(zip(got, expected)):
+            if len(r) != len(e) or not all(_close(x, y) for x, y in zip(r, e)):
+                return f"order or rows differ at {i}: spark {r} sql {e}"
         return None
     a, b = normalised(got), normalised(expected)
     if a == b or _close_rows(got, expected):
