@@ -37,3 +37,31 @@ def flag_counts(conflict: str = "is_conflict_quad",
 MEASURE_COLUMNS: tuple[str, ...] = (
     "total_mentions", "total_sources", "total_articles", "avg_tone", "avg_goldstein_scale",
 )
+
+
+#: Columns of mergeable mean state: sums and non-NULL counts, never means.
+MEAN_STATE: tuple[tuple[str, str, str], ...] = (
+    ("avg_tone", "_tone_sum", "_tone_n"),
+    ("avg_goldstein_scale", "_goldstein_sum", "_goldstein_n"),
+)
+
+
+def partial_measures(tone: str = "avg_tone", goldstein: str = "goldstein_scale") -> list[Column]:
+    """Like :func:`signal_measures`, but means are kept as sums and non-NULL counts.
+
+    Partials of separate batches merge by summing every column; only the
+    final step divides (see :func:`finish_means`).
+    """
+    totals = signal_measures()[:3]
+    return totals + [
+        F.sum(F.col(tone)).alias("_tone_sum"), F.count(F.col(tone)).alias("_tone_n"),
+        F.sum(F.col(goldstein)).alias("_goldstein_sum"),
+        F.count(F.col(goldstein)).alias("_goldstein_n"),
+    ]
+
+
+def finish_means(df):
+    """Turn mean state columns into ``avg_tone`` and ``avg_goldstein_scale`` (NULL without values)."""
+    for mean, total, n in MEAN_STATE:
+        df = df.withColumn(mean, F.when(F.col(n) > 0, F.col(total) / F.col(n))).drop(total, n)
+    return df

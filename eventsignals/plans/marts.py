@@ -80,7 +80,13 @@ def spike_monitor(fact: DataFrame, countries: DataFrame, ratio_threshold: float
     A NULL country or week forms a group of its own.  Gaps are not filled:
     the previous week is the latest earlier week that has rows.
     """
-    weekly = weekly_signals(fact)
+    return spikes_from_weekly(weekly_signals(fact), countries, ratio_threshold,
+                              min_count, min_change)
+
+
+def spikes_from_weekly(weekly: DataFrame, countries: DataFrame, ratio_threshold: float = 2.0,
+                       min_count: int = 10, min_change: int = 10) -> DataFrame:
+    """The spike mart from weekly totals (one row per country and week)."""
     changed = period_change(
         weekly, ["country_key"], "week_start_date", "event_signal_count",
         previous="previous_week_event_signal_count", change="week_on_week_change",
@@ -99,8 +105,18 @@ def event_profile(fact: DataFrame, countries: DataFrame, event_codes: DataFrame)
     the rank orders by count descending, then code text with NULL last.
     Code attributes come from the event-code dimension.
     """
-    counts = fact.groupBy("country_key", "event_code_key").agg(
+    return event_profile_from_counts(event_counts(fact), countries, event_codes)
+
+
+def event_counts(fact: DataFrame) -> DataFrame:
+    """Row count and measures per country and event code (a NULL code is a group)."""
+    return fact.groupBy("country_key", "event_code_key").agg(
         F.count(F.lit(1)).alias("event_signal_count"), *signal_measures())
+
+
+def event_profile_from_counts(counts: DataFrame, countries: DataFrame,
+                              event_codes: DataFrame) -> DataFrame:
+    """The event profile from per-country, per-code totals: share, rank and attributes."""
     shared = share_of_group(counts, ["country_key"], "event_signal_count",
                             "share_of_country_events", places=4)
     ranked = ordinal_within(
@@ -140,8 +156,18 @@ def actor_profile(fact: DataFrame, countries: DataFrame, actors: DataFrame) -> D
     The rank orders by count descending, then actor name, code and key with
     NULL last, then ``Actor 1`` before ``Actor 2``.
     """
-    counts = stack_roles(fact).groupBy("country_key", "actor_key", "actor_position").agg(
+    return actor_profile_from_counts(actor_counts(fact), countries, actors)
+
+
+def actor_counts(fact: DataFrame) -> DataFrame:
+    """Role rows, flag counts and measures per country, actor and role."""
+    return stack_roles(fact).groupBy("country_key", "actor_key", "actor_position").agg(
         F.count(F.lit(1)).alias("actor_event_signal_count"), *flag_counts(), *signal_measures())
+
+
+def actor_profile_from_counts(counts: DataFrame, countries: DataFrame,
+                              actors: DataFrame) -> DataFrame:
+    """The actor profile from per-country, per-actor, per-role totals: attributes and rank."""
     attrs = actors.select(F.col("actor_key").alias("_a_key"),
                           *[f"actor_{f}" for f in ACTOR_FIELDS])
     described = counts.join(attrs, counts["actor_key"] == attrs["_a_key"], "left").drop("_a_key")

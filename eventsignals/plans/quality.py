@@ -82,43 +82,42 @@ def _row(check_name: str, check_type: str, table: str, column: str | None,
         F.col("violations").cast("long").alias("violations"))
 
 
-def _per_column(found: DataFrame, name_col: str, value_col: str, table: str,
-                cols: Sequence[str], check_type: str, spark) -> DataFrame:
-    """Per-column violation totals with zeros for columns that had none."""
-    zeros = spark.createDataFrame([(c, 0) for c in cols], f"{name_col} string, {value_col} long")
-    totals = (found.select(name_col, F.col(value_col).cast("long").alias(value_col))
-              .unionByName(zeros).groupBy(name_col).agg(F.sum(value_col).alias("violations")))
-    return totals.select(
-        F.concat(F.lit(f"{check_type}_{table}_"), F.col(name_col)).alias("check_name"),
+def _per_column(wide: DataFrame, table: str, cols: Sequence[str], check_type: str) -> DataFrame:
+    """Report rows from a one-row frame holding one violation count per checked column."""
+    rows = wide.unpivot([], list(cols), "column_name", "violations")
+    return rows.select(
+        F.concat(F.lit(f"{check_type}_{table}_"), F.col("column_name")).alias("check_name"),
         F.lit(check_type).alias("check_type"),
         F.lit(table).alias("table_name"),
-        F.col(name_col).alias("column_name"),
-        F.col("violations").cast("long").alias("violations"))
+        F.col("column_name"),
+        F.coalesce(F.col("violations").cast("long"), F.lit(0).cast("long")).alias("violations"))
 
 
 def declared_checks(tables: Mapping[str, DataFrame],
                     rules: Mapping[str, TableRules] = DECLARED_RULES) -> DataFrame:
-    """Report rows of the declared not-NULL, unique and reference rules."""
+    """Report rows of the declared not-NULL, unique and reference rules.
+
+    Each rule family of a table ends in a single one-row aggregate (one
+    count per checked column) that is unpivoted into report rows, so no
+    report row needs a shuffle of its own.
+    """
     parts: list[DataFrame] = []
     for table, rule in rules.items():
         df = tables[table]
-        spark = df.sparkSession
         if rule.not_null:
-            counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in rule.not_null])
-            found = counts.unpivot([], list(rule.not_null), "column_name", "null_rows")
-            parts.append(_per_column(found, "column_name", "null_rows", table,
-                                     rule.not_null, "not_null", spark))
+            wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in rule.not_null])
+            parts.append(_per_column(wide, table, rule.not_null, "not_null"))
         if rule.unique:
             dups = checks.duplicate_values(df, rule.unique, value_type="string")
-            found = dups.groupBy("key_column").agg(F.count(F.lit(1)).alias("dup_values"))
-            parts.append(_per_column(found, "key_column", "dup_values", table,
-                                     rule.unique, "unique", spark))
+            wide = dups.agg(*[F.count_if(F.col("key_column") == c).alias(c) for c in rule.unique])
+            parts.append(_per_column(wide, table, rule.unique, "unique"))
         if rule.references:
             refs = {c: (tables[p], k) for c, (p, k) in rule.references.items()}
             missing = checks.missing_references(df, refs)
-            found = missing.groupBy("column_name").agg(F.sum("fact_rows").alias("rows"))
-            parts.append(_per_column(found, "column_name", "rows", table,
-                                     list(rule.references), "relationships", spark))
+            cols = list(rule.references)
+            wide = missing.agg(*[F.sum(F.when(F.col("column_name") == c, F.col("fact_rows")))
+                                 .alias(c) for c in cols])
+            parts.append(_per_column(wide, table, cols, "relationships"))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

@@ -66,16 +66,35 @@ def dim_date(staged: DataFrame) -> DataFrame:
 def representative(value: str, order_key: str) -> Column:
     """A repeatable pick of one row's value: non-NULL first, lowest ``order_key``, then lowest value.
 
-    ``min`` over a struct merges across partial aggregates, so the pick is
-    the same however the rows are split into batches or partitions.
+    Returns the ranked struct; ``min`` over it merges across partial
+    aggregates (and across stored per-batch partials), so the pick is the
+    same however the rows are split into batches or partitions.  Read the
+    value with ``getField("value")``.
     """
-    ranked = F.struct(
+    return F.struct(
         F.col(value).isNull().alias("missing"),
         F.coalesce(F.col(order_key), F.lit(None).cast("long")).isNull().alias("no_key"),
         F.col(order_key).alias("key"),
         F.col(value).alias("value"),
     )
-    return F.min(ranked).getField("value")
+
+
+def event_code_partials(staged: DataFrame) -> DataFrame:
+    """Mergeable per-code state: the smallest ranked pick of each attribute and the row count."""
+    coded = staged.where(F.col("event_code").isNotNull())
+    picks = [F.min(representative(a, "global_event_id")).alias(a) for a in EVENT_CODE_ATTRIBUTES]
+    return coded.groupBy(F.col("event_code").alias("event_code_key")).agg(
+        *picks, F.count(F.lit(1)).alias("sample_event_count"))
+
+
+def dim_event_code_from_partials(partials: DataFrame) -> DataFrame:
+    """Merge per-code partials (from any number of batches) into the dimension."""
+    merged = partials.groupBy("event_code_key").agg(
+        *[F.min(a).alias(a) for a in EVENT_CODE_ATTRIBUTES],
+        F.sum("sample_event_count").cast("long").alias("sample_event_count"))
+    return merged.select("event_code_key",
+                         *[F.col(a).getField("value").alias(a) for a in EVENT_CODE_ATTRIBUTES],
+                         "sample_event_count")
 
 
 def dim_event_code(staged: DataFrame) -> DataFrame:
@@ -84,11 +103,7 @@ def dim_event_code(staged: DataFrame) -> DataFrame:
     Each attribute is a value some event of that code carries, non-NULL
     whenever any of them has one (taken from the lowest event id).
     """
-    coded = staged.where(F.col("event_code").isNotNull())
-    picks = [representative(a, "global_event_id").alias(a) for a in EVENT_CODE_ATTRIBUTES]
-    grouped = coded.groupBy(F.col("event_code").alias("event_code_key")).agg(
-        *picks, F.count(F.lit(1)).alias("sample_event_count"))
-    return grouped.select("event_code_key", *EVENT_CODE_ATTRIBUTES, "sample_event_count")
+    return dim_event_code_from_partials(event_code_partials(staged))
 
 
 def stack_actors(staged: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from eventsignals.plans import marts, quality, staging, star
 from eventsignals.plans.inventory import file_inventory
 from eventsignals.plans.manifest import landing_manifest
 from eventsignals.sources.archives import archive_events
-from eventsignals.sources.tables import FeedSnapshot, Warehouse
+from eventsignals.sources.tables import FeedSnapshot, Warehouse, spread_small_scan
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,9 @@ class WarehouseBuild:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self._layer(self.raw_plan(), "raw", "gdelt_events")
+        if "gdelt_events" in self.store:
+            return self._layer(spread_small_scan(self.raw_plan()), "raw", "gdelt_events")
+        return self.raw_plan()
 
     @property
     def staged(self) -> DataFrame:
