@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsignals.functions.calendar import month_start, week_start
+from eventsignals.operators.scope import bounded_broadcast
 from eventsignals.plans._time import day_lit
 
 
@@ -126,7 +127,8 @@ def pairs_outside(staged: DataFrame, countries: DataFrame) -> DataFrame:
 
     The country table is broadcast: it holds one row per lookup country.
     """
-    pairs = F.broadcast(countries.select("sea_country_name", "action_geo_country_code").distinct())
+    pairs = bounded_broadcast(
+        countries.select("sea_country_name", "action_geo_country_code").distinct())
     cond = ((staged["sea_country_name"] == pairs["sea_country_name"])
             & (staged["action_geo_country_code"] == pairs["action_geo_country_code"]))
     return staged.join(pairs, cond, "left_anti").select(

@@ -6,7 +6,9 @@ lower-case codes stay out of scope; NULL never matches.
 
 The lookup is joined by broadcast: it lists countries, so its size is bounded
 by the number of countries in the world no matter how much event data
-arrives, and event rows are never shuffled for scoping.
+arrives, and event rows are never shuffled for scoping.  The bound is checked
+before the hint is given (:func:`bounded_broadcast`); a lookup beyond it is
+joined without the hint and Spark falls back to a shuffled join.
 """
 
 from __future__ import annotations
@@ -17,8 +19,25 @@ from pyspark.sql import functions as F
 from eventsignals.schema import SCOPE_KEY
 
 
+#: Largest table hinted for broadcast: far above any list of countries, far
+#: below what an executor's memory holds.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast only when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of a small reference table;
+    beyond the bound the frame is returned unhinted so the planner picks a
+    shuffled join instead of shipping a large table to every executor.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def _scope_keys(lookup: DataFrame) -> DataFrame:
-    return F.broadcast(lookup.select(
+    return bounded_broadcast(lookup.select(
         F.col("fips_code").alias("_scope_code"),
         F.col("country_name").alias("_scope_country")))
 
@@ -44,8 +63,8 @@ def mark_scope(feed: DataFrame, lookup: DataFrame, key: str = SCOPE_KEY) -> Data
     Counting rows read and rows in scope from this keeps one scan.  The
     lookup's codes are made distinct first so a row is never counted twice.
     """
-    keys = F.broadcast(lookup.groupBy(F.col("fips_code").alias("_scope_code"))
-                       .agg(F.min("country_name").alias("_scope_country")))
+    keys = bounded_broadcast(lookup.groupBy(F.col("fips_code").alias("_scope_code"))
+                             .agg(F.min("country_name").alias("_scope_country")))
     joined = feed.join(keys, feed[key] == keys["_scope_code"], "left")
     return joined.drop("_scope_code")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventsignals.functions.calendar import calendar_parts, date_key, month_start, week_start
 from eventsignals.functions.keys import actor_key, actor_present
+from eventsignals.operators.scope import bounded_broadcast
 
 ACTOR_FIELDS: tuple[str, ...] = (
     "code", "name", "country_code", "type1_code", "type2_code", "type3_code",
@@ -129,7 +130,7 @@ def fact_events(staged: DataFrame, countries: DataFrame) -> DataFrame:
     is NULL and the row stays.  Repeated event ids stay, so the event key is
     not unique when the feed repeats an event (the checks report it).
     """
-    keys = F.broadcast(countries.select(
+    keys = bounded_broadcast(countries.select(
         F.col("country_key"),
         F.col("country_name").alias("_dim_name"),
         F.col("action_geo_country_code").alias("_dim_code")))
