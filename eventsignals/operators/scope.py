@@ -24,6 +24,11 @@ from eventsignals.schema import SCOPE_KEY
 MAX_BROADCAST_ROWS = 100_000
 
 
+# Size verdicts already taken, by (plan hash, input files, bound): a job that
+# joins the same lookup several times counts it once.
+_SMALL_ENOUGH: dict[tuple[int, tuple[str, ...], int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` hinted for broadcast only when it has at most ``max_rows`` rows.
 
@@ -31,9 +36,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     beyond the bound the frame is returned unhinted so the planner picks a
     shuffled join instead of shipping a large table to every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _SMALL_ENOUGH:
+        _SMALL_ENOUGH[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SMALL_ENOUGH[key] else df
 
 
 def _scope_keys(lookup: DataFrame) -> DataFrame:

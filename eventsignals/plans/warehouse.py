@@ -9,6 +9,7 @@ lookup, region label, run date and window are parameters (:class:`RunConfig`).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -83,13 +84,12 @@ class WarehouseBuild:
         return feed
 
     def raw_plan(self) -> DataFrame:
-        return staging.load_raw(self.feed, self.lookup, self.run.as_of)
+        feed = self.feed
+        return spread_small_scan(staging.load_raw(feed, self.lookup, self.run.as_of), feed)
 
     @cached_property
     def raw(self) -> DataFrame:
-        if "gdelt_events" in self.store:
-            return self._layer(spread_small_scan(self.raw_plan()), "raw", "gdelt_events")
-        return self.raw_plan()
+        return self._layer(self.raw_plan(), "raw", "gdelt_events")
 
     @property
     def staged(self) -> DataFrame:
@@ -138,6 +138,24 @@ class WarehouseBuild:
             marts.actor_profile(self.fact, self.dim_country, self.dim_actor),
             "marts", "mart_country_actor_profile")
 
+    def materialize(self, parallelism: int = 4) -> None:
+        """Build every layer, running independent writes as concurrent Spark jobs.
+
+        Dimensions and the fact only depend on raw (and the country
+        dimension), and the three marts only on the fact and dimensions, so
+        each wave is submitted together: small aggregations of one table no
+        longer leave the cluster idle while another waits its turn.
+        """
+        waves = (
+            ("raw", "dim_country"),
+            ("dim_date", "dim_event_code", "dim_actor", "fact"),
+            ("spikes", "event_profile", "actor_profile"),
+        )
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for wave in waves:
+                for future in [pool.submit(getattr, self, name) for name in wave]:
+                    future.result()
+
     def tables(self) -> dict[str, DataFrame]:
         """Every checked table by name (building what is missing)."""
         return {
@@ -155,6 +173,8 @@ class WarehouseBuild:
 
     @cached_property
     def quality(self) -> DataFrame:
+        if self.store == ALL_TABLES:
+            self.materialize()
         report = quality.quality_report(self.tables(), self.raw, self.run.as_of_date)
         return self.warehouse.write(report, "quality", "check_results")
 

@@ -93,17 +93,20 @@ class Warehouse:
         return target
 
 
-def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over the cluster's cores when their scan landed in fewer splits.
+def spread_small_scan(df: DataFrame, scan: DataFrame | None = None,
+                      min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when its input scan landed in fewer splits.
 
     A snapshot written as one large row group is read by a single task, and
     every narrow step after it (scoping, typing, writing) would stay in that
     task.  A round-robin repartition fixes that for such inputs only; a scan
     that already has at least ``min_partitions`` splits (any real landing
-    zone of many files) is returned unchanged, so no shuffle is added at scale.
+    zone of many files) leaves ``df`` unchanged, so no shuffle is added at
+    scale.  ``scan`` is the plain file scan feeding ``df`` (``df`` itself by
+    default); only its file splits are counted, nothing is executed.
     """
     wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
+    if (scan if scan is not None else df).rdd.getNumPartitions() < wanted:
         return df.repartition(wanted)
     return df
 
