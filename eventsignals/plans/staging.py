@@ -9,9 +9,9 @@ value that cannot be typed becomes NULL.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsignals.functions.calendar import month_start, week_start
@@ -25,12 +25,29 @@ from eventsignals.operators.ranking import ordinal_key
 from eventsignals.operators.scope import scope_events
 from eventsignals.plans._time import instant_lit
 from eventsignals.schema import EVENT_FIELDS, SOURCE_FILE
+from eventsignals.sources.text_files import read_event_files
 
 RAW_COLUMNS: tuple[str, ...] = EVENT_FIELDS + ("filename", "sea_country_name", "loaded_at_utc")
 
 DEFAULT_REGION = "Southeast Asia"
 
 
+class NoReadyFileError(RuntimeError):
+    """Raised when a raw load is asked to read no file at all."""
+
+
+def load_raw_files(spark: SparkSession, paths: Sequence[str], lookup: DataFrame,
+                   loaded_at: dt.datetime | str) -> DataFrame:
+    """In-scope rows of the given extracted export files (for example the ready ones).
+
+    ``paths`` is a file list (one entry per landed file, not per row); an
+    empty list is an error rather than an empty load.
+    """
+    if not paths:
+        raise NoReadyFileError("no extracted export file is ready to load")
+    return load_raw(read_event_files(spark, list(paths)), lookup, loaded_at)
+
+
 def load_raw(feed: DataFrame, lookup: DataFrame, loaded_at: dt.datetime | str) -> DataFrame:
     """In-scope feed rows as text, with lineage and the run's load time."""
     scoped = scope_events(feed, lookup, country_col="sea_country_name")

@@ -50,47 +50,59 @@ def expected_member(path: str) -> str:
     return name[:-4] if name.endswith(".zip") else name
 
 
-def _open_member(content: bytes, member: str) -> tuple[str, bytes | None]:
-    """Status of one archive and, when usable, its expected member's bytes."""
+def _status(content: bytes, member: str) -> str:
+    """Status of one archive: ``ok``, ``empty``, ``bad_zip`` or ``member_missing``."""
     if content is None or len(content) == 0:
-        return EMPTY, None
+        return EMPTY
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             if member not in archive.namelist():
-                return MEMBER_MISSING, None
-            return OK, archive.read(member)
+                return MEMBER_MISSING
+            # Reading to the end checks the stored CRC without keeping the text.
+            with archive.open(member) as stream:
+                while stream.read(1 << 20):
+                    pass
+            return OK
     except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, KeyError,
             NotImplementedError, RuntimeError):
-        return BAD_ZIP, None
+        return BAD_ZIP
 
 
 def _inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        statuses = []
-        for path, content in zip(batch["path"], batch["content"]):
-            status, _ = _open_member(content, expected_member(path))
-            statuses.append(status)
+        statuses = [_status(content, expected_member(path))
+                    for path, content in zip(batch["path"], batch["content"])]
         yield pd.DataFrame({"path": batch["path"], "zip_status": statuses})
 
 
+def _line_chunks(path: str, lines: list[str], first: int) -> pd.DataFrame:
+    return pd.DataFrame({
+        "path": [path] * len(lines),
+        "line_number": range(first, first + len(lines)),
+        "field_count": [line.count("\t") + 1 for line in lines],
+        "line": lines,
+    })
+
+
 def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stream each usable member's lines in bounded chunks (the text is never held whole)."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            status, data = _open_member(content, expected_member(path))
-            if status != OK:
+            member = expected_member(path)
+            if _status(content, member) != OK:
                 continue
-            text = data.decode("utf-8", errors="replace")
-            pieces = text.split("\n")
-            if pieces and pieces[-1] == "":
-                pieces.pop()
-            for start in range(0, len(pieces), LINES_PER_BATCH):
-                chunk = pieces[start:start + LINES_PER_BATCH]
-                yield pd.DataFrame({
-                    "path": [path] * len(chunk),
-                    "line_number": range(start + 1, start + 1 + len(chunk)),
-                    "field_count": [p.count("\t") + 1 for p in chunk],
-                    "line": chunk,
-                })
+            with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member) as raw:
+                text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
+                chunk: list[str] = []
+                first = 1
+                for line in text:
+                    chunk.append(line[:-1] if line.endswith("\n") else line)
+                    if len(chunk) == LINES_PER_BATCH:
+                        yield _line_chunks(path, chunk, first)
+                        first += len(chunk)
+                        chunk = []
+                if chunk:
+                    yield _line_chunks(path, chunk, first)
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:

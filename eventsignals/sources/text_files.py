@@ -16,6 +16,24 @@ def read_listing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+#: Options of the headerless, tab-separated export reader: no quoting, and
+#: lines without exactly 61 fields dropped whatever columns a plan selects.
+EVENT_READER_OPTIONS: dict[str, str] = {
+    "sep": "\t",
+    "header": "false",
+    "mode": "DROPMALFORMED",
+    "quote": "\u0000",
+    "escape": "\u0000",
+    "columnPruning": "false",
+}
+
+
+def with_source_file(frame: DataFrame) -> DataFrame:
+    """The 61 fields plus ``source_file``, the base name of the file each row came from."""
+    name = F.url_decode(base_name(F.col("_metadata.file_path")))
+    return frame.select(*EVENT_FIELDS, name.alias(SOURCE_FILE))
+
+
 def read_event_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Headerless tab-separated export files as 61 text fields plus ``source_file``.
 
@@ -24,16 +42,9 @@ def read_event_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     later plan selects; otherwise a pruned scan would keep short lines.
     ``source_file`` is the file's base name, decoded from the reader's URI.
     """
-    reader = (spark.read.schema(EVENT_SCHEMA)
-              .option("sep", "\t")
-              .option("header", False)
-              .option("mode", "DROPMALFORMED")
-              .option("quote", "\u0000")
-              .option("escape", "\u0000")
-              .option("columnPruning", False))
+    reader = spark.read.schema(EVENT_SCHEMA).options(**EVENT_READER_OPTIONS)
     frame = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    name = F.url_decode(base_name(F.col("_metadata.file_path")))
-    return frame.select(*EVENT_FIELDS, name.alias(SOURCE_FILE))
+    return with_source_file(frame)
 
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
