@@ -304,6 +304,9 @@ def _with(*ctes: str) -> str:
 _BASE = (STAGED_CTES, COUNTRY_CTES)
 _WITH_FACT = _with(*_BASE, FACT_CTE)
 
+LOAD_RAW_EVENTS_SQL = _with(STAGED_CTES) + """
+SELECT * EXCLUDE (source_file) FROM raw"""
+
 STAGE_EVENTS_SQL = _with(STAGED_CTES) + "SELECT * FROM staged"
 
 STAGE_COUNTRIES_SQL = _with(COUNTRY_CTES) + "SELECT * FROM stg_countries"
