@@ -16,7 +16,12 @@ from eventsignals.functions.files import base_name, glob_to_regex
 
 
 def scan_landing(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """List files under ``root`` recursively whose name matches ``glob``."""
+    """List files under ``root`` recursively whose name matches ``glob``.
+
+    Only paths, times and lengths are selected, so file contents are never
+    read.  Like every Spark file source it skips folders whose names start
+    with ``_`` or ``.`` (temporary download folders).
+    """
     frame = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", True)
              .option("pathGlobFilter", glob)
