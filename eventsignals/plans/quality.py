@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 
 from eventsignals.operators import checks
 
+REPORT_SCHEMA = ("check_name string, check_type string, table_name string, "
+                 "column_name string, violations long")
+
 REPORT_COLUMNS: tuple[str, ...] = (
     "check_name", "check_type", "table_name", "column_name", "violations", "verdict",
 )
@@ -101,6 +105,15 @@ def declared_checks(tables: Mapping[str, DataFrame],
     count per checked column) that is unpivoted into report rows, so no
     report row needs a shuffle of its own.
     """
+    report = None
+    for p in declared_parts(tables, rules):
+        report = p if report is None else report.unionByName(p)
+    return report
+
+
+def declared_parts(tables: Mapping[str, DataFrame],
+                   rules: Mapping[str, TableRules] = DECLARED_RULES) -> list[DataFrame]:
+    """The declared rules as separate small frames, one per table and rule family."""
     parts: list[DataFrame] = []
     for table, rule in rules.items():
         df = tables[table]
@@ -118,10 +131,7 @@ def declared_checks(tables: Mapping[str, DataFrame],
             wide = missing.agg(*[F.sum(F.when(F.col("column_name") == c, F.col("fact_rows")))
                                  .alias(c) for c in cols])
             parts.append(_per_column(wide, table, cols, "relationships"))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report
+    return parts
 
 
 def rule_checks(tables: Mapping[str, DataFrame], raw: DataFrame,
@@ -154,12 +164,23 @@ RULE_TABLES: dict[str, str] = {
 
 
 def quality_report(tables: Mapping[str, DataFrame], raw: DataFrame,
-                   as_of: dt.date | dt.datetime | str) -> DataFrame:
-    """All sixty checks: ``check_name, check_type, table_name, column_name, violations, verdict``."""
-    report = declared_checks(tables)
+                   as_of: dt.date | dt.datetime | str, parallelism: int = 8) -> DataFrame:
+    """All sixty checks: ``check_name, check_type, table_name, column_name, violations, verdict``.
+
+    Each table's rule family and each rule check is one small aggregate
+    (a few report rows).  They run as concurrent Spark jobs, so many small
+    scans share the cluster instead of queueing, and the report itself is
+    built from their sixty result rows.
+    """
+    parts = declared_parts(tables)
     for name, violations in rule_checks(tables, raw, as_of).items():
         counted = violations.agg(F.count(F.lit(1)).alias("violations"))
-        report = report.unionByName(_row(name, "rule", RULE_TABLES[name], None, counted))
+        parts.append(_row(name, "rule", RULE_TABLES[name], None, counted))
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(lambda part: part.collect(), parts))
+    spark = raw.sparkSession
+    rows = [tuple(r) for result in results for r in result]
+    report = spark.createDataFrame(rows, REPORT_SCHEMA)
     verdict = F.when(F.col("violations") == 0, "pass").otherwise("fail")
     return report.withColumn("verdict", verdict).select(*REPORT_COLUMNS)
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventsignals.plans import marts, quality, staging, star
 from eventsignals.plans.inventory import file_inventory
@@ -41,6 +42,9 @@ class RunConfig:
         return dt.date.fromisoformat(self.as_of[:10])
 
 
+#: Partition column of the stored raw table: the export file's day, ``yyyy-MM-dd``.
+RAW_PARTITION = "file_date"
+
 ALL_TABLES: frozenset[str] = frozenset({
     "gdelt_events", "dim_country", "dim_date", "dim_event_code", "dim_actor",
     "fact_event_signal", "mart_regional_spike_monitoring", "mart_country_event_profile",
@@ -89,7 +93,21 @@ class WarehouseBuild:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self._layer(self.raw_plan(), "raw", "gdelt_events")
+        """The raw table; stored partitioned by the day of the export file it came from.
+
+        Rows of one export file are contiguous in the landing zone, so each
+        task writes one or two day folders, and reads of recent files or of
+        one day prune every other folder.
+        """
+        plan = self.raw_plan()
+        if "gdelt_events" not in self.store:
+            return plan
+        day = F.regexp_extract(F.col("filename"), r"^([0-9]{4})([0-9]{2})([0-9]{2})", 0)
+        file_date = F.when(day != "", F.concat_ws("-", F.substring(day, 1, 4),
+                                                  F.substring(day, 5, 2), F.substring(day, 7, 2)))
+        stored = self.warehouse.write(plan.withColumn(RAW_PARTITION, file_date), "raw",
+                                      "gdelt_events", partition_by=[RAW_PARTITION])
+        return stored.drop(RAW_PARTITION)
 
     @property
     def staged(self) -> DataFrame:
