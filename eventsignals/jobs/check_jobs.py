@@ -11,7 +11,7 @@ from eventsignals.plans.quality import DECLARED_RULES, MART_NAMES
 
 def check_staged_not_null(spark: SparkSession, folder: str) -> DataFrame:
     b = build(spark, folder)
-    found = checks.null_counts(b.staged, DECLARED_RULES["stg_gdelt_events"].not_null)
+    found = checks.null_counts(b.staged, DECLARED_RULES["stg_events"].not_null)
     return b.record_check("staged_not_null", found)
 
 

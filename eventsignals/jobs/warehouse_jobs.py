@@ -20,7 +20,7 @@ def staging_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     Reported into the quality layer from the stored raw table, before any
     dimension or fact is built.
     """
-    b = build(spark, folder, "gdelt_events")
+    b = build(spark, folder, "raw_events")
     report = staging.staging_cast_failures(b.raw)
     return b.warehouse.write(report, "quality", "staging_cast_failures")
 

@@ -41,10 +41,10 @@ class TableRules:
 
 # Declared rules per table; references name (parent table, parent key).
 DECLARED_RULES: dict[str, TableRules] = {
-    "stg_gdelt_events": TableRules(not_null=(
+    "stg_events": TableRules(not_null=(
         "global_event_id", "event_date", "sea_country_name", "action_geo_country_code",
         "event_code", "event_root_code")),
-    "stg_sea_countries": TableRules(
+    "stg_countries": TableRules(
         not_null=("sea_country_key", "sea_country_name", "action_geo_country_code", "region_name"),
         unique=("sea_country_key", "sea_country_name", "action_geo_country_code")),
     "dim_date": TableRules(not_null=("date_key", "event_date"), unique=("date_key", "event_date")),
@@ -137,7 +137,7 @@ def declared_parts(tables: Mapping[str, DataFrame],
 def rule_checks(tables: Mapping[str, DataFrame], raw: DataFrame,
                 as_of: dt.date | dt.datetime | str) -> dict[str, DataFrame]:
     """The seven rule checks, each as its violations frame."""
-    staged = tables["stg_gdelt_events"]
+    staged = tables["stg_events"]
     fact = tables["fact_event_signal"]
     return {
         "assert_analysis_marts_not_empty": checks.empty_tables({m: tables[m] for m in MART_NAMES}),
@@ -147,19 +147,19 @@ def rule_checks(tables: Mapping[str, DataFrame], raw: DataFrame,
         "assert_fact_event_count_is_one": checks.not_equal_to(fact, "event_count", 1, "event_signal_key"),
         "assert_no_future_event_dates": checks.future_dates(staged, as_of),
         "assert_non_negative_signal_metrics": checks.negative_metrics(fact),
-        "assert_staging_country_scope_is_sea": checks.pairs_outside(
-            staged, tables["stg_sea_countries"]),
+        "assert_staging_country_in_scope": checks.pairs_outside(
+            staged, tables["stg_countries"]),
     }
 
 
 RULE_TABLES: dict[str, str] = {
     "assert_analysis_marts_not_empty": "analysis marts",
-    "assert_event_date_derivations_match": "stg_gdelt_events",
+    "assert_event_date_derivations_match": "stg_events",
     "assert_event_layer_row_counts_match": "raw, staging, fact",
     "assert_fact_event_count_is_one": "fact_event_signal",
-    "assert_no_future_event_dates": "stg_gdelt_events",
+    "assert_no_future_event_dates": "stg_events",
     "assert_non_negative_signal_metrics": "fact_event_signal",
-    "assert_staging_country_scope_is_sea": "stg_gdelt_events",
+    "assert_staging_country_in_scope": "stg_events",
 }
 
 

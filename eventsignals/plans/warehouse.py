@@ -46,7 +46,7 @@ class RunConfig:
 RAW_PARTITION = "file_date"
 
 ALL_TABLES: frozenset[str] = frozenset({
-    "gdelt_events", "dim_country", "dim_date", "dim_event_code", "dim_actor",
+    "raw_events", "dim_country", "dim_date", "dim_event_code", "dim_actor",
     "fact_event_signal", "mart_regional_spike_monitoring", "mart_country_event_profile",
     "mart_country_actor_profile",
 })
@@ -100,13 +100,13 @@ class WarehouseBuild:
         one day prune every other folder.
         """
         plan = self.raw_plan()
-        if "gdelt_events" not in self.store:
+        if "raw_events" not in self.store:
             return plan
         day = F.regexp_extract(F.col("filename"), r"^([0-9]{4})([0-9]{2})([0-9]{2})", 0)
         file_date = F.when(day != "", F.concat_ws("-", F.substring(day, 1, 4),
                                                   F.substring(day, 5, 2), F.substring(day, 7, 2)))
         stored = self.warehouse.write(plan.withColumn(RAW_PARTITION, file_date), "raw",
-                                      "gdelt_events", partition_by=[RAW_PARTITION])
+                                      "raw_events", partition_by=[RAW_PARTITION])
         return stored.drop(RAW_PARTITION)
 
     @property
@@ -177,8 +177,8 @@ class WarehouseBuild:
     def tables(self) -> dict[str, DataFrame]:
         """Every checked table by name (building what is missing)."""
         return {
-            "stg_gdelt_events": self.staged,
-            "stg_sea_countries": self.countries,
+            "stg_events": self.staged,
+            "stg_countries": self.countries,
             "dim_date": self.dim_date,
             "dim_country": self.dim_country,
             "dim_event_code": self.dim_event_code,

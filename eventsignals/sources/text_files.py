@@ -48,6 +48,6 @@ def read_event_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
 
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """The scope lookup CSV (header ``country_name, gdelt_fips_code, notes``)."""
+    """The scope lookup CSV (header ``country_name, fips_code, notes``)."""
     frame = spark.read.schema(LOOKUP_SCHEMA).option("header", True).csv(path)
     return frame.select("country_name", "fips_code", "notes")

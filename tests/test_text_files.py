@@ -54,7 +54,7 @@ def test_raw_load_of_files_scopes_untrimmed_codes(spark, tmp_path):
     tsv = tmp_path / NAME
     tsv.write_text(TEXT, encoding="utf-8")
     lookup_csv = tmp_path / "lookup.csv"
-    lookup_csv.write_text("country_name,gdelt_fips_code,notes\nPhilippines,RP,\nSingapore,SN,\n")
+    lookup_csv.write_text("country_name,fips_code,notes\nPhilippines,RP,\nSingapore,SN,\n")
     lookup = read_lookup(spark, str(lookup_csv))
     raw = load_raw_files(spark, [str(tsv)], lookup, "2026-06-01T00:00:00Z")
     got = sorted((r.GLOBALEVENTID, r.sea_country_name) for r in raw.collect())

@@ -71,15 +71,15 @@ def test_planted_faults_are_caught(spark, built):
     # future day with a wrong week start, and a country pair outside scope.
     fact_row = tables["fact_event_signal"].limit(1).withColumn(
         "event_count", F.lit(2)).withColumn("num_mentions", F.lit(-5))
-    staged_row = (tables["stg_gdelt_events"].limit(1)
+    staged_row = (tables["stg_events"].limit(1)
                   .withColumn("event_date", F.lit(dt.date(2026, 7, 1)))
                   .withColumn("event_week_start", F.lit(dt.date(2026, 7, 1)))
                   .withColumn("sea_country_name", F.lit("Atlantis")))
     faulty = dict(tables)
     faulty["fact_event_signal"] = tables["fact_event_signal"].unionByName(fact_row)
-    faulty["stg_gdelt_events"] = tables["stg_gdelt_events"].unionByName(staged_row)
+    faulty["stg_events"] = tables["stg_events"].unionByName(staged_row)
     found = violations(quality.quality_report(faulty, built.raw, RUN.as_of_date))
     for name in ("assert_fact_event_count_is_one", "assert_non_negative_signal_metrics",
                  "assert_no_future_event_dates", "assert_event_date_derivations_match",
-                 "assert_staging_country_scope_is_sea", "assert_event_layer_row_counts_match"):
+                 "assert_staging_country_in_scope", "assert_event_layer_row_counts_match"):
         assert found[name] > clean[name], name
