@@ -121,7 +121,11 @@ def declared_parts(tables: Mapping[str, DataFrame],
             wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in rule.not_null])
             parts.append(_per_column(wide, table, rule.not_null, "not_null"))
         if rule.unique:
-            dups = checks.duplicate_values(df, rule.unique, value_type="string")
+            # Stack the keys in their own type when they share one (longs
+            # shuffle smaller than their text); mixed types meet as text.
+            types = {df.schema[c].dataType.simpleString() for c in rule.unique}
+            value_type = types.pop() if len(types) == 1 else "string"
+            dups = checks.duplicate_values(df, rule.unique, value_type=value_type)
             wide = dups.agg(*[F.count_if(F.col("key_column") == c).alias(c) for c in rule.unique])
             parts.append(_per_column(wide, table, rule.unique, "unique"))
         if rule.references:
