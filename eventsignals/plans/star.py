@@ -88,11 +88,16 @@ def event_code_partials(staged: DataFrame) -> DataFrame:
         *picks, F.count(F.lit(1)).alias("sample_event_count"))
 
 
-def dim_event_code_from_partials(partials: DataFrame) -> DataFrame:
-    """Merge per-code partials (from any number of batches) into the dimension."""
-    merged = partials.groupBy("event_code_key").agg(
+def merge_event_code_partials(partials: DataFrame) -> DataFrame:
+    """Merge per-code partials of any number of batches into one partial per code."""
+    return partials.groupBy("event_code_key").agg(
         *[F.min(a).alias(a) for a in EVENT_CODE_ATTRIBUTES],
         F.sum("sample_event_count").cast("long").alias("sample_event_count"))
+
+
+def dim_event_code_from_partials(partials: DataFrame) -> DataFrame:
+    """Merge per-code partials (from any number of batches) into the dimension."""
+    merged = merge_event_code_partials(partials)
     return merged.select("event_code_key",
                          *[F.col(a).getField("value").alias(a) for a in EVENT_CODE_ATTRIBUTES],
                          "sample_event_count")

@@ -33,7 +33,9 @@ def test_stream_equals_batch_with_restart_and_replay(spark, data_dir, tmp_path):
     rows = snap.event_export
     files = sorted(r.source_file for r in rows.select("source_file").distinct().collect())
     landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
-    refresher = MartRefresher(Warehouse(spark, str(tmp_path / "wh")), snap.country_lookup, RUN)
+    # Compacting every second batch makes later batches read a merged snapshot.
+    refresher = MartRefresher(Warehouse(spark, str(tmp_path / "wh")), snap.country_lookup, RUN,
+                              compact_every=2)
 
     def run_once():
         stream = read_new_files(spark, landing, max_files_per_trigger=1)
@@ -63,3 +65,4 @@ def test_stream_equals_batch_with_restart_and_replay(spark, data_dir, tmp_path):
     assert same(fact, batch.fact)
     report = wh.read("quality", "check_results")
     assert report.count() == 60
+    assert refresher.compacted_through() == 1
