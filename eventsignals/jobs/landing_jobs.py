@@ -71,6 +71,11 @@ def plan_fetch(spark: SparkSession, folder: str) -> DataFrame:
     return man.plan_fetch(build(spark, folder).manifest, run.fetch_limit, run.fetch_order)
 
 
+def latest_manifest_files(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The newest five window files with their landing state, as the manifest run prints them."""
+    return man.latest_manifest_files(build(spark, folder).manifest, n)
+
+
 def ready_event_files(spark: SparkSession, folder: str) -> DataFrame:
     """Extracted export files ready to load."""
     return man.ready_files(build(spark, folder).manifest)

@@ -114,6 +114,11 @@ WHERE NOT zip_exists
 ORDER BY file_datetime_utc DESC, filename, file_url
 LIMIT 14"""
 
+LATEST_MANIFEST_FILES_SQL = f"""WITH {_MANIFEST}
+SELECT file_datetime_utc, filename, zip_exists, csv_exists, local_status FROM manifest
+ORDER BY file_datetime_utc DESC, filename, file_url
+LIMIT 5"""
+
 READY_EVENT_FILES_SQL = f"""WITH {_MANIFEST}
 SELECT DISTINCT csv_local_path FROM manifest WHERE local_status = 'ready'"""
 

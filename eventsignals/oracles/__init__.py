@@ -31,6 +31,7 @@ def oracle_queries() -> dict[str, str]:
         "backlog_totals": landing_sql.BACKLOG_TOTALS_SQL,
         "plan_fetch": landing_sql.PLAN_FETCH_SQL,
         "ready_event_files": landing_sql.READY_EVENT_FILES_SQL,
+        "latest_manifest_files": landing_sql.LATEST_MANIFEST_FILES_SQL,
         "latest_files": landing_sql.LATEST_FILES_SQL,
         "stage_events": warehouse_sql.STAGE_EVENTS_SQL,
         "staging_cast_failures": warehouse_sql.STAGING_CAST_FAILURES_SQL,

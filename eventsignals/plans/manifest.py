@@ -97,6 +97,17 @@ def plan_fetch(manifest: DataFrame, limit: int = 14, order: str = "latest") -> D
             .select("file_datetime_utc", "filename", "file_url", "zip_local_path"))
 
 
+def latest_manifest_files(manifest: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` newest manifest rows with their landing state, newest first.
+
+    A top-n pick (each task keeps its best ``n``), ties by file name then URL.
+    """
+    return (manifest.orderBy(F.col("file_datetime_utc").desc(), F.col("filename").asc(),
+                             F.col("file_url").asc())
+            .limit(n)
+            .select("file_datetime_utc", "filename", "zip_exists", "csv_exists", "local_status"))
+
+
 def ready_files(manifest: DataFrame) -> DataFrame:
     """Distinct extracted-file paths whose ZIP and TSV both landed."""
     return manifest.where(F.col("local_status") == READY).select("csv_local_path").distinct()
