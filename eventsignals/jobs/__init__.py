@@ -3,6 +3,7 @@
 A snapshot folder holds the feed's tables as Parquet (see
 :mod:`eventsignals.sources.tables`).  Jobs that store tables write them to a
 fresh warehouse folder under the session's ``spark.checkpoint.dir``; the
-returned DataFrame is lazy or reads the stored table, and nothing is
-collected to the driver.
+returned DataFrame is lazy or reads the stored table.  No event row reaches
+the driver; only results bounded by the setup do (the sixty check counts,
+the lookup's country names, file lists).
 """

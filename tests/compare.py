@@ -53,7 +53,7 @@ def _close(x, y) -> bool:
     return _norm(x) == _norm(y)
 
 
-def _close_rows(got, expected) -> bool:
+def rows_close(got, expected) -> bool:
     """Rows equal up to floating-point summation order (relative 1e-9)."""
     if len(got) != len(expected):
         return False
@@ -76,7 +76,7 @@ def diff(spark_df: DataFrame, folder: str, sql: str, ordered: bool = False) -> s
                 return f"order or rows differ at {i}: spark {r} sql {e}"
         return None
     a, b = normalised(got), normalised(expected)
-    if a == b or _close_rows(got, expected):
+    if a == b or rows_close(got, expected):
         return None
     only_spark = list((a - b).elements())[:3]
     only_sql = list((b - a).elements())[:3]

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from compare import _close_rows
+from compare import rows_close
 from eventsignals.plans.warehouse import RunConfig, WarehouseBuild
 from eventsignals.sources.tables import FeedSnapshot, Warehouse
 from eventsignals.streaming.refresh import MartRefresher, read_new_files, start_refresh
@@ -25,7 +25,7 @@ def land(rows, files, landing, first_stamp):
 
 
 def same(a, b):
-    return _close_rows([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()])
+    return rows_close([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()])
 
 
 def test_stream_equals_batch_with_restart_and_replay(spark, data_dir, tmp_path):
