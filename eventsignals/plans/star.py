@@ -9,7 +9,7 @@ combined on each executor before anything crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventsignals.functions.calendar import calendar_parts, date_key, month_start, week_start
@@ -64,43 +64,59 @@ def dim_date(staged: DataFrame) -> DataFrame:
     )
 
 
-def representative(value: str, order_key: str) -> Column:
-    """A repeatable pick of one row's value: non-NULL first, lowest ``order_key``, then lowest value.
-
-    Returns the ranked struct; ``min`` over it merges across partial
-    aggregates (and across stored per-batch partials), so the pick is the
-    same however the rows are split into batches or partitions.  Read the
-    value with ``getField("value")``.
-    """
-    return F.struct(
-        F.col(value).isNull().alias("missing"),
-        F.coalesce(F.col(order_key), F.lit(None).cast("long")).isNull().alias("no_key"),
-        F.col(order_key).alias("key"),
-        F.col(value).alias("value"),
-    )
+#: Pseudo-attribute of the event-code state that carries each code's row count.
+_ROW_COUNT = "sample_event_count"
 
 
 def event_code_partials(staged: DataFrame) -> DataFrame:
-    """Mergeable per-code state: the smallest ranked pick of each attribute and the row count."""
+    """Mergeable per-code state, built with hash aggregation only.
+
+    One row per (code, attribute, non-NULL value) with the lowest event id
+    that carries it (``first_id``) and its row count, plus one row per code
+    holding the code's total row count.  Attribute values travel as text so
+    all attributes share one stacked column; every aggregate buffer is a
+    long, so partial aggregation on each executor stays hash-based and a
+    frequent code collapses to a handful of rows before the shuffle.
+    """
     coded = staged.where(F.col("event_code").isNotNull())
-    picks = [F.min(representative(a, "global_event_id")).alias(a) for a in EVENT_CODE_ATTRIBUTES]
-    return coded.groupBy(F.col("event_code").alias("event_code_key")).agg(
-        *picks, F.count(F.lit(1)).alias("sample_event_count"))
+    entries = [F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value"))
+               for a in EVENT_CODE_ATTRIBUTES]
+    entries.append(F.struct(F.lit(_ROW_COUNT).alias("attribute"),
+                            F.lit(None).cast("string").alias("value")))
+    stacked = coded.select(F.col("event_code").alias("event_code_key"), "global_event_id",
+                           F.inline(F.array(*entries)))
+    kept = stacked.where(F.col("value").isNotNull() | (F.col("attribute") == _ROW_COUNT))
+    return merge_event_code_partials(kept.select(
+        "event_code_key", "attribute", "value", F.col("global_event_id").alias("first_id"),
+        F.lit(1).cast("long").alias("rows")))
 
 
 def merge_event_code_partials(partials: DataFrame) -> DataFrame:
-    """Merge per-code partials of any number of batches into one partial per code."""
-    return partials.groupBy("event_code_key").agg(
-        *[F.min(a).alias(a) for a in EVENT_CODE_ATTRIBUTES],
-        F.sum("sample_event_count").cast("long").alias("sample_event_count"))
+    """Merge event-code state of any number of batches (lowest id and summed rows per value)."""
+    return partials.groupBy("event_code_key", "attribute", "value").agg(
+        F.min("first_id").alias("first_id"), F.sum("rows").cast("long").alias("rows"))
 
 
 def dim_event_code_from_partials(partials: DataFrame) -> DataFrame:
-    """Merge per-code partials (from any number of batches) into the dimension."""
+    """The event-code dimension from merged state.
+
+    Each attribute takes the value whose lowest event id is smallest (NULL
+    ids last), ties by the value; the work runs over one row per code and
+    distinct value, not per event.
+    """
     merged = merge_event_code_partials(partials)
-    return merged.select("event_code_key",
-                         *[F.col(a).getField("value").alias(a) for a in EVENT_CODE_ATTRIBUTES],
-                         "sample_event_count")
+    counts = merged.where(F.col("attribute") == _ROW_COUNT).select(
+        "event_code_key", F.col("rows").alias(_ROW_COUNT))
+    values = merged.where(F.col("attribute") != _ROW_COUNT)
+    best = Window.partitionBy("event_code_key", "attribute").orderBy(
+        F.col("first_id").asc_nulls_last(), F.col("value").asc())
+    picked = (values.withColumn("_pick", F.row_number().over(best)).where(F.col("_pick") == 1)
+              .groupBy("event_code_key").pivot("attribute", list(EVENT_CODE_ATTRIBUTES))
+              .agg(F.first("value")))
+    types = {"quad_class": "int", "is_conflict_quad": "boolean", "is_public_safety_signal": "boolean"}
+    attrs = [F.col(a).cast(types.get(a, "string")).alias(a) for a in EVENT_CODE_ATTRIBUTES]
+    joined = counts.join(picked, "event_code_key", "left")
+    return joined.select("event_code_key", *attrs, _ROW_COUNT)
 
 
 def dim_event_code(staged: DataFrame) -> DataFrame:
