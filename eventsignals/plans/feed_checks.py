@@ -35,22 +35,22 @@ def scope_counts(feed: DataFrame, lookup: DataFrame) -> DataFrame:
                       F.count_if(in_scope_flag()).alias("rows_in_scope"))
 
 
-def _coverage(scoped: DataFrame) -> list[Column]:
-    return [
-        F.count(F.lit(1)).alias("event_signal_count"),
-        F.min("SQLDATE").alias("earliest_sqldate"),
-        F.max("SQLDATE").alias("latest_sqldate"),
-    ]
-
-
 def country_coverage(raw: DataFrame) -> DataFrame:
     """Per scope country: rows, and the earliest and latest raw event-day text.
 
     Days are compared as text (binary order), so junk values take part.
+    Text minima and maxima cannot use hash aggregation, so rows are first
+    counted per country and distinct day text (hash-aggregated and combined
+    on each executor); the text comparison then runs over one row per
+    distinct day instead of over every event.
     """
-    return (raw.groupBy(F.col("sea_country_name").alias("country_name"),
-                        F.col(SCOPE_KEY).alias("action_geo_country_code"))
-            .agg(*_coverage(raw)))
+    per_day = raw.groupBy(F.col("sea_country_name").alias("country_name"),
+                          F.col(SCOPE_KEY).alias("action_geo_country_code"),
+                          F.col("SQLDATE").alias("_day")).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_day.groupBy("country_name", "action_geo_country_code").agg(
+        F.sum("_rows").alias("event_signal_count"),
+        F.min("_day").alias("earliest_sqldate"),
+        F.max("_day").alias("latest_sqldate"))
 
 
 def country_summary(feed: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -120,21 +120,22 @@ def latest_files_scope_coverage(feed: DataFrame, lookup: DataFrame, n: int = 96)
     picked from the per-file totals (one row per file) and semi-joined back.
     """
     marked = mark_scope(feed.select(SOURCE_FILE, SCOPE_KEY, "SQLDATE"), lookup)
-    per_file_country = marked.groupBy(SOURCE_FILE, F.col("_scope_country").alias("country_name"),
-                                      F.col(SCOPE_KEY).alias("action_geo_country_code")).agg(
+    # Hash-aggregate per file, country and (for in-scope rows) day text first;
+    # text minima and maxima then run over that small table.
+    per_day = marked.groupBy(SOURCE_FILE, F.col("_scope_country").alias("country_name"),
+                             F.col(SCOPE_KEY).alias("action_geo_country_code"),
+                             F.when(in_scope_flag(), F.col("SQLDATE")).alias("_day")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(in_scope_flag()).alias("in_scope_rows"),
-        F.min("SQLDATE").alias("earliest_sqldate"),
-        F.max("SQLDATE").alias("latest_sqldate"))
-    files = (per_file_country.select(SOURCE_FILE).distinct()
+        F.count_if(in_scope_flag()).alias("in_scope_rows"))
+    files = (per_day.select(SOURCE_FILE).distinct()
              .orderBy(_file_time().desc_nulls_last(), F.col(SOURCE_FILE).desc()).limit(n))
-    chosen = per_file_country.join(files, SOURCE_FILE, "left_semi")
+    chosen = per_day.join(files, SOURCE_FILE, "left_semi")
     rows_read = chosen.agg(F.sum("rows").alias("rows_read_in_files"))
     per_country = (chosen.where(F.col("country_name").isNotNull())
                    .groupBy("country_name", "action_geo_country_code").agg(
                        F.sum("in_scope_rows").alias("event_signal_count"),
-                       F.min("earliest_sqldate").alias("earliest_sqldate"),
-                       F.max("latest_sqldate").alias("latest_sqldate")))
+                       F.min("_day").alias("earliest_sqldate"),
+                       F.max("_day").alias("latest_sqldate")))
     # rows_read is a single row: joining it on a constant key is a broadcast of one row.
     with_total = per_country.withColumn("_one", F.lit(1)).join(
         F.broadcast(rows_read.withColumn("_one", F.lit(1))), "_one", "inner")
