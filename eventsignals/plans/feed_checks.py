@@ -8,7 +8,7 @@ gathers event rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventsignals.functions.files import file_time
@@ -120,24 +120,27 @@ def latest_files_scope_coverage(feed: DataFrame, lookup: DataFrame, n: int = 96)
     picked from the per-file totals (one row per file) and semi-joined back.
     """
     marked = mark_scope(feed.select(SOURCE_FILE, SCOPE_KEY, "SQLDATE"), lookup)
-    # Hash-aggregate per file, country and (for in-scope rows) day text first;
-    # text minima and maxima then run over that small table.
+    # Hash-aggregate per file and, for in-scope rows, country and day text
+    # first; text minima and maxima then run over that small table.
     per_day = marked.groupBy(SOURCE_FILE, F.col("_scope_country").alias("country_name"),
-                             F.col(SCOPE_KEY).alias("action_geo_country_code"),
+                             F.when(in_scope_flag(), F.col(SCOPE_KEY)).alias("action_geo_country_code"),
                              F.when(in_scope_flag(), F.col("SQLDATE")).alias("_day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(in_scope_flag()).alias("in_scope_rows"))
     files = (per_day.select(SOURCE_FILE).distinct()
              .orderBy(_file_time().desc_nulls_last(), F.col(SOURCE_FILE).desc()).limit(n))
     chosen = per_day.join(files, SOURCE_FILE, "left_semi")
-    rows_read = chosen.agg(F.sum("rows").alias("rows_read_in_files"))
-    per_country = (chosen.where(F.col("country_name").isNotNull())
-                   .groupBy("country_name", "action_geo_country_code").agg(
-                       F.sum("in_scope_rows").alias("event_signal_count"),
-                       F.min("_day").alias("earliest_sqldate"),
-                       F.max("_day").alias("latest_sqldate")))
-    # rows_read is a single row: joining it on a constant key is a broadcast of one row.
-    with_total = per_country.withColumn("_one", F.lit(1)).join(
-        F.broadcast(rows_read.withColumn("_one", F.lit(1))), "_one", "inner")
+    # Out-of-scope rows fold into one group per file (no country, code or day),
+    # so the table below has at most one row per scope country plus one; the
+    # file total is a sum over that table.
+    in_scope = F.col("country_name").isNotNull()
+    per_country = chosen.groupBy("country_name", "action_geo_country_code").agg(
+        F.sum("rows").alias("_rows"),
+        F.sum("in_scope_rows").alias("event_signal_count"),
+        F.min("_day").alias("earliest_sqldate"),
+        F.max("_day").alias("latest_sqldate"))
+    everything = Window.partitionBy()
+    with_total = (per_country.withColumn("rows_read_in_files", F.sum("_rows").over(everything))
+                  .where(in_scope))
     return with_total.select("country_name", "action_geo_country_code", "rows_read_in_files",
                              "event_signal_count", "earliest_sqldate", "latest_sqldate")

@@ -131,7 +131,9 @@ def ingest_outcome(manifest: DataFrame, audit: DataFrame, limit: int = 14,
                 .select("zip_local_path", "zip_exists"))
     usable = audit.where(F.col("archive_status").isin("already_extracted", "ok")).select(
         F.col("path").alias("_usable_path")).distinct()
-    joined = selected.join(usable, selected["zip_local_path"] == usable["_usable_path"], "left")
+    # ``selected`` holds at most ``limit`` rows: broadcasting it keeps the audit in place.
+    joined = F.broadcast(selected).join(
+        usable, selected["zip_local_path"] == usable["_usable_path"], "left")
     downloaded = F.col("zip_exists")
     extracted = downloaded & F.col("_usable_path").isNotNull()
     return joined.agg(
