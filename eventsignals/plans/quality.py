@@ -180,15 +180,85 @@ def quality_report(tables: Mapping[str, DataFrame], raw: DataFrame,
     for name, violations in rule_checks(tables, raw, as_of).items():
         counted = violations.agg(F.count(F.lit(1)).alias("violations"))
         parts.append(_row(name, "rule", RULE_TABLES[name], None, counted))
+    return finish_report(raw.sparkSession, collect_parts(parts, parallelism))
+
+
+#: Rule checks whose violations add up over disjoint slices of the rows.
+ADDITIVE_RULES: tuple[str, ...] = (
+    "assert_event_date_derivations_match", "assert_fact_event_count_is_one",
+    "assert_no_future_event_dates", "assert_non_negative_signal_metrics",
+    "assert_staging_country_in_scope",
+)
+LAYER_RULE = "assert_event_layer_row_counts_match"
+MARTS_RULE = "assert_analysis_marts_not_empty"
+
+
+def row_rule_parts(staged: DataFrame, fact: DataFrame, countries: DataFrame,
+                   as_of: dt.date | dt.datetime | str) -> list[DataFrame]:
+    """Report rows of every check that adds up over slices of events.
+
+    The not-NULL rules of staging and fact and the row rules count
+    violations row by row, so the counts of separate batches sum to the
+    count over all of them.
+    """
+    parts = declared_parts(
+        {"stg_events": staged, "fact_event_signal": fact},
+        {"stg_events": DECLARED_RULES["stg_events"],
+         "fact_event_signal": TableRules(not_null=DECLARED_RULES["fact_event_signal"].not_null)})
+    rules = {
+        "assert_event_date_derivations_match": checks.date_derivation_mismatches(staged),
+        "assert_fact_event_count_is_one": checks.not_equal_to(fact, "event_count", 1,
+                                                              "event_signal_key"),
+        "assert_no_future_event_dates": checks.future_dates(staged, as_of),
+        "assert_non_negative_signal_metrics": checks.negative_metrics(fact),
+        "assert_staging_country_in_scope": checks.pairs_outside(staged, countries),
+    }
+    for name, violations in rules.items():
+        counted = violations.agg(F.count(F.lit(1)).alias("violations"))
+        parts.append(_row(name, "rule", RULE_TABLES[name], None, counted))
+    return parts
+
+
+def whole_table_parts(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Report rows of the checks that need whole tables, from the small ones and fact keys.
+
+    Dimension, lookup and mart rules run on those tables (bounded by the
+    number of countries, days, codes, actors and weeks); the fact's
+    uniqueness and reference rules read only its key columns.
+    """
+    rules = {name: rule for name, rule in DECLARED_RULES.items()
+             if name not in ("stg_events", "fact_event_signal")}
+    fact_rule = DECLARED_RULES["fact_event_signal"]
+    rules["fact_event_signal"] = TableRules(unique=fact_rule.unique,
+                                            references=fact_rule.references)
+    keys = [*fact_rule.unique, *fact_rule.references]
+    sliced = {**tables, "fact_event_signal": tables["fact_event_signal"].select(*keys)}
+    parts = declared_parts(sliced, rules)
+    marts = checks.empty_tables({m: tables[m] for m in MART_NAMES})
+    parts.append(_row(MARTS_RULE, "rule", RULE_TABLES[MARTS_RULE], None,
+                      marts.agg(F.count(F.lit(1)).alias("violations"))))
+    return parts
+
+
+def collect_parts(parts: Sequence[DataFrame], parallelism: int = 8) -> list[tuple]:
+    """Run small report parts as concurrent jobs and return their rows."""
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(lambda part: part.collect(), parts))
-    spark = raw.sparkSession
-    rows = [tuple(r) for result in results for r in result]
-    report = spark.createDataFrame(rows, REPORT_SCHEMA)
+    return [tuple(r) for result in results for r in result]
+
+
+def finish_report(spark, rows: Sequence[tuple]) -> DataFrame:
+    """The report table from ``check_name, check_type, table_name, column_name, violations`` rows."""
+    report = spark.createDataFrame(list(rows), REPORT_SCHEMA)
     verdict = F.when(F.col("violations") == 0, "pass").otherwise("fail")
     return report.withColumn("verdict", verdict).select(*REPORT_COLUMNS)
 
 
+def layer_row(counts: Sequence[int]) -> tuple:
+    """The layer row-count check from the raw, staged and fact row counts."""
+    return (LAYER_RULE, "rule", RULE_TABLES[LAYER_RULE], None, 0 if len(set(counts)) <= 1 else 1)
+
+
 def verdict_row(check_name: str, violations: DataFrame) -> DataFrame:
     """One report row for a single check run on its own."""
     counted = violations.agg(F.count(F.lit(1)).alias("violations"))

@@ -53,7 +53,7 @@ def test_stream_equals_batch_with_restart_and_replay(spark, data_dir, tmp_path):
     # Replaying one batch (at-least-once delivery) changes nothing.
     refresher(rows.where(F.col("source_file") == order[1]), 1)
 
-    batch = WarehouseBuild(snap, Warehouse(spark, str(tmp_path / "batch")), RUN, store=set())
+    batch = WarehouseBuild(snap, Warehouse(spark, str(tmp_path / "batch")), RUN)
     wh = refresher.warehouse
     assert same(wh.read("marts", "mart_regional_spike_monitoring"), batch.spikes)
     assert same(wh.read("marts", "mart_country_event_profile"), batch.event_profile)
@@ -63,6 +63,8 @@ def test_stream_equals_batch_with_restart_and_replay(spark, data_dir, tmp_path):
     assert same(wh.read("marts", "dim_date"), batch.dim_date)
     fact = wh.read("marts", "fact_event_signal").drop("batch_id")
     assert same(fact, batch.fact)
-    report = wh.read("quality", "check_results")
-    assert report.count() == 60
+    report = {r.check_name: r.violations for r in wh.read("quality", "check_results").collect()}
+    assert len(report) == 60
+    batch_report = {r.check_name: r.violations for r in batch.quality.collect()}
+    assert report == batch_report
     assert refresher.compacted_through() == 1
