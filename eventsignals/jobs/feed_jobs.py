@@ -40,6 +40,11 @@ def preview_scoped_events(spark: SparkSession, folder: str) -> DataFrame:
     return feed_checks.preview_scoped_events(s.event_export, s.country_lookup)
 
 
+def preview_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten landed feed rows, in or out of scope, as the source smoke check shows them."""
+    return feed_checks.preview_feed_rows(snapshot(spark, folder).event_export)
+
+
 def latest_file_smoke(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and in-scope rows of the newest landed export file."""
     s = snapshot(spark, folder)

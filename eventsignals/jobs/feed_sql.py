@@ -57,6 +57,13 @@ FROM scoped
 ORDER BY TRY_CAST(GLOBALEVENTID AS DECIMAL(38,0)) ASC NULLS LAST, source_file ASC NULLS LAST
 LIMIT 20"""
 
+PREVIEW_FEED_ROWS_SQL = """
+SELECT GLOBALEVENTID, SQLDATE, Actor1Name, Actor2Name, EventCode, EventRootCode, QuadClass,
+  NumMentions, AvgTone, ActionGeo_FullName, ActionGeo_CountryCode, SOURCEURL, source_file
+FROM event_export
+ORDER BY TRY_CAST(GLOBALEVENTID AS DECIMAL(38,0)) ASC NULLS LAST, source_file ASC NULLS LAST
+LIMIT 10"""
+
 LATEST_FILE_SMOKE_SQL = f"""WITH
 newest AS (
   SELECT source_file FROM (SELECT DISTINCT source_file FROM event_export)

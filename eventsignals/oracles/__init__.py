@@ -20,6 +20,7 @@ def oracle_queries() -> dict[str, str]:
         "latest_files_scope_coverage": feed_sql.LATEST_FILES_SCOPE_COVERAGE_SQL,
         "preview_scoped_events": feed_sql.PREVIEW_SCOPED_EVENTS_SQL,
         "latest_file_smoke": feed_sql.LATEST_FILE_SMOKE_SQL,
+        "preview_feed_rows": feed_sql.PREVIEW_FEED_ROWS_SQL,
         "country_summary": feed_sql.COUNTRY_SUMMARY_SQL,
         "file_inventory": landing_sql.FILE_INVENTORY_SQL,
         "inventory_summary": landing_sql.INVENTORY_SUMMARY_SQL,

@@ -94,6 +94,28 @@ def preview_scoped_events(feed: DataFrame, lookup: DataFrame, n: int = 20) -> Da
     return scoped.orderBy(*order).limit(n).select(*PREVIEW_FIELDS)
 
 
+#: Fields shown when previewing the feed before scoping.
+FEED_PREVIEW_FIELDS: tuple[str, ...] = (
+    "GLOBALEVENTID", "SQLDATE", "Actor1Name", "Actor2Name", "EventCode", "EventRootCode",
+    "QuadClass", "NumMentions", "AvgTone", "ActionGeo_FullName", "ActionGeo_CountryCode",
+    "SOURCEURL", SOURCE_FILE,
+)
+
+
+def preview_feed_rows(feed: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` feed rows with the smallest event id, in or out of scope, before any typing.
+
+    A top-n pick (each task keeps its best ``n``); ties by file, then row text.
+    """
+    row_text = F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("")) for c in EVENT_FIELDS])
+    order = [
+        F.col("GLOBALEVENTID").try_cast("decimal(38,0)").asc_nulls_last(),
+        F.col(SOURCE_FILE).asc_nulls_last(),
+        row_text.asc(),
+    ]
+    return feed.orderBy(*order).limit(n).select(*FEED_PREVIEW_FIELDS)
+
+
 def _file_time(col: str = SOURCE_FILE) -> Column:
     return file_time(F.col(col), EXPORT_SUFFIX)
 
