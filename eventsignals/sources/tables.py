@@ -94,20 +94,22 @@ class Warehouse:
 
 
 def spread_small_scan(df: DataFrame, scan: DataFrame | None = None,
-                      min_partitions: int | None = None) -> DataFrame:
-    """Spread ``df`` over the cluster's cores when its input scan landed in fewer splits.
+                      min_partitions: int | None = None, fan_out: int = 8) -> DataFrame:
+    """Spread ``df`` over more tasks when its input scan landed in fewer splits than cores.
 
     A snapshot written as one large row group is read by a single task, and
     every narrow step after it (scoping, typing, writing) would stay in that
-    task.  A round-robin repartition fixes that for such inputs only; a scan
-    that already has at least ``min_partitions`` splits (any real landing
-    zone of many files) leaves ``df`` unchanged, so no shuffle is added at
-    scale.  ``scan`` is the plain file scan feeding ``df`` (``df`` itself by
-    default); only its file splits are counted, nothing is executed.
+    task.  A round-robin repartition to at most ``fan_out`` partitions per
+    split (and no more than the cores) fixes that; a scan that already has
+    at least ``min_partitions`` splits (any real landing zone of many files)
+    leaves ``df`` unchanged, so no shuffle is added at scale.  ``scan`` is
+    the plain file scan feeding ``df`` (``df`` itself by default); only its
+    file splits are counted, nothing is executed.
     """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if (scan if scan is not None else df).rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
+    cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    splits = (scan if scan is not None else df).rdd.getNumPartitions()
+    if splits < cores:
+        return df.repartition(min(cores, max(splits, 1) * fan_out))
     return df
 
 
