@@ -68,3 +68,29 @@ def test_stream_equals_batch_with_restart_and_replay(spark, data_dir, tmp_path):
     batch_report = {r.check_name: r.violations for r in batch.quality.collect()}
     assert report == batch_report
     assert refresher.compacted_through() == 1
+
+
+def test_tsv_files_stream_into_the_raw_table_once(spark, tmp_path):
+    from eventsignals.sources.text_files import read_lookup
+    from eventsignals.streaming.refresh import ingest_new_files
+
+    landing = tmp_path / "csv"
+    landing.mkdir()
+
+    def line(event_id: str, country: str, n_fields: int = 61) -> str:
+        fields = [""] * 61
+        fields[0], fields[1], fields[53] = event_id, "20260510", country
+        return "\t".join(fields[:n_fields])
+
+    (landing / "20260510120000.export.CSV").write_text(
+        "\n".join([line("1", "RP"), line("2", "XX"), line("3", "RP", 60)]) + "\n")
+    (landing / "20260510121500.export.CSV").write_text(line("4", "SN") + "\n")
+    lookup_csv = tmp_path / "lookup.csv"
+    lookup_csv.write_text("country_name,fips_code,notes\nPhilippines,RP,\nSingapore,SN,\n")
+    args = (spark, str(landing), read_lookup(spark, str(lookup_csv)),
+            Warehouse(spark, str(tmp_path / "wh")), str(tmp_path / "cp"), RUN.as_of)
+    first = ingest_new_files(*args, max_files_per_trigger=1, file_format="csv")
+    got = sorted((r.GLOBALEVENTID, r.filename) for r in first.collect())
+    assert got == [("1", "20260510120000.export.CSV"), ("4", "20260510121500.export.CSV")]
+    again = ingest_new_files(*args, max_files_per_trigger=1, file_format="csv")
+    assert again.count() == 2
