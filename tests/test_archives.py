@@ -33,6 +33,7 @@ def line(event_id: str, extra: int = 0, short: bool = False) -> str:
 
 
 def archives_frame(spark):
+    """Archives made up for the test, some deliberately broken."""
     good_name = "20260510120000.export.CSV"
     good = "\n".join([line("101"), line("102", short=True), line("103", extra=1), "", line("104")]) + "\n"
     ok = zipped({good_name: good.encode()})

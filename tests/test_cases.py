@@ -47,7 +47,7 @@ def test_spike_rule(spark):
 
 
 def raw_rows(spark, rows: list[dict]):
-    """Raw in-scope rows from dictionaries of the fields that matter (the rest empty)."""
+    """Made-up raw rows from dictionaries of the fields that matter (the rest empty)."""
     full = []
     for i, fields in enumerate(rows):
         base = {f: None for f in EVENT_FIELDS}
