@@ -11,7 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsignals.llm import language_id, line_dedup, packing, secret_scan, simhash_dedup
+from eventsignals.llm import (
+    code_search, context_mixing, language_id, line_dedup, packing, passage_dedup, piece_encoding, secret_scan,
+    simhash_dedup, vector_dedup,
+)
+from eventsignals.llm.storage import stored
 from eventsignals.session import new_run_dir
 
 
@@ -65,3 +69,36 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     packed = packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of each vector."""
+    return vector_dedup.vector_groups(table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors, by binary code, of every vector whose id is divisible by 100."""
+    codes = stored(code_search.sign_codes(table(spark, folder, "embeddings")), "sign_codes")
+    found = code_search.nearest_codes(codes, codes.where(F.col("id") % 100 == 0), k=10)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document encoded into pieces and decoded again."""
+    return piece_encoding.encode_and_decode(
+        table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), digests=True)
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to earlier documents, and a digest of what stays."""
+    kept = passage_dedup.remove_repeated_passages(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document by word counts and by the mixed bit model; a seventh is held out."""
+    held_out = F.coalesce(fold(7) == 2, F.lit(False))
+    docs = table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = context_mixing.fit(docs.where(~F.col("held_out")))
+    return context_mixing.score(docs, model, keep=["doc_id", "held_out"]).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
