@@ -54,7 +54,7 @@ def window_hashes(words: list[bytes], window: int = WINDOW_WORDS) -> tuple[np.nd
 class RepeatSketch:
     """A count-min sketch whose counters tell none, one, and two or more."""
 
-    def __init__(self, rows: int, bits: int, data: np.ndarray | None = None):
+    def __init__(self, rows: int, bits: int, data: np.ndarray | list | None = None):
         self.rows, self.bits = rows, bits
         # For each row of counters: a bit for "seen", then a bit for "seen again".
         self.data = data if data is not None else np.zeros((rows, 2, 1 << (bits - 3)), np.uint8)
@@ -73,11 +73,20 @@ class RepeatSketch:
             np.bitwise_or.at(self.data[row, 1], byte[again], bit[again])
             np.bitwise_or.at(self.data[row, 0], byte[new], bit[new])
 
+    def packed_repeats(self) -> list[bytes]:
+        """What ``repeated`` needs, compressed, by row."""
+        return [pa.compress(np.ascontiguousarray(row[1]), "zstd", asbytes=True) for row in self.data]
+
+    @classmethod
+    def unpacked(cls, bits: int, packed: list[bytes]) -> RepeatSketch:
+        rows = [np.frombuffer(pa.decompress(row, 1 << (bits - 3), "zstd", asbytes=True), np.uint8) for row in packed]
+        return cls(len(rows), bits, [(None, row) for row in rows])
+
     def repeated(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Which windows may have been added twice or more."""
         out = np.ones(len(first), bool)
         for row, places in self._places(first, second):
-            bits = self.data[row, 1][(places >> np.uint64(3)).astype(np.int64)]
+            bits = self.data[row][1][(places >> np.uint64(3)).astype(np.int64)]
             out &= (bits >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
         return out
 
@@ -90,7 +99,10 @@ def _merge(into: np.ndarray, other: np.ndarray) -> None:
 
 def window_sketch(texts: DataFrame, window: int = WINDOW_WORDS, rows: int = SKETCH_ROWS,
                   bits: int = SKETCH_BITS) -> RepeatSketch:
-    """Count all windows of the ``text`` column (binary) in one merged sketch, whose size is fixed."""
+    """Count all windows of the ``text`` column (binary) in one merged sketch, whose size is fixed.
+
+    Each core of the cluster fills one sketch, so that fewer have to be merged.
+    """
     block = min(_BLOCK_BYTES, 1 << (bits - 3))
     blocks = (1 << (bits - 3)) // block
 
@@ -125,7 +137,8 @@ def window_sketch(texts: DataFrame, window: int = WINDOW_WORDS, rows: int = SKET
                 ["block", "counters"])
 
     schema = "block long, counters binary"
-    merged = texts.mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema)
+    by_core = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    merged = by_core.mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema)
     sketch = RepeatSketch(rows, bits)
     for found in merged.toLocalIterator():
         row, at = divmod(found.block, blocks)
@@ -142,10 +155,11 @@ def _repeated_windows(texts: DataFrame, sketch: RepeatSketch, window: int) -> Da
     everywhere sends one row for each slice of texts, not for each document.
     """
     spark = texts.sparkSession
-    sent = spark.sparkContext.broadcast((sketch.rows, sketch.bits, sketch.data))
+    bits = sketch.bits
+    sent = spark.sparkContext.broadcast(sketch.packed_repeats())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = RepeatSketch(*sent.value)
+        own = RepeatSketch.unpacked(bits, sent.value)
         for part in text_slices(batches):
             hashes = [window_hashes(text.split(), window) for text in part.column("text").to_pylist()]
             first, second = (np.concatenate(x) for x in zip(*hashes))
@@ -174,7 +188,7 @@ def _repeated_windows(texts: DataFrame, sketch: RepeatSketch, window: int) -> Da
                  pa.array(start[rows].astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(settled[rows])],
                 ["h1", "h2", "id", "text_key", "start", "count", "settled"])
 
-    return texts.mapInArrow(run, "h1 long, h2 long, id long, text_key long, start int, count int, settled boolean")
+    return texts.mapInArrow(run, "h1 long, h2 long, id long, text_key short, start int, count int, settled boolean")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -189,7 +203,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     id do not take words from each other.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")) \
-        .withColumn("text_key", F.xxhash64("text")).withColumn("text", F.col("text").cast("binary"))
+        .withColumn("text_key", F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("short")).withColumn("text", F.col("text").cast("binary"))
     named = texts.where("id is not null")
     windows = _repeated_windows(named, window_sketch(named.select("text"), window, rows, bits), window)
     smallest = F.min("id").over(Window.partitionBy("h1", "h2"))
