@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from eventsignals.plans.warehouse import ALL_TABLES, RunConfig, WarehouseBuild
 from eventsignals.session import new_run_dir
@@ -29,7 +31,10 @@ def build(spark: SparkSession, folder: str, *store: str, store_all: bool = False
                           store=ALL_TABLES if store_all else frozenset(store))
 
 
-def publish_csv(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
-    """Export a report as CSV with a header and hand the same plan back."""
-    wh.export_csv(df, name)
-    return df
+def publish_csv(wh: Warehouse, df: DataFrame, name: str, order: Sequence[Column | str] = (),
+                one_file: bool = True) -> DataFrame:
+    """Compute a report once, export it as CSV with a header and return the stored rows in ``order``."""
+    stored = wh.write(df, "reports", name)
+    ordered = stored.orderBy(*order) if order else stored
+    wh.export_csv(ordered, name, one_file=one_file)
+    return ordered

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from eventsignals.jobs._common import build
+from eventsignals.jobs._common import DEFAULT_RUN, build
 from eventsignals.operators import checks
 from eventsignals.plans.quality import DECLARED_RULES, MART_NAMES
 
@@ -54,8 +56,9 @@ def check_event_count_is_one(spark: SparkSession, folder: str) -> DataFrame:
                           checks.not_equal_to(b.fact, "event_count", 1, "event_signal_key"))
 
 
-def check_no_future_dates(spark: SparkSession, folder: str) -> DataFrame:
-    b = build(spark, folder)
+def check_no_future_dates(spark: SparkSession, folder: str,
+                          as_of: str = DEFAULT_RUN.as_of) -> DataFrame:
+    b = build(spark, folder, run=replace(DEFAULT_RUN, as_of=as_of))
     return b.record_check("no_future_dates", checks.future_dates(b.staged, b.run.as_of_date))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventsignals.jobs._common import DEFAULT_RUN, build, publish_csv, snapshot
 from eventsignals.plans import feed_checks
@@ -22,16 +23,16 @@ def country_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return feed_checks.country_coverage(raw)
 
 
-def top_out_of_scope_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """The fifteen most frequent out-of-scope location codes."""
+def top_out_of_scope_codes(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
+    """The ``n`` most frequent out-of-scope location codes."""
     s = snapshot(spark, folder)
-    return feed_checks.top_out_of_scope_codes(s.event_export, s.country_lookup)
+    return feed_checks.top_out_of_scope_codes(s.event_export, s.country_lookup, n)
 
 
-def latest_files_scope_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Scope coverage over the 96 newest landed export files."""
+def latest_files_scope_coverage(spark: SparkSession, folder: str, n: int = 96) -> DataFrame:
+    """Scope coverage over the ``n`` newest landed export files."""
     s = snapshot(spark, folder)
-    return feed_checks.latest_files_scope_coverage(s.event_export, s.country_lookup)
+    return feed_checks.latest_files_scope_coverage(s.event_export, s.country_lookup, n)
 
 
 def preview_scoped_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,5 +56,4 @@ def country_summary(spark: SparkSession, folder: str) -> DataFrame:
     """In-scope events per country straight from the files, exported as CSV."""
     b = build(spark, folder)
     summary = feed_checks.country_summary(b.snapshot.event_export, b.lookup)
-    ordered = summary.orderBy(summary["spark_event_signal_count"].desc(), "country_name")
-    return publish_csv(b.warehouse, ordered, "country_summary")
+    return publish_csv(b.warehouse, summary, "country_summary", [F.desc("spark_event_signal_count"), "country_name"])

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventsignals.jobs._common import DEFAULT_RUN, build, publish_csv, snapshot, warehouse
 from eventsignals.plans import inventory as inv
 from eventsignals.plans import manifest as man
+from eventsignals.plans.warehouse import RunConfig
 from eventsignals.sources import archives as arc
 from eventsignals.sources.landing import landed_paths as _landed_paths
 
@@ -15,26 +18,34 @@ class NoListedFileError(RuntimeError):
     """Raised when the listing announces no event export file."""
 
 
-def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Event export files of the 90-day window, exported as CSV."""
-    b = build(spark, folder)
-    return publish_csv(b.warehouse, b.inventory.orderBy("file_datetime_utc", "filename"),
-                       "file_inventory")
+def _window(as_of: str | None, days: int | None) -> RunConfig:
+    """The default run, with another clock or window length if given."""
+    return replace(DEFAULT_RUN, as_of=as_of or DEFAULT_RUN.as_of, days=DEFAULT_RUN.days if days is None else days)
+
+
+def file_inventory(spark: SparkSession, folder: str, as_of: str | None = None,
+                   days: int | None = None) -> DataFrame:
+    """Event export files of the window (90 days by default), exported as CSV."""
+    b = build(spark, folder, run=_window(as_of, days))
+    return publish_csv(b.warehouse, b.inventory, "file_inventory", ["file_datetime_utc", "filename"], one_file=False)
 
 
-def inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
+def inventory_summary(spark: SparkSession, folder: str, as_of: str | None = None,
+                      days: int | None = None) -> DataFrame:
     """File count, time range and summed sizes of the window."""
-    return inv.inventory_summary(build(spark, folder).inventory)
+    return inv.inventory_summary(build(spark, folder, run=_window(as_of, days)).inventory)
 
 
-def files_per_day(spark: SparkSession, folder: str) -> DataFrame:
+def files_per_day(spark: SparkSession, folder: str, as_of: str | None = None,
+                  days: int | None = None) -> DataFrame:
     """Inventory files per UTC day."""
-    return inv.files_per_day(build(spark, folder).inventory)
+    return inv.files_per_day(build(spark, folder, run=_window(as_of, days)).inventory)
 
 
-def inventory_edge_dates(spark: SparkSession, folder: str) -> DataFrame:
+def inventory_edge_dates(spark: SparkSession, folder: str, as_of: str | None = None,
+                         days: int | None = None) -> DataFrame:
     """First and last five inventory days with their file counts."""
-    return inv.inventory_edge_dates(build(spark, folder).inventory)
+    return inv.inventory_edge_dates(build(spark, folder, run=_window(as_of, days)).inventory)
 
 
 def latest_files(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
@@ -43,16 +54,17 @@ def latest_files(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
     return man.require_rows(found, NoListedFileError, "the listing names no event export file")
 
 
-def landed_paths(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+def landed_paths(spark: SparkSession, folder: str, glob: str = "*",
+                 root: str = DEFAULT_RUN.landing_root) -> DataFrame:
     """Distinct files present under the landing root."""
-    return _landed_paths(snapshot(spark, folder).landing_files, DEFAULT_RUN.landing_root, glob)
+    return _landed_paths(snapshot(spark, folder).landing_files, root, glob)
 
 
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The window's files with their landing state; fails on an empty window; exported as CSV."""
     b = build(spark, folder)
     man.require_rows(b.inventory, man.EmptyInventoryError, "the window holds no export file")
-    return publish_csv(b.warehouse, b.manifest, "landing_manifest")
+    return publish_csv(b.warehouse, b.manifest, "landing_manifest", one_file=False)
 
 
 def manifest_status_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,10 +77,10 @@ def backlog_totals(spark: SparkSession, folder: str) -> DataFrame:
     return man.backlog_totals(build(spark, folder).manifest)
 
 
-def plan_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    """The next capped batch of window files to download."""
-    run = DEFAULT_RUN
-    return man.plan_fetch(build(spark, folder).manifest, run.fetch_limit, run.fetch_order)
+def plan_fetch(spark: SparkSession, folder: str, limit: int = DEFAULT_RUN.fetch_limit,
+               order: str = DEFAULT_RUN.fetch_order) -> DataFrame:
+    """The next capped batch of window files to download, ``latest`` or ``oldest`` first."""
+    return man.plan_fetch(build(spark, folder).manifest, limit, order)
 
 
 def latest_manifest_files(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventsignals.jobs._common import DEFAULT_RUN, build, publish_csv, snapshot
 from eventsignals.plans import reports, staging
@@ -17,10 +18,9 @@ def stage_events(spark: SparkSession, folder: str) -> DataFrame:
 def staging_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Values present in raw text that could not be typed, per staged column.
 
-    Reported into the quality layer from the stored raw table, before any
-    dimension or fact is built.
+    Reported into the quality layer before any dimension or fact is built.
     """
-    b = build(spark, folder, "raw_events")
+    b = build(spark, folder)
     report = staging.staging_cast_failures(b.raw)
     return b.warehouse.write(report, "quality", "staging_cast_failures")
 
@@ -88,32 +88,34 @@ def country_options(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fact_kpis(build(spark, folder, "fact_event_signal").fact)
+    return reports.fact_kpis(build(spark, folder).fact)
 
 
 def summary_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Name-value summary of the warehouse, exported as CSV."""
-    b = build(spark, folder, "fact_event_signal", "dim_actor")
+    b = build(spark, folder)
     return publish_csv(b.warehouse, reports.summary_metrics(b.fact, b.dim_actor), "summary_metrics")
 
 
 def spike_report(spark: SparkSession, folder: str, country: str | None = None) -> DataFrame:
     b = build(spark, folder, "mart_regional_spike_monitoring")
-    return publish_csv(b.warehouse, reports.spike_report(b.spikes, country), "spike_report")
+    return publish_csv(b.warehouse, reports.spike_report(b.spikes, country), "spike_report",
+                       [F.desc_nulls_last("week_start_date"), F.desc_nulls_last("event_signal_count"),
+                        F.asc_nulls_last("country_name")])
 
 
 def top_events_report(spark: SparkSession, folder: str, n: int = 10,
                       country: str | None = None) -> DataFrame:
     b = build(spark, folder, "mart_country_event_profile")
     return publish_csv(b.warehouse, reports.top_events_report(b.event_profile, n, country),
-                       "top_events_report")
+                       "top_events_report", [F.asc_nulls_last("country_name"), "country_event_rank"])
 
 
 def top_actors_report(spark: SparkSession, folder: str, n: int = 10,
                       country: str | None = None) -> DataFrame:
     b = build(spark, folder, "mart_country_actor_profile")
     return publish_csv(b.warehouse, reports.top_actors_report(b.actor_profile, n, country),
-                       "top_actors_report")
+                       "top_actors_report", [F.asc_nulls_last("country_name"), "country_actor_rank"])
 
 
 def event_leaderboard(spark: SparkSession, folder: str, country: str | None = None) -> DataFrame:
@@ -130,7 +132,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files (extracted exports and usable archives) to checked marts in one run.
 
     Builds raw, staging, star schema and the three marts, stores the window's
-    manifest and the quarantined archive lines beside them, and returns the
+    manifest, the quarantined archive lines and the cast failures beside them, and returns the
     stored sixty-check quality report.
     """
     from eventsignals.sources.archives import quarantine_malformed_lines
@@ -138,5 +140,6 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     b = build(spark, folder, store_all=True, include_archives=True)
     b.warehouse.write(b.manifest, "metadata", "landing_manifest")
     b.warehouse.write(quarantine_malformed_lines(b.snapshot.archives), "raw", "quarantined_lines")
+    b.warehouse.write(staging.staging_cast_failures(b.raw), "quality", "staging_cast_failures")
     # The quality report needs every table, so it builds and stores all layers.
     return b.quality

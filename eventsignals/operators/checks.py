@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsignals.functions.calendar import month_start, week_start
-from eventsignals.operators.scope import bounded_broadcast
 from eventsignals.plans._time import day_lit
 
 
@@ -45,13 +44,6 @@ def duplicate_values(df: DataFrame, cols: Sequence[str], value_type: str = "long
     return counts.where(F.col("occurrences") > 1)
 
 
-def duplicate_count(df: DataFrame, col: str) -> DataFrame:
-    """One row, ``violations``: how many non-NULL values of ``col`` repeat."""
-    counts = (df.where(F.col(col).isNotNull()).groupBy(col)
-              .agg(F.count(F.lit(1)).alias("_n")))
-    return counts.agg(F.count_if(F.col("_n") > 1).alias("violations"))
-
-
 def missing_references(child: DataFrame, references: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """``column_name, missing_key, fact_rows`` for child keys absent from their parent.
 
@@ -125,10 +117,9 @@ def negative_metrics(fact: DataFrame, cols: Sequence[str] = (
 def pairs_outside(staged: DataFrame, countries: DataFrame) -> DataFrame:
     """Staged rows whose (country name, code) pair is not a scope country; NULL fails.
 
-    The country table is broadcast: it holds one row per lookup country.
+    The country table holds one row per lookup country.
     """
-    pairs = bounded_broadcast(
-        countries.select("sea_country_name", "action_geo_country_code").distinct())
+    pairs = countries.select("sea_country_name", "action_geo_country_code").distinct()
     cond = ((staged["sea_country_name"] == pairs["sea_country_name"])
             & (staged["action_geo_country_code"] == pairs["action_geo_country_code"]))
     return staged.join(pairs, cond, "left_anti").select(

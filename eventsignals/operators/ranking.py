@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventsignals.functions.numeric import rounded_ratio
-from eventsignals.operators.scope import bounded_broadcast
 from eventsignals.session import shared_dir
 
 
@@ -48,9 +47,8 @@ def ordinal_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     cond = sorted_rows["_rank_part"] == offsets["_o_part"]
     for g in groups:
         cond = cond & sorted_rows[g].eqNullSafe(offsets["_o_" + g])
-    # One offset row per (sorted partition, group): at most partitions + groups
-    # rows, so it is broadcast (after its size check) and the sorted rows stay put.
-    offsets = bounded_broadcast(offsets)
+    # One offset row per (sorted partition, group), at most partitions + groups
+    # rows: adaptive execution sees that size and leaves the sorted rows in place.
     joined = sorted_rows.join(offsets, cond, "inner")
     position = (F.col("_rank_offset") + F.col("_rank_pos") - F.col("_rank_first") + F.lit(1)).cast("long")
     return joined.withColumn(name, position).select(*df.columns, name)

@@ -4,11 +4,10 @@ Scope is where an event happened (its action location code), not who took
 part.  The code is matched untrimmed and case-sensitively, so padded or
 lower-case codes stay out of scope; NULL never matches.
 
-The lookup is joined by broadcast: it lists countries, so its size is bounded
-by the number of countries in the world no matter how much event data
-arrives, and event rows are never shuffled for scoping.  The bound is checked
-before the hint is given (:func:`bounded_broadcast`); a lookup beyond it is
-joined without the hint and Spark falls back to a shuffled join.
+The lookup lists countries, so it stays small however much event data arrives.
+Spark knows its size in bytes and broadcasts it, and event rows are not
+shuffled for scoping; a lookup above ``spark.sql.autoBroadcastJoinThreshold``
+would be joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -19,33 +18,9 @@ from pyspark.sql import functions as F
 from eventsignals.schema import SCOPE_KEY
 
 
-#: Largest table hinted for broadcast: far above any list of countries, far
-#: below what an executor's memory holds.
-MAX_BROADCAST_ROWS = 100_000
-
-
-# Size verdicts already taken, by (plan hash, input files, bound): a job that
-# joins the same lookup several times counts it once.
-_SMALL_ENOUGH: dict[tuple[int, tuple[str, ...], int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of a small reference table;
-    beyond the bound the frame is returned unhinted so the planner picks a
-    shuffled join instead of shipping a large table to every executor.
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _SMALL_ENOUGH:
-        _SMALL_ENOUGH[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SMALL_ENOUGH[key] else df
-
-
 def _scope_keys(lookup: DataFrame) -> DataFrame:
-    return bounded_broadcast(lookup.select(
-        F.col("fips_code").alias("_scope_code"),
-        F.col("country_name").alias("_scope_country")))
+    return lookup.select(F.col("fips_code").alias("_scope_code"),
+                         F.col("country_name").alias("_scope_country"))
 
 
 def scope_events(feed: DataFrame, lookup: DataFrame, country_col: str = "sea_country_name",
@@ -69,8 +44,8 @@ def mark_scope(feed: DataFrame, lookup: DataFrame, key: str = SCOPE_KEY) -> Data
     Counting rows read and rows in scope from this keeps one scan.  The
     lookup's codes are made distinct first so a row is never counted twice.
     """
-    keys = bounded_broadcast(lookup.groupBy(F.col("fips_code").alias("_scope_code"))
-                             .agg(F.min("country_name").alias("_scope_country")))
+    keys = lookup.groupBy(F.col("fips_code").alias("_scope_code")).agg(
+        F.min("country_name").alias("_scope_country"))
     joined = feed.join(keys, feed[key] == keys["_scope_code"], "left")
     return joined.drop("_scope_code")
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from eventsignals.operators.measures import flag_counts, signal_measures
 from eventsignals.operators.ranking import ordinal_within, period_change, share_of_group
-from eventsignals.operators.scope import bounded_broadcast
 from eventsignals.plans.star import ACTOR_FIELDS
 
 SPIKE_COLUMNS: tuple[str, ...] = (
@@ -47,9 +46,7 @@ NORMAL = "Normal / monitor"
 
 
 def _country_names(countries: DataFrame) -> DataFrame:
-    # The country dimension has one row per lookup country; the size is checked.
-    return bounded_broadcast(countries.select(
-        F.col("country_key").alias("_c_key"), "country_name", "action_geo_country_code"))
+    return countries.select(F.col("country_key").alias("_c_key"), "country_name", "action_geo_country_code")
 
 
 def attach_country(df: DataFrame, countries: DataFrame) -> DataFrame:

@@ -97,20 +97,6 @@ def _per_column(wide: DataFrame, table: str, cols: Sequence[str], check_type: st
         F.coalesce(F.col("violations").cast("long"), F.lit(0).cast("long")).alias("violations"))
 
 
-def declared_checks(tables: Mapping[str, DataFrame],
-                    rules: Mapping[str, TableRules] = DECLARED_RULES) -> DataFrame:
-    """Report rows of the declared not-NULL, unique and reference rules.
-
-    Each rule family of a table ends in a single one-row aggregate (one
-    count per checked column) that is unpivoted into report rows, so no
-    report row needs a shuffle of its own.
-    """
-    report = None
-    for p in declared_parts(tables, rules):
-        report = p if report is None else report.unionByName(p)
-    return report
-
-
 def declared_parts(tables: Mapping[str, DataFrame],
                    rules: Mapping[str, TableRules] = DECLARED_RULES) -> list[DataFrame]:
     """The declared rules as separate small frames, one per table and rule family."""
@@ -257,12 +243,3 @@ def finish_report(spark, rows: Sequence[tuple]) -> DataFrame:
 def layer_row(counts: Sequence[int]) -> tuple:
     """The layer row-count check from the raw, staged and fact row counts."""
     return (LAYER_RULE, "rule", RULE_TABLES[LAYER_RULE], None, 0 if len(set(counts)) <= 1 else 1)
-
-
-def verdict_row(check_name: str, violations: DataFrame) -> DataFrame:
-    """One report row for a single check run on its own."""
-    counted = violations.agg(F.count(F.lit(1)).alias("violations"))
-    verdict = F.when(F.col("violations") == 0, "pass").otherwise("fail")
-    return counted.select(F.lit(check_name).alias("check_name"),
-                          F.col("violations").cast("long").alias("violations"),
-                          verdict.alias("verdict"))

@@ -114,7 +114,8 @@ def weekly_matrix(spikes: DataFrame, countries: Sequence[str]) -> DataFrame:
     rows = spikes.where(F.col("week_start_date").isNotNull())
     pivoted = rows.groupBy("week_start_date").pivot("country_name", list(countries)).agg(
         F.sum("event_signal_count"))
-    return pivoted.fillna(0, subset=list(countries))
+    quoted = lambda name: F.col("`" + name.replace("`", "``") + "`")
+    return pivoted.select("week_start_date", *(F.coalesce(quoted(name), F.lit(0)).alias(name) for name in countries))
 
 
 def country_options(spikes: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from eventsignals.functions.calendar import calendar_parts, date_key, month_start, week_start
 from eventsignals.functions.keys import actor_key, actor_present
-from eventsignals.operators.scope import bounded_broadcast
 
 ACTOR_FIELDS: tuple[str, ...] = (
     "code", "name", "country_code", "type1_code", "type2_code", "type3_code",
@@ -79,16 +78,18 @@ def event_code_partials(staged: DataFrame) -> DataFrame:
     frequent code collapses to a handful of rows before the shuffle.
     """
     coded = staged.where(F.col("event_code").isNotNull())
+    # Events of one code mostly agree on the attributes, so they are grouped
+    # before each attribute gets a row of its own.
+    coded = coded.groupBy("event_code", *EVENT_CODE_ATTRIBUTES).agg(
+        F.min("global_event_id").alias("first_id"), F.count(F.lit(1)).alias("rows"))
     entries = [F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value"))
                for a in EVENT_CODE_ATTRIBUTES]
     entries.append(F.struct(F.lit(_ROW_COUNT).alias("attribute"),
                             F.lit(None).cast("string").alias("value")))
-    stacked = coded.select(F.col("event_code").alias("event_code_key"), "global_event_id",
+    stacked = coded.select(F.col("event_code").alias("event_code_key"), "first_id", "rows",
                            F.inline(F.array(*entries)))
     kept = stacked.where(F.col("value").isNotNull() | (F.col("attribute") == _ROW_COUNT))
-    return merge_event_code_partials(kept.select(
-        "event_code_key", "attribute", "value", F.col("global_event_id").alias("first_id"),
-        F.lit(1).cast("long").alias("rows")))
+    return merge_event_code_partials(kept)
 
 
 def merge_event_code_partials(partials: DataFrame) -> DataFrame:
@@ -151,10 +152,10 @@ def fact_events(staged: DataFrame, countries: DataFrame) -> DataFrame:
     is NULL and the row stays.  Repeated event ids stay, so the event key is
     not unique when the feed repeats an event (the checks report it).
     """
-    keys = bounded_broadcast(countries.select(
+    keys = countries.select(
         F.col("country_key"),
         F.col("country_name").alias("_dim_name"),
-        F.col("action_geo_country_code").alias("_dim_code")))
+        F.col("action_geo_country_code").alias("_dim_code"))
     cond = ((staged["sea_country_name"] == keys["_dim_name"])
             & (staged["action_geo_country_code"] == keys["_dim_code"]))
     joined = staged.join(keys, cond, "left")

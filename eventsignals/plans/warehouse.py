@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from eventsignals.plans import marts, quality, staging, star
 from eventsignals.plans.inventory import file_inventory
 from eventsignals.plans.manifest import landing_manifest
-from eventsignals.sources.archives import archive_events
-from eventsignals.sources.tables import FeedSnapshot, Warehouse, spread_small_scan
+from eventsignals.sources.archives import archive_events, unextracted
+from eventsignals.sources.tables import FeedSnapshot, Warehouse
 
 
 @dataclass(frozen=True)
@@ -81,15 +81,15 @@ class WarehouseBuild:
 
     @property
     def feed(self) -> DataFrame:
-        """Extracted export rows, plus rows read in place from usable archives if asked."""
+        """Extracted export rows; if asked, also rows of usable archives that were never extracted."""
         feed = self.snapshot.event_export
         if self.include_archives:
-            feed = feed.unionByName(archive_events(self.snapshot.archives))
+            feed = feed.unionByName(archive_events(
+                unextracted(self.snapshot.archives, self.snapshot.landing_files)))
         return feed
 
     def raw_plan(self) -> DataFrame:
-        feed = self.feed
-        return spread_small_scan(staging.load_raw(feed, self.lookup, self.run.as_of), feed)
+        return staging.load_raw(self.feed, self.lookup, self.run.as_of)
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -197,10 +197,12 @@ class WarehouseBuild:
         return self.warehouse.write(report, "quality", "check_results")
 
     def record_check(self, check_name: str, violations: DataFrame) -> DataFrame:
-        """Store a single check's verdict in the quality layer; return its violations."""
-        self.warehouse.write(quality.verdict_row(check_name, violations),
-                             "quality", f"check_{check_name}")
-        return violations
+        """Store a check's violations, add its verdict to the report, and return the stored violations."""
+        found = self.warehouse.write(violations, "quality", f"violations_{check_name}")
+        row = (f"check_{check_name}", "rule", None, None, found.count())
+        report = quality.finish_report(found.sparkSession, [row])
+        report.write.mode("append").parquet(self.warehouse.path("quality", "check_results"))
+        return found
 
     # Landing-side tables of the same run.
     @property

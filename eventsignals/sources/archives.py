@@ -17,11 +17,12 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsignals.functions.files import base_name
@@ -36,7 +37,7 @@ MEMBER_MISSING = "member_missing"
 #: Lines handed back to Spark per Arrow batch when reading members.
 LINES_PER_BATCH = 50_000
 
-_INSPECT_SCHEMA = "path string, zip_status string"
+_INSPECT_SCHEMA = "path string, csv_filename string, archive_status string"
 
 # Executors need not have this package installed: the archive readers below
 # travel with each task by value, together with the helpers they call.
@@ -50,29 +51,30 @@ def expected_member(path: str) -> str:
     return name[:-4] if name.endswith(".zip") else name
 
 
-def _status(content: bytes, member: str) -> str:
-    """Status of one archive: ``ok``, ``empty``, ``bad_zip`` or ``member_missing``."""
+def _open_member(content: bytes, member: str) -> tuple[str, bytes]:
+    """Status of one archive (``ok``, ``empty``, ``bad_zip`` or ``member_missing``) and its member's text.
+
+    The member is decompressed once, to its end, which also checks the stored
+    CRC.  An export covers 15 minutes, so its text fits in memory.
+    """
     if content is None or len(content) == 0:
-        return EMPTY
+        return EMPTY, b""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             if member not in archive.namelist():
-                return MEMBER_MISSING
-            # Reading to the end checks the stored CRC without keeping the text.
-            with archive.open(member) as stream:
-                while stream.read(1 << 20):
-                    pass
-            return OK
+                return MEMBER_MISSING, b""
+            return OK, archive.read(member)
     except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, KeyError,
-            NotImplementedError, RuntimeError):
-        return BAD_ZIP
+            NotImplementedError, RuntimeError, zlib.error):
+        return BAD_ZIP, b""
 
 
 def _inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Open the archives whose status is still null."""
     for batch in batches:
-        statuses = [_status(content, expected_member(path))
-                    for path, content in zip(batch["path"], batch["content"])]
-        yield pd.DataFrame({"path": batch["path"], "zip_status": statuses})
+        statuses = [known if isinstance(known, str) else _open_member(content, expected_member(path))[0]
+                    for path, known, content in zip(batch["path"], batch["archive_status"], batch["content"])]
+        yield pd.DataFrame({"path": batch["path"], "csv_filename": batch["csv_filename"], "archive_status": statuses})
 
 
 def _line_chunks(path: str, lines: list[str], first: int) -> pd.DataFrame:
@@ -88,26 +90,31 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Stream each usable member's lines in bounded chunks (the text is never held whole)."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            member = expected_member(path)
-            if _status(content, member) != OK:
+            status, data = _open_member(content, expected_member(path))
+            if status != OK:
                 continue
-            with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member) as raw:
-                text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
-                chunk: list[str] = []
-                first = 1
-                for line in text:
-                    chunk.append(line[:-1] if line.endswith("\n") else line)
-                    if len(chunk) == LINES_PER_BATCH:
-                        yield _line_chunks(path, chunk, first)
-                        first += len(chunk)
-                        chunk = []
-                if chunk:
+            text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8", errors="replace", newline="\n")
+            chunk: list[str] = []
+            first = 1
+            for line in text:
+                chunk.append(line[:-1] if line.endswith("\n") else line)
+                if len(chunk) == LINES_PER_BATCH:
                     yield _line_chunks(path, chunk, first)
+                    first += len(chunk)
+                    chunk = []
+            if chunk:
+                yield _line_chunks(path, chunk, first)
+
 
+def _extracted_path() -> Column:
+    """Where an archive's extracted file lies: ``/csv/`` for ``/zip/`` and no ``.zip``."""
+    return F.regexp_replace(F.regexp_replace(F.col("path"), "/zip/", "/csv/"), r"\.zip$", "")
 
-def inspect_archives(archives: DataFrame) -> DataFrame:
-    """``path, zip_status`` per archive: ``ok``, ``empty``, ``bad_zip`` or ``member_missing``."""
-    return archives.select("path", "content").mapInPandas(_inspect, _INSPECT_SCHEMA)
+
+def unextracted(archives: DataFrame, files: DataFrame) -> DataFrame:
+    """The archives whose extracted file has not landed, so that no event is loaded twice."""
+    landed = files.select(F.col("path").alias("_landed_path")).distinct()
+    return archives.join(landed, _extracted_path() == F.col("_landed_path"), "left_anti")
 
 
 def audit_archives(archives: DataFrame, files: DataFrame) -> DataFrame:
@@ -117,24 +124,16 @@ def audit_archives(archives: DataFrame, files: DataFrame) -> DataFrame:
     extracted file (the path with ``/zip/`` replaced by ``/csv/`` and
     ``.zip`` dropped); ``empty`` for zero length; ``bad_zip`` when the bytes
     are not a readable ZIP; ``member_missing`` when no member has the
-    expected name; else ``ok``.  One bad archive never stops the others.
+    expected name; else ``ok``.  Only archives that the first two leave open
+    are opened.  One bad archive never stops the others.
     """
-    name = base_name(F.col("path"))
-    csv_name = F.regexp_replace(name, r"\.zip$", "")
-    extracted_path = F.regexp_replace(
-        F.regexp_replace(F.col("path"), "/zip/", "/csv/"), r"\.zip$", "")
-    meta = archives.select("path", "length",
-                           csv_name.alias("csv_filename"),
-                           extracted_path.alias("_extracted_path"))
     landed = files.select(F.col("path").alias("_landed_path")).distinct()
-    marked = (meta.join(landed, meta["_extracted_path"] == landed["_landed_path"], "left")
-              .withColumn("_extracted", F.col("_landed_path").isNotNull()))
-    inspected = inspect_archives(archives)
-    joined = marked.join(inspected, "path", "left")
-    status = (F.when(F.col("_extracted"), ALREADY_EXTRACTED)
-              .when(F.col("length") == 0, EMPTY)
-              .otherwise(F.col("zip_status")))
-    return joined.select("path", "csv_filename", status.alias("archive_status"))
+    known = (F.when(F.col("_landed_path").isNotNull(), ALREADY_EXTRACTED)
+             .when(F.col("length") == 0, EMPTY))
+    marked = archives.join(landed, _extracted_path() == F.col("_landed_path"), "left").select(
+        "path", F.regexp_replace(base_name(F.col("path")), r"\.zip$", "").alias("csv_filename"),
+        known.alias("archive_status"), F.when(known.isNull(), F.col("content")).alias("content"))
+    return marked.mapInPandas(_inspect, _INSPECT_SCHEMA)
 
 
 def member_lines(archives: DataFrame) -> DataFrame:

@@ -81,38 +81,18 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
-    def export_csv(self, df: DataFrame, name: str, layer: str = "exports") -> str:
-        """Write a small report as CSV with a header into one file.
+    def export_csv(self, df: DataFrame, name: str, layer: str = "exports", one_file: bool = True) -> str:
+        """Write a report as CSV with a header.
 
-        Only aggregated reports go through here; the single output task is
-        bounded by the report's size, not by the event volume.
+        Aggregated reports go into one file.  Tables that grow with the feed
+        are written by many tasks (``one_file=False``), each file with its header.
         """
         target = self.path(layer, name)
-        (df.coalesce(1).write.mode("overwrite")
+        ((df.coalesce(1) if one_file else df).write.mode("overwrite")
          .option("header", True).csv(target))
         return target
 
 
-def spread_small_scan(df: DataFrame, scan: DataFrame | None = None,
-                      min_partitions: int | None = None, fan_out: int = 8) -> DataFrame:
-    """Spread ``df`` over more tasks when its input scan landed in fewer splits than cores.
-
-    A snapshot written as one large row group is read by a single task, and
-    every narrow step after it (scoping, typing, writing) would stay in that
-    task.  A round-robin repartition to at most ``fan_out`` partitions per
-    split (and no more than the cores) fixes that; a scan that already has
-    at least ``min_partitions`` splits (any real landing zone of many files)
-    leaves ``df`` unchanged, so no shuffle is added at scale.  ``scan`` is
-    the plain file scan feeding ``df`` (``df`` itself by default); only its
-    file splits are counted, nothing is executed.
-    """
-    cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    splits = (scan if scan is not None else df).rdd.getNumPartitions()
-    if splits < cores:
-        return df.repartition(min(cores, max(splits, 1) * fan_out))
-    return df
-
-
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Name a plan for SQL users without storing it."""
     df.createOrReplaceTempView(name)

@@ -49,19 +49,3 @@ def test_country_filter_reaches_the_mart_scan(built, capsys):
 def test_marts_run_without_python(built, capsys):
     plan = plan_of(marts.spike_monitor(built.fact, built.dim_country), capsys)
     assert not any(node in plan for node in PYTHON_NODES)
-
-
-def test_broadcast_hint_only_within_the_size_bound(spark, capsys):
-    from eventsignals.operators.scope import bounded_broadcast
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        within = plan_of(big.join(bounded_broadcast(small, max_rows=3), "k"), capsys)
-        beyond = plan_of(big.join(bounded_broadcast(small, max_rows=2), "k"), capsys)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "BroadcastHashJoin" in within
-    assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
