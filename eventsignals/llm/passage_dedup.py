@@ -153,6 +153,7 @@ def _repeated_windows(texts: DataFrame, sketch: RepeatSketch, window: int) -> Da
     Of the documents handled together only the one with the smallest id sends a
     window on; for the others the question is settled.  So a passage found
     everywhere sends one row for each slice of texts, not for each document.
+    The 80 bits of ``h1`` and ``h2`` stand for the words of a window.
     """
     spark = texts.sparkSession
     bits = sketch.bits
@@ -183,12 +184,12 @@ def _repeated_windows(texts: DataFrame, sketch: RepeatSketch, window: int) -> Da
             rows = np.concatenate((np.flatnonzero(~settled), runs))
             count = np.concatenate((np.ones(len(rows) - len(runs), np.int64), lengths[:len(runs)]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(first[rows].view(np.int64)), pa.array((second[rows] >> np.uint64(32)).astype(np.int64)),
+                [pa.array(first[rows].view(np.int64)), pa.array((second[rows] >> np.uint64(48)).astype(np.int16)),
                  pa.array(ids[rows]), part.column("text_key").take(pa.array(doc[rows])),
                  pa.array(start[rows].astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(settled[rows])],
                 ["h1", "h2", "id", "text_key", "start", "count", "settled"])
 
-    return texts.mapInArrow(run, "h1 long, h2 long, id long, text_key short, start int, count int, settled boolean")
+    return texts.mapInArrow(run, "h1 long, h2 short, id long, text_key short, start int, count int, settled boolean")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
