@@ -235,7 +235,7 @@ def fit(docs: DataFrame, text_col: str = "text") -> LanguageModel:
 def _common_words(words: DataFrame, most: int) -> tuple[int, pa.Table]:
     """A count from which on there are at most ``most`` words, and these words, hashed and sorted."""
     level = F.floor(F.log2("times")).cast("int")
-    least, left = 63, most
+    least, left = 62, most
     for row in words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
         left -= row["count"]
         if left < 0:
