@@ -84,7 +84,9 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         differ = "(query ^ code)"
         first = " ".join(f"when bit_count({_segment(differ, n)}) <= {radius} then {n}" for n in range(SEGMENTS))
         distance = F.expr(f"bit_count({differ})")
-        found = looked_up.join(table, ["segment", "value"]) \
+        # Spark can't see how many rows the flips make of few queries, and would
+        # broadcast them all; so the join is to sort and merge.
+        found = looked_up.hint("merge").join(table, ["segment", "value"]) \
             .where(distance.between(SEGMENTS * radius, SEGMENTS * radius + SEGMENTS - 1)) \
             .where(F.expr(f"segment = case {first} end")) \
             .select("query", "code", "first_id", "ids", distance.alias("distance"))
