@@ -28,7 +28,9 @@ def comparison_units(members: DataFrame, keys: Sequence[str], item: str, block_r
         F.count(F.lit(1)).alias("members"), (worth_it if worth_it is not None else F.lit(True)).alias("worth_it"))
     sizes = sizes.where((F.col("members") > 1) & F.col("worth_it")).select(
         *keys, F.ceil(F.col("members") / block_rows).cast("int").alias("blocks"))
-    dealt = members.join(sizes, list(keys)).withColumn(
+    # Members often come from an explode, whose size Spark underestimates; sorting
+    # and merging keeps it from broadcasting them.
+    dealt = members.hint("merge").join(sizes, list(keys)).withColumn(
         "own", F.pmod(F.xxhash64(item, F.lit(1)), F.col("blocks")).cast("int"))
     return (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("block_a", F.least("own", "other"))
