@@ -25,10 +25,16 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 
 def build(spark: SparkSession, folder: str, *store: str, store_all: bool = False,
-          run: RunConfig = DEFAULT_RUN, include_archives: bool = False) -> WarehouseBuild:
-    """A warehouse build that stores the named tables, or every table with ``store_all``."""
-    return WarehouseBuild(snapshot(spark, folder), warehouse(spark), run, include_archives,
-                          store=ALL_TABLES if store_all else frozenset(store))
+          run: RunConfig = DEFAULT_RUN, include_archives: bool = False,
+          stored_in: str | None = None) -> WarehouseBuild:
+    """A warehouse build that stores the named tables, or every table with ``store_all``.
+
+    ``stored_in`` names a warehouse folder to keep: tables it holds are read
+    from there, missing ones are added.  By default each run has its own folder.
+    """
+    target = warehouse(spark) if stored_in is None else Warehouse(spark, stored_in)
+    return WarehouseBuild(snapshot(spark, folder), target, run, include_archives,
+                          store=ALL_TABLES if store_all else frozenset(store), reuse=stored_in is not None)
 
 
 def publish_csv(wh: Warehouse, df: DataFrame, name: str, order: Sequence[Column | str] = (),

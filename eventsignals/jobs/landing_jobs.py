@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventsignals.jobs._common import DEFAULT_RUN, build, publish_csv, snapshot, warehouse
 from eventsignals.plans import inventory as inv
 from eventsignals.plans import manifest as man
+from eventsignals.plans.gaps import feed_gaps as _feed_gaps
 from eventsignals.plans.warehouse import RunConfig
 from eventsignals.sources import archives as arc
 from eventsignals.sources.landing import landed_paths as _landed_paths
@@ -108,5 +109,13 @@ def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """Files selected, downloaded and extracted by one fetch run, and the failures."""
     b = build(spark, folder)
-    audit = arc.audit_archives(b.snapshot.archives, b.snapshot.landing_files)
-    return man.ingest_outcome(b.manifest, audit, b.run.fetch_limit, b.run.fetch_order)
+    selected = man.fetch_run(b.manifest, b.run.fetch_limit, b.run.fetch_order)
+    archives = b.snapshot.archives
+    chosen = archives.join(selected, archives["path"] == selected["zip_local_path"], "left_semi")
+    return man.ingest_outcome(selected, arc.audit_archives(chosen, b.snapshot.landing_files))
+
+
+def feed_gaps(spark: SparkSession, folder: str, as_of: str | None = None, days: int | None = None) -> DataFrame:
+    """Stretches of the window whose event files were never published, fetched or extracted."""
+    b = build(spark, folder, run=_window(as_of, days))
+    return _feed_gaps(b.inventory, b.snapshot.landing_files, b.run.landing_root, b.run.as_of, b.run.days)

@@ -128,3 +128,27 @@ FROM parsed WHERE n_tok >= 3
 GROUP BY filename
 ORDER BY file_datetime_utc DESC, filename
 LIMIT 1"""
+
+FEED_GAPS_SQL = f"""WITH {_INVENTORY},
+slots AS (
+  SELECT unnest(generate_series(TIMESTAMP '{WINDOW_START}', TIMESTAMP '{RUN_AS_OF}' - INTERVAL 15 MINUTE,
+                                INTERVAL 15 MINUTE)) AS t
+),
+named AS (
+  SELECT t, '{LANDING_ROOT}/csv/' || strftime(t, '%Y%m%d%H%M%S') || '.export.CSV' AS csv,
+    '{LANDING_ROOT}/zip/' || strftime(t, '%Y%m%d%H%M%S') || '.export.CSV.zip' AS zip
+  FROM slots
+),
+states AS (
+  SELECT t, CASE WHEN csv IN (SELECT path FROM landing_files WHERE length > 0) THEN 'covered'
+                 WHEN csv IN (SELECT path FROM landing_files) THEN 'empty'
+                 WHEN zip IN (SELECT path FROM landing_files) THEN 'not_extracted'
+                 WHEN t IN (SELECT file_datetime_utc FROM inventory) THEN 'not_downloaded'
+                 ELSE 'not_listed' END AS gap_state
+  FROM named
+),
+runs AS (
+  SELECT *, row_number() OVER (ORDER BY t) - row_number() OVER (PARTITION BY gap_state ORDER BY t) AS run FROM states
+)
+SELECT min(t) AS gap_start, max(t) AS gap_end, gap_state, CAST(count(*) AS BIGINT) AS slot_count
+FROM runs WHERE gap_state <> 'covered' GROUP BY gap_state, run"""

@@ -1,12 +1,20 @@
-"""Jobs that build and read the warehouse: staging, star schema, marts and reports."""
+"""Jobs that build and read the warehouse: staging, star schema, marts and reports.
+
+Reports take ``stored_in``, a warehouse folder to read from: marts it holds are
+not built again, and the feed is then not read.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsignals.jobs._common import DEFAULT_RUN, build, publish_csv, snapshot
-from eventsignals.plans import reports, staging
+from eventsignals.jobs._common import DEFAULT_RUN, build, publish_csv, snapshot, warehouse
+from eventsignals.plans import explain_spikes, reports, staging
+from eventsignals.plans.versions import current_events as _current_events
+from eventsignals.plans.warehouse import WarehouseBuild
+from eventsignals.sources.landing_folder import LandingFolder
+from eventsignals.sources.tables import EarlierSnapshot, Warehouse
 
 
 def stage_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,6 +23,11 @@ def stage_events(spark: SparkSession, folder: str) -> DataFrame:
     return staging.stage_events(staging.load_raw(s.event_export, s.country_lookup, DEFAULT_RUN.as_of))
 
 
+def current_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every event, with the number of versions seen."""
+    return _current_events(stage_events(spark, folder))
+
+
 def staging_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Values present in raw text that could not be typed, per staged column.
 
@@ -70,65 +83,91 @@ def country_actor_profile(spark: SparkSession, folder: str) -> DataFrame:
     return build(spark, folder, "mart_country_actor_profile").actor_profile
 
 
-def weekly_trend_series(spark: SparkSession, folder: str, country: str | None = None) -> DataFrame:
-    spikes = build(spark, folder, "mart_regional_spike_monitoring").spikes
+def weekly_trend_series(spark: SparkSession, folder: str, country: str | None = None,
+                        stored_in: str | None = None) -> DataFrame:
+    spikes = build(spark, folder, "mart_regional_spike_monitoring", stored_in=stored_in).spikes
     return reports.weekly_trend_series(spikes, country)
 
 
-def weekly_country_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_country_matrix(spark: SparkSession, folder: str, stored_in: str | None = None) -> DataFrame:
     """Weeks by scope-country columns of event counts (gaps as 0)."""
-    b = build(spark, folder, "mart_regional_spike_monitoring")
+    b = build(spark, folder, "mart_regional_spike_monitoring", stored_in=stored_in)
     # The lookup holds one row per scope country; its names become the columns.
     names = [r.country_name for r in b.lookup.select("country_name").distinct().collect()]
     return reports.weekly_matrix(b.spikes, sorted(names))
 
 
-def country_options(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.country_options(build(spark, folder, "mart_regional_spike_monitoring").spikes)
+def country_options(spark: SparkSession, folder: str, stored_in: str | None = None) -> DataFrame:
+    return reports.country_options(build(spark, folder, "mart_regional_spike_monitoring", stored_in=stored_in).spikes)
 
 
-def fact_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fact_kpis(build(spark, folder).fact)
+def fact_kpis(spark: SparkSession, folder: str, stored_in: str | None = None) -> DataFrame:
+    return reports.fact_kpis(build(spark, folder, stored_in=stored_in).fact)
 
 
-def summary_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def summary_metrics(spark: SparkSession, folder: str, stored_in: str | None = None) -> DataFrame:
     """Name-value summary of the warehouse, exported as CSV."""
-    b = build(spark, folder)
-    return publish_csv(b.warehouse, reports.summary_metrics(b.fact, b.dim_actor), "summary_metrics")
+    b = build(spark, folder, stored_in=stored_in)
+    return publish_csv(warehouse(spark), reports.summary_metrics(b.fact, b.dim_actor), "summary_metrics")
 
 
-def spike_report(spark: SparkSession, folder: str, country: str | None = None) -> DataFrame:
-    b = build(spark, folder, "mart_regional_spike_monitoring")
-    return publish_csv(b.warehouse, reports.spike_report(b.spikes, country), "spike_report",
+def spike_report(spark: SparkSession, folder: str, country: str | None = None,
+                 stored_in: str | None = None) -> DataFrame:
+    b = build(spark, folder, "mart_regional_spike_monitoring", stored_in=stored_in)
+    return publish_csv(warehouse(spark), reports.spike_report(b.spikes, country), "spike_report",
                        [F.desc_nulls_last("week_start_date"), F.desc_nulls_last("event_signal_count"),
                         F.asc_nulls_last("country_name")])
 
 
 def top_events_report(spark: SparkSession, folder: str, n: int = 10,
-                      country: str | None = None) -> DataFrame:
-    b = build(spark, folder, "mart_country_event_profile")
-    return publish_csv(b.warehouse, reports.top_events_report(b.event_profile, n, country),
+                      country: str | None = None, stored_in: str | None = None) -> DataFrame:
+    b = build(spark, folder, "mart_country_event_profile", stored_in=stored_in)
+    return publish_csv(warehouse(spark), reports.top_events_report(b.event_profile, n, country),
                        "top_events_report", [F.asc_nulls_last("country_name"), "country_event_rank"])
 
 
 def top_actors_report(spark: SparkSession, folder: str, n: int = 10,
-                      country: str | None = None) -> DataFrame:
-    b = build(spark, folder, "mart_country_actor_profile")
-    return publish_csv(b.warehouse, reports.top_actors_report(b.actor_profile, n, country),
+                      country: str | None = None, stored_in: str | None = None) -> DataFrame:
+    b = build(spark, folder, "mart_country_actor_profile", stored_in=stored_in)
+    return publish_csv(warehouse(spark), reports.top_actors_report(b.actor_profile, n, country),
                        "top_actors_report", [F.asc_nulls_last("country_name"), "country_actor_rank"])
 
 
-def event_leaderboard(spark: SparkSession, folder: str, country: str | None = None) -> DataFrame:
-    profile = build(spark, folder, "mart_country_event_profile").event_profile
+def event_leaderboard(spark: SparkSession, folder: str, country: str | None = None,
+                      stored_in: str | None = None) -> DataFrame:
+    profile = build(spark, folder, "mart_country_event_profile", stored_in=stored_in).event_profile
     return reports.event_leaderboard(profile, country)
 
 
-def actor_leaderboard(spark: SparkSession, folder: str, country: str | None = None) -> DataFrame:
-    profile = build(spark, folder, "mart_country_actor_profile").actor_profile
+def actor_leaderboard(spark: SparkSession, folder: str, country: str | None = None,
+                      stored_in: str | None = None) -> DataFrame:
+    profile = build(spark, folder, "mart_country_actor_profile", stored_in=stored_in).actor_profile
     return reports.actor_leaderboard(profile, country)
 
 
-def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+def spike_drivers(spark: SparkSession, folder: str, stored_in: str | None = None) -> DataFrame:
+    """The event codes, provinces and actors behind every possible spike, by how much they changed."""
+    b = build(spark, folder, "mart_regional_spike_monitoring", "dim_actor", stored_in=stored_in)
+    return explain_spikes.spike_drivers(b.fact, b.spikes, b.dim_actor)
+
+
+def spike_revisions(spark: SparkSession, folder: str, stored_before: str = "20260501",
+                    stored_in: str | None = None) -> DataFrame:
+    """Country weeks whose count or flag has changed since an earlier run stored the spike mart.
+
+    ``stored_in`` names that run's warehouse.  Without it, the run of the time is
+    repeated: it stores the mart over the export files named below ``stored_before``.
+    """
+    mart = "mart_regional_spike_monitoring"
+    if stored_in is None:
+        earlier = EarlierSnapshot(spark, folder, stored_before)
+        stored = WarehouseBuild(earlier, warehouse(spark), DEFAULT_RUN, store={mart}).spikes
+    else:
+        stored = Warehouse(spark, stored_in).read("marts", mart)
+    return explain_spikes.spike_revisions(stored, build(spark, folder).spikes)
+
+
+def build_warehouse(spark: SparkSession, folder: str, stored_in: str | None = None) -> DataFrame:
     """Landed files (extracted exports and usable archives) to checked marts in one run.
 
     Builds raw, staging, star schema and the three marts, stores the window's
@@ -137,9 +176,23 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """
     from eventsignals.sources.archives import quarantine_malformed_lines
 
-    b = build(spark, folder, store_all=True, include_archives=True)
-    b.warehouse.write(b.manifest, "metadata", "landing_manifest")
-    b.warehouse.write(quarantine_malformed_lines(b.snapshot.archives), "raw", "quarantined_lines")
-    b.warehouse.write(staging.staging_cast_failures(b.raw), "quality", "staging_cast_failures")
+    b = build(spark, folder, store_all=True, include_archives=True, stored_in=stored_in)
+    b.keep(lambda: b.manifest, "metadata", "landing_manifest")
+    b.keep(lambda: quarantine_malformed_lines(b.snapshot.archives), "raw", "quarantined_lines")
+    b.keep(lambda: staging.staging_cast_failures(b.raw), "quality", "staging_cast_failures")
     # The quality report needs every table, so it builds and stores all layers.
     return b.quality
+
+
+def build_from_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files to checked marts, with an account of every file's lines.
+
+    Writes the raw table, the star schema, the marts, the malformed lines and
+    the quality report.  Fails when no event file has landed.
+    """
+    target = warehouse(spark)
+    landed = LandingFolder(spark, root, target)
+    target.write(landed.malformed_lines, "raw", "quarantined_lines")
+    b = WarehouseBuild(landed, target, DEFAULT_RUN)
+    b.check()
+    return target.write(landed.account(b.raw), "metadata", "landed_files")

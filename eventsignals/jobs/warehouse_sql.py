@@ -417,3 +417,50 @@ STAGING_CAST_FAILURES_SQL = _with(STAGED_CTES) + "\nUNION ALL\n".join(
     f"SELECT '{col}' AS column_name, "
     f"CAST(count_if({_clean(raw)} IS NOT NULL AND {typed} IS NULL) AS BIGINT) AS failed_count "
     f"FROM raw, ws" for col, raw, typed in _TYPED_COLUMNS)
+
+CURRENT_EVENTS_SQL = _with(STAGED_CTES) + """
+SELECT * EXCLUDE (place) FROM (
+  SELECT *, count(*) OVER (PARTITION BY global_event_id) AS version_count,
+    row_number() OVER (PARTITION BY global_event_id
+      ORDER BY date_added DESC NULLS LAST, source_file DESC NULLS LAST, s ASC) AS place
+  FROM staged s WHERE global_event_id IS NOT NULL)
+WHERE place = 1"""
+
+SPIKE_DRIVERS_SQL = _with(*_BASE, FACT_CTE, SPIKE_CTE, DIM_ACTOR_CTE) + """, flagged AS (
+  SELECT * FROM (
+    SELECT *, lag(week_start_date) OVER (PARTITION BY country_key ORDER BY week_start_date NULLS LAST) AS before
+    FROM spike_mart)
+  WHERE spike_flag = 'Possible spike'
+),
+driver_rows AS (
+  SELECT country_key, event_week_start AS week, 'event_code' AS driver_type, event_code_key AS driver_value FROM fact
+  UNION ALL SELECT country_key, event_week_start, 'province', action_geo_adm1_code FROM fact
+  UNION ALL SELECT country_key, event_week_start, 'actor', actor1_key FROM fact
+),
+changes AS (
+  SELECT f.country_name, f.week_start_date, r.driver_type, r.driver_value,
+    count_if(r.week IS NOT DISTINCT FROM f.week_start_date) AS now,
+    count_if(r.week IS NOT DISTINCT FROM f.before) AS earlier
+  FROM flagged f JOIN driver_rows r ON r.country_key IS NOT DISTINCT FROM f.country_key
+    AND (r.week IS NOT DISTINCT FROM f.week_start_date OR r.week IS NOT DISTINCT FROM f.before)
+  GROUP BY ALL
+)
+SELECT country_name, week_start_date, driver_type, driver_value,
+  CASE driver_type WHEN 'actor' THEN coalesce(actor_name, actor_code, actor_country_code, 'Unknown')
+                   ELSE driver_value END AS driver_label,
+  CAST(now AS BIGINT) AS event_signal_count, CAST(earlier AS BIGINT) AS previous_event_signal_count,
+  CAST(now - earlier AS BIGINT) AS event_signal_change,
+  row_number() OVER (PARTITION BY country_name, week_start_date, driver_type
+    ORDER BY now - earlier DESC, driver_value NULLS LAST) AS driver_rank
+FROM changes LEFT JOIN dim_actor ON driver_type = 'actor' AND driver_value = actor_key"""
+
+_EARLIER_FEED = "FROM (SELECT * FROM event_export WHERE source_file < '20260501') e"
+SPIKE_REVISIONS_SQL = _with(*_BASE, FACT_CTE, SPIKE_CTE) + f""", stored AS (
+{REGIONAL_SPIKE_MONITOR_SQL.replace("FROM event_export e", _EARLIER_FEED)}
+)
+SELECT n.country_name, n.week_start_date, o.event_signal_count AS stored_event_signal_count, n.event_signal_count,
+  n.event_signal_count - coalesce(o.event_signal_count, 0) AS added_event_signals,
+  o.spike_flag AS stored_spike_flag, n.spike_flag
+FROM spike_mart n LEFT JOIN stored o
+  ON n.country_name IS NOT DISTINCT FROM o.country_name AND n.week_start_date IS NOT DISTINCT FROM o.week_start_date
+WHERE n.event_signal_count IS DISTINCT FROM o.event_signal_count OR n.spike_flag IS DISTINCT FROM o.spike_flag"""

@@ -34,7 +34,11 @@ def oracle_queries() -> dict[str, str]:
         "ready_event_files": landing_sql.READY_EVENT_FILES_SQL,
         "latest_manifest_files": landing_sql.LATEST_MANIFEST_FILES_SQL,
         "latest_files": landing_sql.LATEST_FILES_SQL,
+        "feed_gaps": landing_sql.FEED_GAPS_SQL,
         "stage_events": warehouse_sql.STAGE_EVENTS_SQL,
+        "current_events": warehouse_sql.CURRENT_EVENTS_SQL,
+        "spike_drivers": warehouse_sql.SPIKE_DRIVERS_SQL,
+        "spike_revisions": warehouse_sql.SPIKE_REVISIONS_SQL,
         "staging_cast_failures": warehouse_sql.STAGING_CAST_FAILURES_SQL,
         "stage_countries": warehouse_sql.STAGE_COUNTRIES_SQL,
         "dim_country": warehouse_sql.DIM_COUNTRY_SQL,

@@ -4,9 +4,8 @@ Each expected archive gets its landing state: ``ready`` when both the ZIP and
 its extracted TSV landed, ``zip_downloaded_not_extracted`` when only the ZIP
 did, and ``missing`` otherwise (a TSV without its ZIP is missing too).
 
-The landing zone can list far more files than the window expects, so it is
-first reduced to the expected paths with a semi join; only that small set is
-joined back to the inventory.
+The landing zone's distinct paths are looked up twice, for archives and for
+extracted files; both joins use the same shuffle of them.
 """
 
 from __future__ import annotations
@@ -39,11 +38,9 @@ def landing_manifest(inventory: DataFrame, files: DataFrame, root: str,
     """The inventory with landing paths, presence flags and landing status."""
     paths = landing_paths(root, F.col("filename"))
     expected = inventory.select(*INVENTORY_COLUMNS, *[c.alias(k) for k, c in paths.items()])
-    wanted = (expected.select(F.col("zip_local_path").alias("_p"))
-              .union(expected.select(F.col("csv_local_path").alias("_p"))).distinct())
-    landed = files.select(F.col("path").alias("_p")).join(wanted, "_p", "left_semi").distinct()
-    zips = landed.select(F.col("_p").alias("_zip_path"))
-    csvs = landed.select(F.col("_p").alias("_csv_path"))
+    landed = files.select("path").distinct()
+    zips = landed.select(F.col("path").alias("_zip_path"))
+    csvs = landed.select(F.col("path").alias("_csv_path"))
     joined = (expected
               .join(zips, expected["zip_local_path"] == zips["_zip_path"], "left")
               .join(csvs, expected["csv_local_path"] == csvs["_csv_path"], "left"))
@@ -113,27 +110,27 @@ def ready_files(manifest: DataFrame) -> DataFrame:
     return manifest.where(F.col("local_status") == READY).select("csv_local_path").distinct()
 
 
-def ingest_outcome(manifest: DataFrame, audit: DataFrame, limit: int = 14,
-                   order: str = "latest") -> DataFrame:
-    """Account for one fetch run over the window's unfinished files.
-
-    The run selects up to ``limit`` window files whose extracted TSV has not
-    landed (newest or oldest first).  A selected file counts as downloaded
-    when its ZIP landed, and as extracted when its archive is extracted or
-    usable (status ``already_extracted`` or ``ok``).  Failures of each stage
-    are the differences.  Returns one row with the five figures.
-    """
+def fetch_run(manifest: DataFrame, limit: int = 14, order: str = "latest") -> DataFrame:
+    """The files one run works on: up to ``limit`` window files without an extracted TSV."""
     when = F.col("file_datetime_utc")
     first = when.desc() if order == "latest" else when.asc()
-    selected = (manifest.where(~F.col("csv_exists"))
-                .orderBy(first, F.col("filename").asc(), F.col("file_url").asc())
-                .limit(limit)
-                .select("zip_local_path", "zip_exists"))
+    return (manifest.where(~F.col("csv_exists"))
+            .orderBy(first, F.col("filename").asc(), F.col("file_url").asc())
+            .limit(limit)
+            .select("zip_local_path", "zip_exists"))
+
+
+def ingest_outcome(selected: DataFrame, audit: DataFrame) -> DataFrame:
+    """Account for one fetch run over the files it selected (see :func:`fetch_run`).
+
+    A selected file counts as downloaded when its ZIP landed, and as extracted
+    when its archive is extracted or usable (status ``already_extracted`` or
+    ``ok``); ``audit`` need only hold the selected archives.  Failures of each
+    stage are the differences.  Returns one row with the five figures.
+    """
     usable = audit.where(F.col("archive_status").isin("already_extracted", "ok")).select(
         F.col("path").alias("_usable_path")).distinct()
-    # ``selected`` holds at most ``limit`` rows: broadcasting it keeps the audit in place.
-    joined = F.broadcast(selected).join(
-        usable, selected["zip_local_path"] == usable["_usable_path"], "left")
+    joined = selected.join(usable, selected["zip_local_path"] == usable["_usable_path"], "left")
     downloaded = F.col("zip_exists")
     extracted = downloaded & F.col("_usable_path").isNotNull()
     return joined.agg(

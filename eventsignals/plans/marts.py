@@ -115,12 +115,13 @@ def event_counts(fact: DataFrame) -> DataFrame:
 def event_profile_from_counts(counts: DataFrame, countries: DataFrame,
                               event_codes: DataFrame) -> DataFrame:
     """The event profile from per-country, per-code totals: share, rank and attributes."""
-    shared = share_of_group(counts, ["country_key"], "event_signal_count",
-                            "share_of_country_events", places=4)
+    # Ranking stores the counts, so the totals behind the shares do not read the fact again.
     ranked = ordinal_within(
-        shared, ["country_key"],
+        counts, ["country_key"],
         [F.col("event_signal_count").desc(), F.col("event_code_key").asc_nulls_last()],
         "country_event_rank")
+    ranked = share_of_group(ranked, ["country_key"], "event_signal_count",
+                            "share_of_country_events", places=4)
     codes = event_codes.select(
         F.col("event_code_key").alias("_code_key"), "event_base_code", "event_root_code",
         "quad_class", "quad_class_label", "is_conflict_quad", "is_public_safety_signal")

@@ -130,26 +130,26 @@ def rule_checks(tables: Mapping[str, DataFrame], raw: DataFrame,
     staged = tables["stg_events"]
     fact = tables["fact_event_signal"]
     return {
-        "assert_analysis_marts_not_empty": checks.empty_tables({m: tables[m] for m in MART_NAMES}),
-        "assert_event_date_derivations_match": checks.date_derivation_mismatches(staged),
-        "assert_event_layer_row_counts_match": checks.layer_count_mismatch(
+        "check_marts_not_empty": checks.empty_tables({m: tables[m] for m in MART_NAMES}),
+        "check_date_derivations": checks.date_derivation_mismatches(staged),
+        "check_layer_row_counts": checks.layer_count_mismatch(
             {"raw": raw, "staging": staged, "fact": fact}),
-        "assert_fact_event_count_is_one": checks.not_equal_to(fact, "event_count", 1, "event_signal_key"),
-        "assert_no_future_event_dates": checks.future_dates(staged, as_of),
-        "assert_non_negative_signal_metrics": checks.negative_metrics(fact),
-        "assert_staging_country_in_scope": checks.pairs_outside(
+        "check_event_count_is_one": checks.not_equal_to(fact, "event_count", 1, "event_signal_key"),
+        "check_no_future_dates": checks.future_dates(staged, as_of),
+        "check_non_negative_metrics": checks.negative_metrics(fact),
+        "check_country_scope": checks.pairs_outside(
             staged, tables["stg_countries"]),
     }
 
 
 RULE_TABLES: dict[str, str] = {
-    "assert_analysis_marts_not_empty": "analysis marts",
-    "assert_event_date_derivations_match": "stg_events",
-    "assert_event_layer_row_counts_match": "raw, staging, fact",
-    "assert_fact_event_count_is_one": "fact_event_signal",
-    "assert_no_future_event_dates": "stg_events",
-    "assert_non_negative_signal_metrics": "fact_event_signal",
-    "assert_staging_country_in_scope": "stg_events",
+    "check_marts_not_empty": "analysis marts",
+    "check_date_derivations": "stg_events",
+    "check_layer_row_counts": "raw, staging, fact",
+    "check_event_count_is_one": "fact_event_signal",
+    "check_no_future_dates": "stg_events",
+    "check_non_negative_metrics": "fact_event_signal",
+    "check_country_scope": "stg_events",
 }
 
 
@@ -171,12 +171,12 @@ def quality_report(tables: Mapping[str, DataFrame], raw: DataFrame,
 
 #: Rule checks whose violations add up over disjoint slices of the rows.
 ADDITIVE_RULES: tuple[str, ...] = (
-    "assert_event_date_derivations_match", "assert_fact_event_count_is_one",
-    "assert_no_future_event_dates", "assert_non_negative_signal_metrics",
-    "assert_staging_country_in_scope",
+    "check_date_derivations", "check_event_count_is_one",
+    "check_no_future_dates", "check_non_negative_metrics",
+    "check_country_scope",
 )
-LAYER_RULE = "assert_event_layer_row_counts_match"
-MARTS_RULE = "assert_analysis_marts_not_empty"
+LAYER_RULE = "check_layer_row_counts"
+MARTS_RULE = "check_marts_not_empty"
 
 
 def row_rule_parts(staged: DataFrame, fact: DataFrame, countries: DataFrame,
@@ -192,12 +192,12 @@ def row_rule_parts(staged: DataFrame, fact: DataFrame, countries: DataFrame,
         {"stg_events": DECLARED_RULES["stg_events"],
          "fact_event_signal": TableRules(not_null=DECLARED_RULES["fact_event_signal"].not_null)})
     rules = {
-        "assert_event_date_derivations_match": checks.date_derivation_mismatches(staged),
-        "assert_fact_event_count_is_one": checks.not_equal_to(fact, "event_count", 1,
+        "check_date_derivations": checks.date_derivation_mismatches(staged),
+        "check_event_count_is_one": checks.not_equal_to(fact, "event_count", 1,
                                                               "event_signal_key"),
-        "assert_no_future_event_dates": checks.future_dates(staged, as_of),
-        "assert_non_negative_signal_metrics": checks.negative_metrics(fact),
-        "assert_staging_country_in_scope": checks.pairs_outside(staged, countries),
+        "check_no_future_dates": checks.future_dates(staged, as_of),
+        "check_non_negative_metrics": checks.negative_metrics(fact),
+        "check_country_scope": checks.pairs_outside(staged, countries),
     }
     for name, violations in rules.items():
         counted = violations.agg(F.count(F.lit(1)).alias("violations"))

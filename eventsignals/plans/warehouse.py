@@ -9,6 +9,7 @@ lookup, region label, run date and window are parameters (:class:`RunConfig`).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
@@ -20,6 +21,7 @@ from eventsignals.plans import marts, quality, staging, star
 from eventsignals.plans.inventory import file_inventory
 from eventsignals.plans.manifest import landing_manifest
 from eventsignals.sources.archives import archive_events, unextracted
+from eventsignals.sources.landing_folder import LandingFolder
 from eventsignals.sources.tables import FeedSnapshot, Warehouse
 
 
@@ -60,20 +62,31 @@ class WarehouseBuild:
     layers as lazy plans, so Catalyst prunes and fuses them into a single
     scan; a full build stores every layer once so the many checks that read
     them start from Parquet.
+
+    With ``reuse``, tables that the warehouse already holds are read and never
+    replaced; only missing ones are built.
     """
 
-    def __init__(self, snapshot: FeedSnapshot, warehouse: Warehouse, run: RunConfig,
-                 include_archives: bool = False, store: frozenset[str] | set[str] = ALL_TABLES):
+    def __init__(self, snapshot: FeedSnapshot | LandingFolder, warehouse: Warehouse, run: RunConfig,
+                 include_archives: bool = False, store: frozenset[str] | set[str] = ALL_TABLES,
+                 reuse: bool = False):
         self.snapshot = snapshot
         self.warehouse = warehouse
         self.run = run
         self.include_archives = include_archives
         self.store = frozenset(store)
+        self.reuse = reuse
+
+    def keep(self, plan: Callable[[], DataFrame], layer: str, name: str) -> DataFrame:
+        """The stored table ``layer.name``, written from ``plan`` unless it is there to reuse."""
+        found = self.warehouse.find(layer, name) if self.reuse else None
+        return self.warehouse.write(plan(), layer, name) if found is None else found
 
-    def _layer(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def _layer(self, plan: Callable[[], DataFrame], layer: str, name: str) -> DataFrame:
         if name in self.store:
-            return self.warehouse.write(df, layer, name)
-        return df
+            return self.keep(plan, layer, name)
+        found = self.warehouse.find(layer, name) if self.reuse else None
+        return plan() if found is None else found
 
     @property
     def lookup(self) -> DataFrame:
@@ -99,6 +112,9 @@ class WarehouseBuild:
         task writes one or two day folders, and reads of recent files or of
         one day prune every other folder.
         """
+        found = self.warehouse.find("raw", "raw_events") if self.reuse else None
+        if found is not None:
+            return found.drop(RAW_PARTITION)
         plan = self.raw_plan()
         if "raw_events" not in self.store:
             return plan
@@ -120,40 +136,40 @@ class WarehouseBuild:
 
     @cached_property
     def dim_country(self) -> DataFrame:
-        return self._layer(star.dim_country(self.countries), "marts", "dim_country")
+        return self._layer(lambda: star.dim_country(self.countries), "marts", "dim_country")
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self._layer(star.dim_date(self.staged), "marts", "dim_date")
+        return self._layer(lambda: star.dim_date(self.staged), "marts", "dim_date")
 
     @cached_property
     def dim_event_code(self) -> DataFrame:
-        return self._layer(star.dim_event_code(self.staged), "marts", "dim_event_code")
+        return self._layer(lambda: star.dim_event_code(self.staged), "marts", "dim_event_code")
 
     @cached_property
     def dim_actor(self) -> DataFrame:
-        return self._layer(star.dim_actor(self.staged), "marts", "dim_actor")
+        return self._layer(lambda: star.dim_actor(self.staged), "marts", "dim_actor")
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self._layer(star.fact_events(self.staged, self.dim_country),
+        return self._layer(lambda: star.fact_events(self.staged, self.dim_country),
                            "marts", "fact_event_signal")
 
     @cached_property
     def spikes(self) -> DataFrame:
-        return self._layer(marts.spike_monitor(self.fact, self.dim_country),
+        return self._layer(lambda: marts.spike_monitor(self.fact, self.dim_country),
                            "marts", "mart_regional_spike_monitoring")
 
     @cached_property
     def event_profile(self) -> DataFrame:
         return self._layer(
-            marts.event_profile(self.fact, self.dim_country, self.dim_event_code),
+            lambda: marts.event_profile(self.fact, self.dim_country, self.dim_event_code),
             "marts", "mart_country_event_profile")
 
     @cached_property
     def actor_profile(self) -> DataFrame:
         return self._layer(
-            marts.actor_profile(self.fact, self.dim_country, self.dim_actor),
+            lambda: marts.actor_profile(self.fact, self.dim_country, self.dim_actor),
             "marts", "mart_country_actor_profile")
 
     def materialize(self, parallelism: int = 4) -> None:
@@ -189,12 +205,23 @@ class WarehouseBuild:
             "mart_country_actor_profile": self.actor_profile,
         }
 
+    def register_views(self) -> None:
+        """Name every table for SQL users of the session."""
+        for name, table in self.tables().items():
+            table.createOrReplaceTempView(name)
+
     @cached_property
     def quality(self) -> DataFrame:
-        if self.store == ALL_TABLES:
-            self.materialize()
-        report = quality.quality_report(self.tables(), self.raw, self.run.as_of_date)
-        return self.warehouse.write(report, "quality", "check_results")
+        def report() -> DataFrame:
+            if self.store == ALL_TABLES:
+                self.materialize()
+            return quality.quality_report(self.tables(), self.raw, self.run.as_of_date)
+
+        return self.keep(report, "quality", "check_results")
+
+    def check(self) -> DataFrame:
+        """Build and store every table, run the quality checks and return their report."""
+        return self.quality
 
     def record_check(self, check_name: str, violations: DataFrame) -> DataFrame:
         """Store a check's violations, add its verdict to the report, and return the stored violations."""

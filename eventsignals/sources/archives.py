@@ -154,16 +154,16 @@ def quarantine_malformed_lines(archives: DataFrame) -> DataFrame:
     return lines.where((F.col("field_count") != FIELD_COUNT) & ~blank)
 
 
-def archive_events(archives: DataFrame) -> DataFrame:
-    """Well-formed member lines as the 61 text fields plus ``source_file``.
-
-    Splitting happens in the JVM; ``source_file`` is the member's name, like
-    the extracted file would carry.
-    """
-    lines = member_lines(archives).where(F.col("field_count") == FIELD_COUNT)
+def line_events(lines: DataFrame, source_file: Column) -> DataFrame:
+    """Well-formed lines as the 61 text fields plus ``source_file``; splitting happens in the JVM."""
     parts = F.split(F.regexp_replace(F.col("line"), r"\r$", ""), "\t", -1)
-    member = F.regexp_replace(base_name(F.col("path")), r"\.zip$", "")
     # Empty fields become NULL, as the CSV reader does for extracted files.
     fields = [F.nullif(parts.getItem(i), F.lit("")).alias(name)
               for i, name in enumerate(EVENT_FIELDS)]
-    return lines.select(*fields, member.alias(SOURCE_FILE))
+    return lines.select(*fields, source_file.alias(SOURCE_FILE))
+
+
+def archive_events(archives: DataFrame) -> DataFrame:
+    """The events of well-formed member lines; ``source_file`` is the member's name, like the extracted file's."""
+    lines = member_lines(archives).where(F.col("field_count") == FIELD_COUNT)
+    return line_events(lines, F.regexp_replace(base_name(F.col("path")), r"\.zip$", ""))

@@ -15,7 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SNAPSHOT_TABLES: tuple[str, ...] = (
     "event_export", "archives", "landing_files", "feed_listing", "country_lookup",
@@ -56,6 +58,18 @@ class FeedSnapshot:
         return self.table("country_lookup")
 
 
+class EarlierSnapshot(FeedSnapshot):
+    """A snapshot as it was before the export file named ``before`` landed."""
+
+    def __init__(self, spark: SparkSession, folder: str, before: str):
+        super().__init__(spark, folder)
+        self.before = before
+
+    @property
+    def event_export(self) -> DataFrame:
+        return super().event_export.where(F.col("source_file") < F.lit(self.before))
+
+
 class Warehouse:
     """Layered Parquet tables under one root folder."""
 
@@ -81,6 +95,15 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
+    def find(self, layer: str, name: str) -> DataFrame | None:
+        """The stored table, or ``None`` if the warehouse does not hold it."""
+        try:
+            return self.read(layer, name)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+
     def export_csv(self, df: DataFrame, name: str, layer: str = "exports", one_file: bool = True) -> str:
         """Write a report as CSV with a header.
 
@@ -92,8 +115,3 @@ class Warehouse:
          .option("header", True).csv(target))
         return target
 
-
-def register_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a plan for SQL users without storing it."""
-    df.createOrReplaceTempView(name)
-    return df

@@ -79,7 +79,7 @@ def test_planted_faults_are_caught(spark, built):
     faulty["fact_event_signal"] = tables["fact_event_signal"].unionByName(fact_row)
     faulty["stg_events"] = tables["stg_events"].unionByName(staged_row)
     found = violations(quality.quality_report(faulty, built.raw, RUN.as_of_date))
-    for name in ("assert_fact_event_count_is_one", "assert_non_negative_signal_metrics",
-                 "assert_no_future_event_dates", "assert_event_date_derivations_match",
-                 "assert_staging_country_in_scope", "assert_event_layer_row_counts_match"):
+    for name in ("check_event_count_is_one", "check_non_negative_metrics",
+                 "check_no_future_dates", "check_date_derivations",
+                 "check_country_scope", "check_layer_row_counts"):
         assert found[name] > clean[name], name
