@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from eventsignals.jobs._common import build
 from eventsignals.plans import marts, reports, staging, star
 from eventsignals.plans.warehouse import RunConfig, WarehouseBuild
 from eventsignals.sources.tables import FeedSnapshot, Warehouse
@@ -49,3 +50,10 @@ def test_country_filter_reaches_the_mart_scan(built, capsys):
 def test_marts_run_without_python(built, capsys):
     plan = plan_of(marts.spike_monitor(built.fact, built.dim_country), capsys)
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_the_manifest_reads_listing_and_landing_zone_once(spark, data_dir):
+    manifest = build(spark, f"{data_dir}/sf0.001").manifest
+    manifest.collect()
+    plan = manifest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 2

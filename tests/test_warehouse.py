@@ -83,3 +83,9 @@ def test_planted_faults_are_caught(spark, built):
                  "check_no_future_dates", "check_date_derivations",
                  "check_country_scope", "check_layer_row_counts"):
         assert found[name] > clean[name], name
+
+
+def test_tables_can_be_named_for_sql_users(spark, built):
+    built.register_views()
+    rows = spark.sql("SELECT count(*) AS n FROM fact_event_signal JOIN dim_country USING (country_key)").first().n
+    assert rows == built.fact.count()
