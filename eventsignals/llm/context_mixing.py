@@ -30,11 +30,12 @@ from eventsignals.llm.batches import text_slices
 from eventsignals.llm.storage import stored
 
 #: Entries of each context's table, as powers of two; the word so far needs the most.
-TABLE_BITS = (16, 20, 20, 22)
+TABLE_BITS = (16, 20, 21, 24)
 #: Words looked up in the table that travels to the texts, at most.
 COMMON_WORDS = 1 << 20
+#: Sets of weights: by how often the word so far was seen, and whether one bit alone followed it.
 GATES = 24
-RATE = 0.02
+RATE = 0.3
 _INPUTS = len(TABLE_BITS) + 1
 _LIMIT = 12.0
 _BLOCK = 1 << 18
@@ -62,7 +63,9 @@ class BitMixer:
         starts = np.cumsum(sizes) - sizes
         word = np.repeat(np.arange(len(words)), sizes)
         place = np.arange(len(data)) - starts[word]
-        powers = np.cumprod(np.concatenate(([1], np.full(sizes.max() - 1, 0x9E3779B97F4A7C15, np.uint64))), dtype=np.uint64)
+        powers = np.full(sizes.max(), 0x9E3779B97F4A7C15, np.uint64)
+        powers[0] = 1
+        powers = np.cumprod(powers)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[place], dtype=np.uint64)))
         last = [np.where(place >= back, np.concatenate((np.zeros(back, np.uint8), data[:len(data) - back])), 0)
                 .astype(np.uint64) for back in (1, 2, 3)]
@@ -92,7 +95,7 @@ class BitMixer:
             if own:
                 zeros, ones = np.maximum(zeros - own * (bit == 0), 0), np.maximum(ones - own * (bit == 1), 0)
             inputs[n] = np.log((ones + 0.02) / (zeros + 0.02))
-        gate = np.minimum(np.frexp(zeros + ones)[1].clip(0), GATES - 1)
+        gate = 2 * np.minimum(np.frexp(zeros + ones)[1].clip(0), GATES // 2 - 1) + (np.minimum(zeros, ones) == 0)
         score = np.einsum("in,ni->n", inputs, self.weights[gate]).clip(-_LIMIT, _LIMIT)
         return inputs, gate, score, seen * GATES + ((score + _LIMIT) * (GATES - 1) / (2 * _LIMIT)).astype(np.int64)
 

@@ -218,6 +218,15 @@ def test_language_model_scores(spark, docs, rows):
     assert (10 ** single).sum() <= 1
 
 
+def test_word_context_tells_long_beginnings_apart():
+    """Words that differ in one letter have contexts of their own from there to the end."""
+    words = [b"abcdefghijklmnop", b"abcdefgXijklmnop", b"Xbcdefghijklmnop"]
+    for entries, *_ in context_mixing.BitMixer.steps(words):
+        so_far = entries[-1].reshape(3, -1)
+        assert len(set(so_far[:, -1].tolist())) == 3
+        assert (so_far[0, :7] == so_far[1, :7]).all()
+
+
 def _vectors():
     rng = np.random.default_rng(4)
     rows = []
