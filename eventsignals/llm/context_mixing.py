@@ -159,6 +159,14 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np
 
 def _fit_counts(words: DataFrame) -> BitMixer:
     """Count bits after contexts in one set of tables per task, and add these up block by block."""
+    def packed(table: int, at: int, block: np.ndarray) -> pa.RecordBatch:
+        counts = pa.compress(block.tobytes(), "zstd", asbytes=True)
+        return pa.RecordBatch.from_arrays([pa.array([table]), pa.array([at]), pa.array([counts])], ["table", "at", "counts"])
+
+    def unpacked(table: int, counts: bytes) -> np.ndarray:
+        size = min(_BLOCK, 1 << TABLE_BITS[table]) * 8
+        return np.frombuffer(pa.decompress(counts, size, "zstd", asbytes=True), np.float32).reshape(-1, 2)
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = BitMixer.empty()
         for part, times in _chunks(batches):
@@ -167,25 +175,22 @@ def _fit_counts(words: DataFrame) -> BitMixer:
             for at in range(0, len(counts), _BLOCK):
                 block = counts[at:at + _BLOCK]
                 if block.any():
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([table]), pa.array([at]), pa.array([pa.compress(block.tobytes(), "zstd", asbytes=True)])],
-                        ["table", "at", "counts"])
+                    yield packed(table, at, block)
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for table, at, packed in zip(*(column.to_pylist() for column in batch.columns)):
-                size = min(_BLOCK, 1 << TABLE_BITS[table]) * 8
-                block = np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True), np.float32)
-                sums[table, at] = sums.get((table, at), 0) + block
+            for table, at, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                sums[table, at] = sums.get((table, at), 0) + unpacked(table, counts)
         for (table, at), block in sums.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([table]), pa.array([at]), pa.array([block.tobytes()])], ["table", "at", "counts"])
+            yield packed(table, at, block)
 
     schema = "table long, at long, counts binary"
     mixer = BitMixer.empty()
-    for row in words.mapInArrow(count, schema).repartition("table", "at").mapInArrow(add, schema).toLocalIterator():
-        block = np.frombuffer(bytes(row.counts), np.float32).reshape(-1, 2)
+    # A fixed number of tasks, so that each sends the driver only a few blocks at a time.
+    summed = words.mapInArrow(count, schema).repartition(32, "table", "at").mapInArrow(add, schema)
+    for row in summed.toLocalIterator():
+        block = unpacked(row.table, bytes(row.counts))
         mixer.counts[row.table][row.at:row.at + len(block)] = block
     return mixer
 
