@@ -55,6 +55,15 @@ class BitMixer:
         return cls([np.zeros((1 << bits, 2), np.float32) for bits in TABLE_BITS],
                    np.full((GATES, _INPUTS), 0.3), np.zeros((256 * GATES, 2)))
 
+    def __getstate__(self) -> dict:
+        """Counts are mostly small or zero, so they travel compressed."""
+        return self.__dict__ | {"counts": [pa.compress(table.tobytes(), "zstd", asbytes=True) for table in self.counts]}
+
+    def __setstate__(self, state: dict) -> None:
+        tables = [np.frombuffer(pa.decompress(packed, 8 << bits, "zstd", asbytes=True), np.float32).reshape(-1, 2)
+                  for packed, bits in zip(state["counts"], TABLE_BITS)]
+        self.__dict__ = state | {"counts": tables}
+
     @staticmethod
     def steps(words: list[bytes]) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]]:
         """For each of the eight bits of all bytes: table entries by context, the bits, the byte so far, the word."""
