@@ -1,15 +1,17 @@
-"""Scoring texts by online logistic mixing of hashed-context bit predictors.
+"""Scoring texts by online logistic mixing of bit predictors with exact counts.
 
 A text is taken as its words in lower case, each closed by a space, and an end
-mark.  Every bit of it is predicted from four contexts: the last one, two and
-three bytes of the word, and the word so far.  Each context keeps, in a hashed
-table, how often a zero and a one followed.  Gated weights mix the four
-predictions, and an adaptive table corrects the outcome.
-
-No context reaches beyond the word, so a word costs the same wherever it
-stands.  The cost of each training word is computed once, by the task that
-holds its count.  Texts look up frequent words in a table of bounded size and
-find the others by a join.
+mark.  Every bit of it is predicted from five contexts: the last one, two and
+three bytes of the word, the word so far, and the word so far after the word
+before it.  Each context knows how often a zero and a one followed in training.
+The contexts form a chain: each mixes the prediction of the one before with its
+own by gated weights, and an adaptive table corrects the outcome.
+
+The counts are those of words and of pairs of neighbouring words, which Spark
+groups.  Pairs are sorted by their first word, so all that followed a context
+stands together, and the counts for every bit are sums over neighbouring rows:
+no two contexts share a count, and a task holds a few groups at a time.  A
+pair's cost is the same wherever it stands; texts join the costs of their pairs.
 """
 
 from __future__ import annotations
@@ -20,8 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.broadcast import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,241 +30,300 @@ from pyspark.sql import types as T
 from eventsignals.llm.batches import text_slices
 from eventsignals.llm.storage import stored
 
-#: Entries of each context's table, as powers of two; the word so far needs the most.
-TABLE_BITS = (16, 20, 20, 22)
-#: Words looked up in the table that travels to the texts, at most.
-COMMON_WORDS = 1 << 20
-#: Sets of weights: by how often the word so far was seen, and whether one bit alone followed it.
+#: Sets of weights: by how often the context was seen, and whether one bit alone followed it.
 GATES = 24
-RATE = 0.3
-_INPUTS = len(TABLE_BITS) + 1
+RATE = 0.02
+#: Contexts of the last bytes of a word; their counts travel to the tasks, as alphabets bound them.
+SHORT = 3
+_STEPS = SHORT + 2
 _LIMIT = 12.0
-_BLOCK = 1 << 18
-_CHUNK_WORDS = 2048
+#: Scores travel from words to pairs as small integers.
+_SCALE = 10
+_GROUP_ROWS = 1 << 13
+_BLOCK = 1 << 14
+_END = b"\n"
 
 
 @dataclass
-class BitMixer:
-    """Counts of zeros and ones per context, mixing weights, and the correction table."""
+class Mixing:
+    """Weights of each step of the chain for the score before, the own counts and a constant; corrections."""
 
-    counts: list[np.ndarray]
     weights: np.ndarray
     corrections: np.ndarray
 
     @classmethod
-    def empty(cls) -> BitMixer:
-        return cls([np.zeros((1 << bits, 2), np.float32) for bits in TABLE_BITS],
-                   np.full((GATES, _INPUTS), 0.3), np.zeros((256 * GATES, 2)))
-
-    def __getstate__(self) -> dict:
-        """Counts are mostly small or zero, so they travel compressed."""
-        return self.__dict__ | {"counts": [pa.compress(table.tobytes(), "zstd", asbytes=True) for table in self.counts]}
-
-    def __setstate__(self, state: dict) -> None:
-        tables = [np.frombuffer(pa.decompress(packed, 8 << bits, "zstd", asbytes=True), np.float32).reshape(-1, 2)
-                  for packed, bits in zip(state["counts"], TABLE_BITS)]
-        self.__dict__ = state | {"counts": tables}
+    def start(cls) -> Mixing:
+        weights = np.tile([0.4, 0.6, 0.0], (_STEPS, GATES, 1))
+        weights[:, :2] = [1, 0, 0]  # a context never seen changes nothing
+        return cls(weights, np.zeros((256 * GATES, 2)))
+
+    def step(self, n: int, score: np.ndarray, zeros: np.ndarray, ones: np.ndarray):
+        """Inputs, gate and new score of one context."""
+        inputs = np.stack((score, np.log((ones + 0.02) / (zeros + 0.02)), np.full(len(score), 0.3)))
+        gate = 2 * np.minimum(np.frexp(zeros + ones)[1].clip(0), GATES // 2 - 1) + (np.minimum(zeros, ones) == 0)
+        return inputs, gate, np.einsum("in,ni->n", inputs, self.weights[n][gate]).clip(-_LIMIT, _LIMIT)
 
     @staticmethod
-    def steps(words: list[bytes]) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]]:
-        """For each of the eight bits of all bytes: table entries by context, the bits, the byte so far, the word."""
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        data = np.frombuffer(b"".join([word + b" " if word else b"\n" for word in words]), np.uint8)
-        starts = np.cumsum(sizes) - sizes
-        word = np.repeat(np.arange(len(words)), sizes)
-        place = np.arange(len(data)) - starts[word]
-        powers = np.full(sizes.max(), 0x9E3779B97F4A7C15, np.uint64)
-        powers[0] = 1
-        powers = np.cumprod(powers)
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[place], dtype=np.uint64)))
-        last = [np.where(place >= back, np.concatenate((np.zeros(back, np.uint8), data[:len(data) - back])), 0)
-                .astype(np.uint64) for back in (1, 2, 3)]
-        contexts = [last[0], last[0] | last[1] << np.uint64(8),
-                    last[0] | last[1] << np.uint64(8) | last[2] << np.uint64(16), sums[:-1] - sums[starts][word]]
-        seen = np.ones(len(data), np.uint64)
-        for shift in range(7, -1, -1):
-            entries = [(((context << np.uint64(8)) + seen) * np.uint64(0xD6E8FEB86659FD93)) for context in contexts]
-            entries = [((x ^ x >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
-                       for x, bits in zip(entries, TABLE_BITS)]
-            bit = data >> np.uint8(shift) & np.uint8(1)
-            yield entries, bit, seen.astype(np.int64), word
-            seen = seen << np.uint64(1) | bit
-
-    def count(self, words: list[bytes], times: np.ndarray) -> None:
-        """Learn how often each bit follows its contexts."""
-        for entries, bit, _, word in self.steps(words):
-            for table, entry in zip(self.counts, entries):
-                np.add.at(table.reshape(-1), 2 * entry + bit, times[word].astype(np.float32))
-
-    def _mixed(self, entries: list[np.ndarray], bit: np.ndarray, seen: np.ndarray, own: int):
-        """Inputs, gate, mixed score and correction entry; ``own`` is what the word itself added to the counts."""
-        inputs = np.empty((_INPUTS, len(bit)))
-        inputs[-1] = 0.3
-        for n, (table, entry) in enumerate(zip(self.counts, entries)):
-            zeros, ones = table[entry].T
-            if own:
-                zeros, ones = np.maximum(zeros - own * (bit == 0), 0), np.maximum(ones - own * (bit == 1), 0)
-            inputs[n] = np.log((ones + 0.02) / (zeros + 0.02))
-        gate = 2 * np.minimum(np.frexp(zeros + ones)[1].clip(0), GATES // 2 - 1) + (np.minimum(zeros, ones) == 0)
-        score = np.einsum("in,ni->n", inputs, self.weights[gate]).clip(-_LIMIT, _LIMIT)
-        return inputs, gate, score, seen * GATES + ((score + _LIMIT) * (GATES - 1) / (2 * _LIMIT)).astype(np.int64)
-
-    def adapt(self, words: list[bytes], times: np.ndarray) -> np.ndarray:
-        """Adjust the weights and corrections online, each word seen as if it were new; how much each gate saw."""
-        total = np.zeros(GATES)
-        for entries, bit, seen, word in self.steps(words):
-            inputs, gate, score, place = self._mixed(entries, bit, seen, own=1)
-            weight = times[word].astype(float)
-            error = (bit - 1 / (1 + np.exp(-score))) * weight
-            here = np.bincount(gate, weight, GATES)
-            for n in range(_INPUTS):
-                self.weights[:, n] += RATE * np.bincount(gate, error * inputs[n], GATES) / np.maximum(here, 1)
-            np.add.at(self.corrections.reshape(-1), 2 * place + bit, weight)
-            total += here
-        return total
-
-    def costs(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word with its closing space; of the end mark for an empty word."""
-        out = np.zeros(len(words))
-        for at in range(0, len(words), _CHUNK_WORDS):
-            part = words[at:at + _CHUNK_WORDS]
-            for entries, bit, seen, word in self.steps(part):
-                _, _, score, place = self._mixed(entries, bit, seen, own=0)
-                mixed = 1 / (1 + np.exp(-score))
-                zeros, ones = self.corrections[place].T
-                one = (mixed + (ones + 32 * mixed) / (zeros + ones + 32)) / 2
-                out[at:at + len(part)] += np.bincount(word, np.log10(np.where(bit == 1, one, 1 - one)), len(part))
-        return out
+    def place(score: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The entry that corrects a score, by the byte so far."""
+        return node * GATES + ((score + _LIMIT) * (GATES - 1) / (2 * _LIMIT)).astype(np.int64)
 
 
 @dataclass
 class LanguageModel:
-    """A fitted model: the mixer, and all training words with their counts and costs."""
+    """A fitted model: all training pairs with their counts, counts after short contexts, and the weights."""
 
-    mixer: Broadcast
-    words: DataFrame
+    pairs: DataFrame
+    short: DataFrame
+    mixing: Mixing
     tokens: int
     distinct: int
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, times)`` over the ``text`` column (binary); the empty word stands for the ends of texts."""
+class _Bits:
+    """All bits of some words, eight in a row for each byte."""
+
+    def __init__(self, words: list[bytes], times: np.ndarray):
+        self.sizes = np.fromiter(map(len, words), np.int64, len(words))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(words), np.uint8)
+        self.word = np.repeat(np.arange(len(words)), self.sizes)
+        self.byte_place = np.arange(len(self.data)) - self.starts[self.word]
+        self.bits = np.unpackbits(self.data).reshape(-1, 8)
+        self.nodes = (1 << np.arange(8)) | self.data[:, None].astype(np.int64) >> np.arange(8, 0, -1)
+        self.times = times
+
+    def short_contexts(self, length: int) -> np.ndarray:
+        """A number for each bit that names the last ``length`` bytes of the word and the byte so far."""
+        key = length << 2 | np.minimum(self.byte_place, length)
+        for back in range(1, length + 1):
+            last = np.concatenate((np.zeros(back, np.int64), self.data[:-back]))[:len(self.data)]
+            key = key << 8 | np.where(self.byte_place >= back, last, 0)
+        return key[:, None] << 8 | self.nodes
+
+    def followers(self, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many zeros and ones followed the word so far, for each bit.
+
+        The words are sorted within groups; ``first`` marks where these start.
+        """
+        ones = self.bits * self.times[self.word, None].astype(np.float32)
+        zeros = self.times[self.word, None].astype(np.float32) - ones
+        rows, new, at_byte = np.arange(len(self.sizes)), first.copy(), 0
+        while True:
+            shared = ~(new & np.append(new[1:], True))  # a word that stands alone has its own counts only
+            shared &= self.sizes[rows] > at_byte
+            rows, new = rows[shared], new[shared]
+            if not len(rows):
+                return zeros, ones
+            at, times = self.starts[rows] + at_byte, self.times[rows]
+            for n in range(8):
+                bit = self.bits[at, n]
+                starts, group = np.flatnonzero(new), np.cumsum(new) - 1
+                one = np.add.reduceat(times * bit, starts)
+                ones[at, n], zeros[at, n] = one[group], (np.add.reduceat(times, starts) - one)[group]
+                new[1:] |= bit[1:] != bit[:-1]
+            at_byte += 1
+
+
+def _words(text: bytes) -> list[bytes]:
+    return [word + b" " for word in text.lower().split()] + [_END]
+
+
+def _texts(docs: DataFrame, text_col: str, *columns: str) -> DataFrame:
+    return docs.select(*columns, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("_text"))
+
+
+def word_pairs(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``(before, word, times)``: how often each word follows another; nothing stands before the first."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, slice_bytes=16 << 20):
-            found: Counter[bytes] = Counter({b"": part.num_rows})
-            for text in part.column("text").to_pylist():
-                found.update(text.lower().split())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "times"])
+        for part in text_slices(batches, "_text"):
+            found: Counter[tuple[bytes, bytes]] = Counter()
+            for text in part.column("_text").to_pylist():
+                words = _words(text)
+                found.update(zip([b"", *words], words))
+            before, word = zip(*found)
+            yield pa.RecordBatch.from_arrays([pa.array(before, pa.binary()), pa.array(word, pa.binary()),
+                                              pa.array(list(found.values()), pa.int64())], ["before", "word", "times"])
+
+    return _summed(_texts(docs, text_col).mapInArrow(run, "before binary, word binary, times long"))
+
 
-    return texts.mapInArrow(run, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times"))
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("before", "word").agg(F.sum("times").alias("times"))
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+def _groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups of rows with equal values in ``column``, and where groups start."""
+    held, rows, least = [], 0, _GROUP_ROWS
+
+    def cut(table: pa.Table) -> np.ndarray:
+        values = table.column(column).combine_chunks()
+        return np.append(True, pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False))
+
     for batch in batches:
-        for at in range(0, batch.num_rows, _CHUNK_WORDS):
-            part = batch.slice(at, _CHUNK_WORDS)
-            yield part.column("word").to_pylist(), part.column("times").to_numpy()
-
-
-def _fit_counts(words: DataFrame) -> BitMixer:
-    """Count bits after contexts in one set of tables per task, and add these up block by block."""
-    def packed(table: int, at: int, block: np.ndarray) -> pa.RecordBatch:
-        counts = pa.compress(block.tobytes(), "zstd", asbytes=True)
-        return pa.RecordBatch.from_arrays([pa.array([table]), pa.array([at]), pa.array([counts])], ["table", "at", "counts"])
-
-    def unpacked(table: int, counts: bytes) -> np.ndarray:
-        size = min(_BLOCK, 1 << TABLE_BITS[table]) * 8
-        return np.frombuffer(pa.decompress(counts, size, "zstd", asbytes=True), np.float32).reshape(-1, 2)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = BitMixer.empty()
-        for part, times in _chunks(batches):
-            own.count(part, times)
-        for table, counts in enumerate(own.counts):
-            for at in range(0, len(counts), _BLOCK):
-                block = counts[at:at + _BLOCK]
-                if block.any():
-                    yield packed(table, at, block)
-
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple[int, int], np.ndarray] = {}
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= least:
+            table = pa.Table.from_batches(held)
+            first = cut(table)
+            last = int(np.flatnonzero(first)[-1])
+            if last:
+                yield table.slice(0, last), first[:last]
+            held, rows = table.slice(last).to_batches(), rows - last
+            least = max(_GROUP_ROWS, 2 * rows)
+    if rows:
+        table = pa.Table.from_batches(held)
+        yield table, cut(table)
+
+
+def _short_counts(words: DataFrame) -> DataFrame:
+    """``(context, zeros, ones)`` for the contexts of a word's last bytes."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for table, at, counts in zip(*(column.to_pylist() for column in batch.columns)):
-                sums[table, at] = sums.get((table, at), 0) + unpacked(table, counts)
-        for (table, at), block in sums.items():
-            yield packed(table, at, block)
+            bits = _Bits(batch.column("word").to_pylist(), batch.column("times").to_numpy())
+            bit, times = bits.bits.ravel(), np.repeat(bits.times[bits.word], 8)
+            for length in range(1, SHORT + 1):
+                keys, entry = np.unique(bits.short_contexts(length).ravel(), return_inverse=True)
+                ones = np.bincount(entry, times * bit, len(keys))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(np.bincount(entry, times, len(keys)) - ones), pa.array(ones)],
+                    ["context", "zeros", "ones"])
 
-    schema = "table long, at long, counts binary"
-    mixer = BitMixer.empty()
-    # A fixed number of tasks, so that each sends the driver only a few blocks at a time.
-    summed = words.mapInArrow(count, schema).repartition(32, "table", "at").mapInArrow(add, schema)
-    for row in summed.toLocalIterator():
-        block = unpacked(row.table, bytes(row.counts))
-        mixer.counts[row.table][row.at:row.at + len(block)] = block
-    return mixer
+    found = words.mapInArrow(run, "context long, zeros double, ones double")
+    return found.groupBy("context").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
 
 
-def _fit_weights(words: DataFrame, mixer: BitMixer) -> BitMixer:
-    """Adapt weights and corrections online in every task; average the weights by what each gate saw."""
-    sent = words.sparkSession.sparkContext.broadcast(mixer)
+class _Chain:
+    """Runs some steps of the chain over groups of rows; learns from them, or gives their scores.
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = BitMixer(sent.value.counts, mixer_start.copy(), np.zeros((256 * GATES, 2)))
-        seen = np.zeros(GATES)
-        for part, times in _chunks(batches):
-            seen += own.adapt(part, times)
-        values = np.concatenate((seen, (own.weights * seen[:, None]).ravel(), own.corrections.ravel()))
+    With ``as_new``, what each word itself added once to the counts is left out.
+    """
+
+    def __init__(self, mixing: Mixing, learn: bool, as_new: bool):
+        self.mixing, self.learn, self.as_new = Mixing(mixing.weights.copy(), mixing.corrections.copy()), learn, as_new
+        self.seen, self.sums = np.zeros((_STEPS, GATES)), np.zeros((_STEPS, GATES, 3))
+
+    def run(self, bits: _Bits, score: np.ndarray, steps: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray | None]]):
+        """Scores after ``steps``: zeros, ones, and which bits they hold for."""
+        bit, node = bits.bits.ravel(), bits.nodes.ravel()
+        times = np.repeat(bits.times[bits.word], 8).astype(float)
+        order = np.random.default_rng(0).permutation(len(bit)) if self.learn else np.arange(len(bit))
+        out = np.empty(len(bit))
+        for at in range(0, len(bit), _BLOCK):
+            here = order[at:at + _BLOCK]
+            now, one, weight = score[here], bit[here], times[here]
+            for n, (zeros, ones, holds) in steps.items():
+                zeros, ones = zeros.ravel()[here], ones.ravel()[here]
+                if self.as_new:
+                    zeros, ones = np.maximum(zeros - (one == 0), 0), np.maximum(ones - one, 0)
+                inputs, gate, new = self.mixing.step(n, now, zeros, ones)
+                used = np.ones(len(here), bool) if holds is None else holds[here]
+                if self.learn:
+                    share = weight * used
+                    error = (one - 1 / (1 + np.exp(-new))) * share
+                    total = np.bincount(gate, share, GATES)
+                    for i in range(3):
+                        self.mixing.weights[n, :, i] += RATE * np.bincount(gate, error * inputs[i], GATES) / np.maximum(total, 1)
+                    self.seen[n] += total
+                    self.sums[n] += self.mixing.weights[n] * total[:, None]
+                now = np.where(used, new, now)
+            if self.learn and _STEPS - 1 in steps:
+                np.add.at(self.mixing.corrections.reshape(-1), 2 * Mixing.place(now, node[here]) + one, weight)
+            out[here] = now
+        return out
+
+    def costs(self, bits: _Bits, score: np.ndarray) -> np.ndarray:
+        """The log10 probability of each word."""
+        mixed = 1 / (1 + np.exp(-score))
+        zeros, ones = self.mixing.corrections[Mixing.place(score, bits.nodes.ravel())].T
+        one = (mixed + (ones + 32 * mixed) / (zeros + ones + 32)) / 2
+        return np.bincount(np.repeat(bits.word, 8), np.log10(np.where(bits.bits.ravel() == 1, one, 1 - one)), len(bits.sizes))
+
+    def learnt(self) -> pa.RecordBatch:
+        values = np.concatenate((self.seen.ravel(), self.sums.ravel(), self.mixing.corrections.ravel()))
         kept = np.flatnonzero(values)
-        yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(values[kept])], ["at", "value"])
+        return pa.RecordBatch.from_arrays([pa.array(kept), pa.array(values[kept])], ["at", "value"])
 
-    mixer_start = mixer.weights
-    sums = np.zeros(GATES + GATES * _INPUTS + 512 * GATES)
-    for row in words.mapInArrow(run, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).collect():
-        sums[row.at] = row.value
-    seen, weights, corrections = np.split(sums, [GATES, GATES + GATES * _INPUTS])
-    known = seen > 0
-    mixer.weights[known] = weights.reshape(GATES, _INPUTS)[known] / seen[known, None]
-    mixer.corrections = corrections.reshape(-1, 2)
-    return mixer
 
+_LEARNT = "at long, value double"
 
-def fit(docs: DataFrame, text_col: str = "text") -> LanguageModel:
-    """Learn from all texts of ``docs``; a null text is empty.
 
-    Words are counted exactly.  The tables of the mixer have a fixed size, one
-    set for each core of the cluster while they are filled.
-    """
-    spark = docs.sparkSession
-    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    words = stored(word_counts(texts), "word_counts")
-    totals = words.agg(F.sum("times").alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
-    by_core = words.coalesce(spark.sparkContext.defaultParallelism)
-    mixer = spark.sparkContext.broadcast(_fit_weights(by_core, _fit_counts(by_core)))
+def _averaged(found: DataFrame, mixing: Mixing) -> Mixing:
+    """Weights averaged over all tasks by what each gate saw, and the sum of the corrections."""
+    sums = np.zeros(4 * _STEPS * GATES + 512 * GATES)
+    for row in found.groupBy("at").agg(F.sum("value").alias("value")).collect():
+        sums[row.at] = row.value
+    seen, weights, corrections = np.split(sums, [_STEPS * GATES, 4 * _STEPS * GATES])
+    seen, weights = seen.reshape(_STEPS, GATES, 1), weights.reshape(_STEPS, GATES, 3)
+    return Mixing(np.where(seen > 0, weights / np.maximum(seen, 1), mixing.weights), corrections.reshape(-1, 2))
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("cost", pa.array(mixer.value.costs(batch.column("word").to_pylist())))
 
-    priced = stored(words.mapInArrow(run, "word binary, times long, cost double"), "word_costs")
-    return LanguageModel(mixer, priced, totals.tokens or 0, totals.distinct)
+def _over_words(pairs: DataFrame, short: DataFrame, mixing: Mixing, learn_weights: bool, as_new: bool) -> DataFrame:
+    """Run the steps inside words: what was learnt, or ``(word, word_times, scores)``."""
+    table = short.toArrow().sort_by("context")
+    sent = pairs.sparkSession.sparkContext.broadcast(tuple(table.column(n).to_numpy() for n in ("context", "zeros", "ones")))
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contexts, all_zeros, all_ones = sent.value
+        chain = _Chain(mixing, learn_weights, as_new)
+        for rows, first in _groups(batches, "head"):
+            bits = _Bits(rows.column("word").to_pylist(), rows.column("times").to_numpy())
+            steps = {}
+            for length in range(1, SHORT + 1):
+                keys = bits.short_contexts(length).ravel()
+                at = np.minimum(np.searchsorted(contexts, keys), max(len(contexts) - 1, 0))
+                known = contexts[at] == keys if len(contexts) else np.zeros(len(keys), bool)
+                steps[length - 1] = (*(np.where(known, x[at], 0) if len(x) else np.zeros(len(keys))
+                                       for x in (all_zeros, all_ones)), None)
+            # Up to here the last bytes are the word so far.
+            steps[SHORT] = (*bits.followers(first), np.repeat(bits.byte_place >= SHORT, 8))
+            score = chain.run(bits, np.zeros(bits.bits.size), steps)
+            if not learn_weights:
+                ends = np.append(bits.starts, len(bits.data)) * 8
+                packed = pa.Array.from_buffers(pa.binary(), len(bits.sizes), [
+                    None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.rint(score * _SCALE).astype(np.int8))])
+                yield pa.RecordBatch.from_arrays([*(rows.column(n).combine_chunks() for n in ("word", "times")), packed],
+                                                 ["word", "word_times", "scores"])
+        if learn_weights:
+            yield chain.learnt()
+
+    words = pairs.groupBy("word").agg(F.sum("times").alias("times")).withColumn("head", F.substring("word", 1, SHORT))
+    return words.repartition("head").sortWithinPartitions("word").mapInArrow(
+        run, _LEARNT if learn_weights else "word binary, word_times long, scores binary")
+
+
+def _over_pairs(pairs: DataFrame, words: DataFrame, mixing: Mixing, learn_weights: bool) -> DataFrame:
+    """Run the step that knows the word before: what was learnt, or ``(before, word, word_times, cost)``."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chain = _Chain(mixing, learn_weights, as_new=learn_weights)
+        for rows, first in _groups(batches, "before"):
+            bits = _Bits(rows.column("word").to_pylist(), rows.column("times").to_numpy())
+            score = np.frombuffer(b"".join(rows.column("scores").to_pylist()), np.int8) / _SCALE
+            score = chain.run(bits, score, {_STEPS - 1: (*bits.followers(first), None)})
+            if not learn_weights:
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(n).combine_chunks() for n in ("before", "word", "word_times")),
+                     pa.array(chain.costs(bits, score))], ["before", "word", "word_times", "cost"])
+        if learn_weights:
+            yield chain.learnt()
+
+    return pairs.join(words, "word").repartition("before").sortWithinPartitions("before", "word").mapInArrow(
+        run, _LEARNT if learn_weights else "before binary, word binary, word_times long, cost double")
 
-def _common_words(words: DataFrame, most: int) -> tuple[int, pa.Table]:
-    """A count from which on there are at most ``most`` words, and these words, hashed and sorted."""
-    level = F.floor(F.log2("times")).cast("int")
-    least, left = 62, most
-    for row in words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        left -= row["count"]
-        if left < 0:
-            break
-        least = row.level
-    found = words.where(F.col("times") >= 1 << least).select(F.xxhash64("word").alias("hash"), "times", "cost")
-    return 1 << least, found.toArrow().sort_by("hash")
+
+def fit(docs: DataFrame, text_col: str = "text") -> LanguageModel:
+    """Learn from all texts of ``docs``; a null text is empty."""
+    pairs = stored(word_pairs(docs, text_col), "word_pairs")
+    words = pairs.groupBy("word").agg(F.sum("times").alias("times"))
+    totals = words.agg(F.sum("times").alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
+    short = stored(_short_counts(words), "short_contexts")
+    mixing = _averaged(_over_words(pairs, short, Mixing.start(), learn_weights=True, as_new=True), Mixing.start())
+    as_new = _over_words(pairs, short, mixing, learn_weights=False, as_new=True)
+    mixing = _averaged(_over_pairs(pairs, as_new, mixing, learn_weights=True), mixing)
+    return LanguageModel(pairs, short, mixing, totals.tokens or 0, totals.distinct)
 
 
-def score(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: Sequence[str] = ("doc_id",),
-          common_words: int = COMMON_WORDS) -> DataFrame:
+def score(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Score every text: the columns in ``keep`` and, per row,
 
     ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
@@ -271,68 +331,40 @@ def score(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: S
     added), ``score`` (log10 probability by the mixed bit model) and
     ``bits_per_byte`` of the latter.  A null text is empty and has its end only.
     """
-    spark = docs.sparkSession
-    least, common = _common_words(model.words, common_words)
-    sent = spark.sparkContext.broadcast(tuple(common.column(name).to_numpy() for name in ("hash", "times", "cost")))
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, times, costs = sent.value
-        logs = np.log10(times + 1.0)
-        for part in text_slices(batches, "_text", 8 << 20):
-            texts = [text.lower().split() + [b""] for text in part.column("_text").to_pylist()]
-            place = {word: n for n, word in enumerate(set().union(*texts))}
-            names = list(place)
-            own = np.array([xxhash.xxh64_intdigest(word, 42) for word in names], np.uint64).view(np.int64)
-            at = np.minimum(np.searchsorted(hashes, own), max(len(hashes) - 1, 0))
-            known = hashes[at] == own if len(hashes) else np.zeros(len(own), bool)
-            base, cost = np.where(known, logs[at], 0) if len(hashes) else own * 0.0, np.zeros(len(own))
-            cost[known] = costs[at[known]]
-            sums, rare = [], []
-            for words in texts:
-                tokens = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
-                common_here = known[tokens]
-                sums.append((len(words), int(common_here.sum()), base[tokens].sum(), cost[tokens].sum(),
-                             sum(map(len, words)) + len(words)))
-                rare.append([{"word": names[n], "here": times_here}
-                             for n, times_here in Counter(tokens[~common_here].tolist()).items()])
-            columns = [pa.array(column) for column in zip(*sums)]
+        for part in text_slices(batches, "_text", 1 << 20):
+            row, pairs, here = [], [], []
+            for n, text in enumerate(part.column("_text").to_pylist()):
+                words = _words(text)
+                found = Counter(zip([b"", *words], words))
+                row += [n] * len(found)
+                pairs += found
+                here += found.values()
+            rows = pa.array(row, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [part.column(name) for name in keep] + columns
-                + [pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("here", pa.int64())])))],
-                [*keep, "_tokens", "_known", "_base", "_cost", "_bytes", "_rare"])
-
-    def price(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            costs = batch.column("_word_cost").to_numpy(zero_copy_only=False).copy()
-            words = batch.column("_word").to_pylist()
-            new = [n for n in np.flatnonzero(np.isnan(costs)).tolist() if words[n] is not None]
-            costs[new] = mixer.value.costs([words[n] for n in new])
-            yield batch.set_column(batch.schema.get_field_index("_word_cost"), "_word_cost", pa.array(costs, from_pandas=True))
-
-    mixer = model.mixer
-    schema = T.StructType([docs.schema[name] for name in keep])
-    for name, kind in (("_tokens", "long"), ("_known", "long"), ("_base", "double"), ("_cost", "double"), ("_bytes", "long")):
-        schema = schema.add(name, kind)
-    schema = schema.add("_rare", T.ArrayType(T.StructType().add("word", "binary").add("here", "long")))
-    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("_text")
-    found = docs.select(*keep, text).mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id())
-    sums = [*keep, "_tokens", "_known", "_base", "_cost", "_bytes"]
-    rare = model.words.where(F.col("times") < least).select(
-        F.col("word").alias("_word"), F.col("times").alias("_times"), F.col("cost").alias("_word_cost"))
-    single = found.select("_row", *sums, F.explode_outer("_rare").alias("_one")) \
-        .select("_row", *sums, F.col("_one.word").alias("_word"), F.col("_one.here").alias("_here"))
-    priced = single.join(rare, "_word", "left").select("_row", *sums, "_word", "_here", "_times", "_word_cost")
-    priced = priced.mapInArrow(price, priced.schema)
-    here = F.coalesce("_here", F.lit(0))
-    total = priced.groupBy("_row").agg(
-        *(F.first(name).alias(name) for name in sums),
-        F.sum(F.when(F.col("_times").isNotNull(), here).otherwise(0)).alias("_rare_known"),
-        F.sum(here * F.log10(F.coalesce("_times", F.lit(0)) + 1)).alias("_rare_base"),
-        F.sum(here * F.coalesce("_word_cost", F.lit(0.0))).alias("_rare_cost"))
-    points = F.col("_cost") + F.col("_rare_cost")
+                [part.column(name).take(rows) for name in (*keep, "_row")]
+                + [pa.array(x, pa.binary()) for x in zip(*pairs)] + [pa.array(here, pa.int64())],
+                [*keep, "_row", "before", "word", "_here"])
+
+    renamed = {name: f"_keep_{n}" for n, name in enumerate(keep)}
+    texts = _texts(docs, text_col, *(F.col(name).alias(new) for name, new in renamed.items()))
+    texts = texts.withColumn("_row", F.monotonically_increasing_id())
+    names, keep = keep, list(renamed.values())
+    schema = T.StructType([*(texts.schema[name] for name in (*keep, "_row")), T.StructField("before", T.BinaryType()),
+                           T.StructField("word", T.BinaryType()), T.StructField("_here", T.LongType())])
+    found = texts.mapInArrow(run, schema)
+    asked = found.select("before", "word", F.lit(0).cast("long").alias("times"))
+    pairs = stored(_summed(model.pairs.unionByName(asked)), "asked_pairs")
+    words = _over_words(pairs, model.short, model.mixing, learn_weights=False, as_new=False)
+    priced = _over_pairs(pairs, words, model.mixing, learn_weights=False)
+    here = F.col("_here")
+    total = found.join(priced, ["before", "word"]).groupBy("_row").agg(
+        *(F.first(name).alias(name) for name in keep), F.sum(here).alias("n_tokens"),
+        F.sum(F.when(F.col("word_times") > 0, here).otherwise(0)).alias("n_known"),
+        F.sum(here * F.log10(F.col("word_times") + 1)).alias("_base"), F.sum(here * F.col("cost")).alias("score"),
+        F.sum(here * F.length("word")).alias("_bytes"))
     return total.select(
-        *keep, F.col("_tokens").alias("n_tokens"), (F.col("_known") + F.col("_rare_known")).alias("n_known"),
+        *(F.col(new).alias(name) for name, new in zip(names, keep)), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("_base") + F.col("_rare_base")
-         - F.col("_tokens") * F.log10(F.lit(float(model.tokens + model.distinct + 1)))).alias("base_score"),
-        points.alias("score"), (-points * float(np.log2(10)) / F.col("_bytes")).alias("bits_per_byte"))
+        (F.col("_base") - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.distinct + 1)))).alias("base_score"),
+        "score", (-F.col("score") * float(np.log2(10)) / F.col("_bytes")).alias("bits_per_byte"))

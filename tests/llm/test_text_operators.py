@@ -201,30 +201,50 @@ def test_pieces_of_random_strings():
 
 def test_language_model_scores(spark, docs, rows):
     model = context_mixing.fit(docs)
-    for common in (1 << 20, 20):  # with and without words that are looked up by the join
-        got = context_mixing.score(docs, model, common_words=common).collect()
-        split = [(doc, (text or "").encode().lower().split() + [b""]) for doc, text in rows]
-        counts = Counter(word for _, words in split for word in words)
-        total = math.log10(sum(counts.values()) + len(counts) + 1)
-        want = sorted(((doc, len(w), len(w), sum(math.log10(counts[x] + 1) - total for x in w)) for doc, w in split), key=_key)
-        have = sorted(((row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in got), key=_key)
-        assert [row[:3] for row in have] == [row[:3] for row in want]
-        assert np.allclose([row[3] for row in have], [row[3] for row in want])
-        scores = {row.doc_id: row.score for row in got}
-        assert all(-1e6 < score < 0 for score in scores.values())
-        assert scores[60] == pytest.approx(scores[5])
-    # What can follow a word's beginning has a total probability of one at most.
-    single = model.mixer.value.costs([bytes([n]) for n in range(256) if bytes([n]).strip()] + [b""])
-    assert (10 ** single).sum() <= 1
-
-
-def test_word_context_tells_long_beginnings_apart():
-    """Words that differ in one letter have contexts of their own from there to the end."""
-    words = [b"abcdefghijklmnop", b"abcdefgXijklmnop", b"Xbcdefghijklmnop"]
-    for entries, *_ in context_mixing.BitMixer.steps(words):
-        so_far = entries[-1].reshape(3, -1)
-        assert len(set(so_far[:, -1].tolist())) == 3
-        assert (so_far[0, :7] == so_far[1, :7]).all()
+    got = context_mixing.score(docs, model).collect()
+    split = [(doc, (text or "").encode().lower().split() + [b""]) for doc, text in rows]
+    counts = Counter(word for _, words in split for word in words)
+    total = math.log10(sum(counts.values()) + len(counts) + 1)
+    want = sorted(((doc, len(w), len(w), sum(math.log10(counts[x] + 1) - total for x in w)) for doc, w in split), key=_key)
+    have = sorted(((row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in got), key=_key)
+    assert [row[:3] for row in have] == [row[:3] for row in want]
+    assert np.allclose([row[3] for row in have], [row[3] for row in want])
+    scores = {row.doc_id: row.score for row in got}
+    assert all(-1e6 < score < 0 for score in scores.values())
+    assert scores[60] == pytest.approx(scores[5])
+    # Different texts have a total probability of one at most.
+    single = spark.createDataFrame([(n, chr(n)) for n in range(128) if chr(n).strip() and not chr(n).isupper()] + [(200, "")],
+                                   "doc_id long, text string")
+    assert sum(10 ** row.score for row in context_mixing.score(single, model).collect()) <= 1
+
+
+def test_language_model_knows_word_order(spark):
+    """Text in the order seen in training is likelier than the same words in another order."""
+    rng = random.Random(4)
+    phrases = ["red apples fall", "green rivers bend", "old clocks stop", "small birds sing"]
+    texts = [(n, " ".join(rng.choices(phrases, k=20))) for n in range(60)]
+    model = context_mixing.fit(spark.createDataFrame(texts, "doc_id long, text string"))
+    asked = [(0, "red apples fall old clocks stop"), (1, "apples stop red clocks old fall")]
+    scores = {row.doc_id: row.score for row in
+              context_mixing.score(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
+    assert scores[0] > scores[1] + 3
+
+
+def test_every_context_has_counts_of_its_own():
+    """Zeros and ones after each word beginning equal those counted one by one, group by group."""
+    rng = random.Random(6)
+    pairs = sorted({(rng.choice([b"a ", b"b "]), bytes(rng.choices(b"xyz\xf0", k=rng.randint(1, 5))) + b" ") for _ in range(400)})
+    times = np.array([rng.randint(0, 9) for _ in pairs])
+    followed = Counter()
+    spell = lambda word: "".join(f"{byte:08b}" for byte in word)
+    for (before, word), count in zip(pairs, times.tolist()):
+        for n in range(8 * len(word)):
+            followed[before, spell(word)[:n + 1]] += count
+    first = np.array([n == 0 or pairs[n - 1][0] != before for n, (before, _) in enumerate(pairs)])
+    zeros, ones = context_mixing._Bits([word for _, word in pairs], times).followers(first)
+    want = [(followed[before, spell(word)[:n] + "0"], followed[before, spell(word)[:n] + "1"])
+            for before, word in pairs for n in range(8 * len(word))]
+    assert list(zip(zeros.ravel().tolist(), ones.ravel().tolist())) == want
 
 
 def _vectors():
