@@ -248,6 +248,12 @@ class _Chain:
 _LEARNT = "at long, value double"
 
 
+def _together(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """Sorted groups in as many tasks as shuffles have; few bytes are much work here, so tasks are not merged."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, group).sortWithinPartitions(*order)
+
+
 def _averaged(found: DataFrame, mixing: Mixing) -> Mixing:
     """Weights averaged over all tasks by what each gate saw, and the sum of the corrections."""
     sums = np.zeros(4 * _STEPS * GATES + 512 * GATES)
@@ -288,7 +294,7 @@ def _over_words(pairs: DataFrame, short: DataFrame, mixing: Mixing, learn_weight
             yield chain.learnt()
 
     words = pairs.groupBy("word").agg(F.sum("times").alias("times")).withColumn("head", F.substring("word", 1, SHORT))
-    return words.repartition("head").sortWithinPartitions("word").mapInArrow(
+    return _together(words, "head", "word").mapInArrow(
         run, _LEARNT if learn_weights else "word binary, word_times long, scores binary")
 
 
@@ -307,7 +313,7 @@ def _over_pairs(pairs: DataFrame, words: DataFrame, mixing: Mixing, learn_weight
         if learn_weights:
             yield chain.learnt()
 
-    return pairs.join(words, "word").repartition("before").sortWithinPartitions("before", "word").mapInArrow(
+    return _together(pairs.join(words, "word"), "before", "before", "word").mapInArrow(
         run, _LEARNT if learn_weights else "before binary, word binary, word_times long, cost double")
 
 
