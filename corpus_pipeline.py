@@ -22,12 +22,16 @@ def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language (no text, or no letter in it); fill in missing languages."""
+    """Drop documents in no language (no text, or no letter in it); set ``lang`` to the language found.
+
+    A given language stays where the network is unsure, that is, where it
+    finds no language likelier than all others together.
+    """
     network = language_id.fit_languages(docs)
     named = language_id.identify_language(docs, network).where(
         (F.col("lang_pred") != language_id.UNDETERMINED) | (F.lit(not network.languages) & F.col("text").rlike(r"\p{L}")))
-    filled = F.coalesce("lang", F.nullif("lang_pred", F.lit(language_id.UNDETERMINED)))
-    return named.withColumn("lang", filled).select(docs.columns)
+    found = F.nullif("lang_pred", F.lit(language_id.UNDETERMINED))
+    return named.withColumn("lang", F.coalesce(F.when(F.col("score") > 0.5, found), "lang", found)).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from eventsignals.llm import (
     code_search, context_mixing, language_id, line_dedup, packing, passage_dedup, piece_encoding, secret_scan,
     simhash_dedup, vector_dedup,
@@ -163,6 +164,17 @@ def test_language_of_held_out_texts(spark):
     assert {row.lang_pred for row in language_id.identify_language(labelled, nothing).collect()} == {"und"}
 
 
+def test_pipeline_corrects_wrong_languages(spark):
+    # Made-up texts; the first one has a wrong label on purpose.
+    rng = random.Random(3)
+    syllables = {"aa": ["ka", "mo", "ti", "ru"], "bb": ["schl", "eit", "ung", "über"]}
+    text = lambda lang: " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(60))
+    rows = [(n, text(lang), lang) for n, lang in enumerate(["aa", "bb"] * 80)]
+    rows = [(0, rows[0][1], "bb"), (1, rows[1][1], None), *rows[2:], (999, "12 !", "aa")]
+    out = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {row.doc_id: row.lang for row in out.collect()} == {n: ["aa", "bb"][n % 2] for n in range(160)}
+
+
 def test_packing_cuts_each_document_by_binary_lengths(docs, rows):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
