@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns the documents it keeps,
 with their own columns; the last one returns token sequences.  ``run`` writes
-each stage's result and reads it back as the next one's input.
+each stage's result and reads it back as the next one's input; the sequences are
+written in buckets of equal length.
 """
 
 from __future__ import annotations
@@ -71,5 +72,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``folder``."""
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "_"))
+        result = stage(spark, docs, folder)
+        docs = packing.stored_buckets(result) if stage is pack_sequences else stored(result, name.replace(" ", "_"))
     return docs

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventsignals.llm.batches import text_slices
+from eventsignals.llm.storage import stored
 
 #: Tokens of the longest sequence; a power of two.
 MAX_TOKENS = 2048
@@ -49,8 +50,8 @@ def pack_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", tex
     """One row per sequence: id, ``start``, ``length``, ``doc_tokens``, ``ids``, ``sequence_id``, ``offset``.
 
     ``ids`` holds the tokens as little-endian unsigned 32-bit integers.
-    ``length`` is the bucket: write the result partitioned by it to read
-    batches of equal length.  Each sequence holds one piece, so ``offset`` is
+    ``length`` is the bucket; ``stored_buckets`` writes one folder for each, to
+    read batches of equal length.  Each sequence holds one piece, so ``offset`` is
     0.  ``ranks_file`` is a byte-level BPE vocabulary of ranks, read here and
     sent along.  A null or empty text gives the end id alone; rows that share
     an id, or have none, are packed each for itself.
@@ -85,3 +86,8 @@ def pack_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", tex
         run, f"id {id_type}, start long, length long, doc_tokens long, ids binary")
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id()) \
         .withColumn("offset", F.lit(0).cast("long")).withColumnRenamed("id", id_col)
+
+
+def stored_buckets(sequences: DataFrame) -> DataFrame:
+    """Write packed sequences with a folder for each length, and return the written table."""
+    return stored(sequences, "packing", "length")

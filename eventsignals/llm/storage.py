@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from eventsignals.session import new_run_dir
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, *partitions: str) -> DataFrame:
     """Write ``df`` once under ``spark.checkpoint.dir`` and return the written table.
 
     This cuts lineage: whatever reads the result scans Parquet, and a lost
-    executor costs only the tasks it was running.
+    executor costs only the tasks it was running.  Rows with equal values in
+    ``partitions`` share a folder.
     """
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*partitions).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written.select(df.columns) if partitions else written

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql.functions import input_file_name
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -190,6 +191,14 @@ def test_packing_cuts_each_document_by_binary_lengths(docs, rows):
             assert np.frombuffer(b"".join(bytes(row.ids) for row in got[doc]), "<u4").tolist() == want
 
 
+def test_pipeline_writes_sequences_in_buckets_of_equal_length(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    out = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
+    files = out.select("length", input_file_name().alias("file")).distinct().collect()
+    assert len({row.length for row in files}) > 1
+    assert all(f"/length={row.length}/" in row.file for row in files)
+
+
 def test_pieces_equal_those_of_the_library(docs, rows):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=model)
