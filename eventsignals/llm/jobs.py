@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsignals.llm import (
-    code_search, context_mixing, language_id, line_dedup, packing, passage_dedup, piece_encoding, secret_scan,
-    simhash_dedup, vector_dedup,
+    code_search, collocations, context_mixing, hash_tree, language_id, line_dedup, packing, passage_dedup,
+    piece_encoding, secret_scan, sharding, simhash_dedup, vector_dedup,
 )
 from eventsignals.llm.storage import stored
 from eventsignals.session import new_run_dir
@@ -102,3 +102,36 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = context_mixing.fit(docs.where(~F.col("held_out")))
     return context_mixing.score(docs, model, keep=["doc_id", "held_out"]).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document among eight, and where it goes once a ninth is added."""
+    tree, grown = sharding.standard_tree(8), sharding.standard_tree(9)
+    text = F.coalesce(F.col("text"), F.lit(""))
+    sizes = table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), sharding.shard_of(F.col("doc_id"), grown).alias("grown_shard"))
+    return sharding.assign_shards(sizes, tree).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 closest-knit phrases of every language."""
+    return collocations.collocations(table(spark, folder, "documents")).withColumnRenamed("group", "lang")
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The hash tree's root and a proof for every document, checked with a third of the texts tampered with.
+
+    Tampering lower-cases A-Z; a text without capitals stays as it was and still leads to the root.
+    """
+    values = lambda text: [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text]
+    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    tampered = F.when(fold(3) == 0, hash_tree.leaf_hash(values(F.translate("text", capitals, small))))
+    leaves = table(spark, folder, "documents").select(
+        "doc_id", "lang", hash_tree.leaf_hash(values(F.col("text"))).alias("leaf"), tampered.alias("tampered"))
+    proven = hash_tree.hash_tree(leaves, "leaf", "lang", "doc_id")
+    folded = proven.select("doc_id", "leaf", "subroot", "root",
+                           F.sha2(hash_tree.proof_text(F.col("proof")), 256).alias("proof_sha256"),
+                           hash_tree.fold(F.coalesce("tampered", "leaf"), F.col("proof")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
