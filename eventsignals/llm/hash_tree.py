@@ -28,8 +28,8 @@ from eventsignals.operators.ranking import ordinal_within
 
 #: Nodes hashed into one.
 FANOUT = 8
-#: Levels hashed within a block; 8^5 leaves of a few hundred bytes fit a task easily.
-BLOCK_LEVELS = 5
+#: Levels hashed within a block of 8^4 leaves, which one task handles.
+BLOCK_LEVELS = 4
 #: One step of a proof: the hashes to the left and right of the node, joined.
 PROOF = "array<struct<before: string, after: string>>"
 
