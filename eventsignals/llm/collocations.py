@@ -15,11 +15,12 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsignals.llm.batches import text_slices
 from eventsignals.llm.storage import stored
+from eventsignals.operators.ranking import ordinal_within
 
 #: Marks where a phrase cannot go on; words never hold it.
 BREAK = "\n"
@@ -143,8 +144,8 @@ def collocations(docs: DataFrame, group_col: str = "lang", text_col: str = "text
     pairs = scored(2).join(inside, ["group", "phrase"], "left").where(
         F.col("longest").isNull() | (100 * F.col("longest") < absorbed_percent * F.col("a"))).drop("longest")
     order = [F.col("cut.score").desc(), F.col("a").desc(), F.col("phrase")]
-    best = pairs.union(scored(3)).withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy(*order)))
+    best = ordinal_within(pairs.union(scored(3)), ["group"], order, "rank")
     totals = counts.groupBy("group").agg(F.sum("times").alias("n"))
     return best.where(F.col("rank") <= top).join(totals, "group").select(
-        "group", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n",
+        "group", "rank", "phrase", "a", "cut.l", "cut.r", "n",
         F.col("cut.score").cast("long").alias("score"))
