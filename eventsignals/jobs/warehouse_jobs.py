@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsignals.jobs._common import DEFAULT_RUN, build, publish_csv, snapshot, warehouse
-from eventsignals.plans import explain_spikes, reports, staging
+from eventsignals.plans import actor_identity, explain_spikes, reports, staging
 from eventsignals.plans.versions import current_events as _current_events
 from eventsignals.plans.warehouse import WarehouseBuild
 from eventsignals.sources.landing_folder import LandingFolder
@@ -63,6 +63,13 @@ def dim_actor(spark: SparkSession, folder: str) -> DataFrame:
     return build(spark, folder, "dim_actor").dim_actor
 
 
+def resolve_actors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every actor record with its identity: one for all spellings, codes and partial records of an actor."""
+    b = build(spark, folder)
+    actors = b.warehouse.write(actor_identity.observed_actors(b.staged), "marts", "observed_actors")
+    return b.warehouse.write(actor_identity.resolve_actors(actors), "marts", "actor_identities")
+
+
 def fact_event_signal(spark: SparkSession, folder: str) -> DataFrame:
     """One keyed fact row per staged event, stored in the marts layer."""
     return build(spark, folder, "fact_event_signal").fact
