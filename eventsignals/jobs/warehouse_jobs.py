@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsignals.jobs._common import DEFAULT_RUN, build, publish_csv, snapshot, warehouse
-from eventsignals.plans import actor_identity, explain_spikes, reports, staging
+from eventsignals.plans import actor_identity, explain_spikes, reports, staging, updates
 from eventsignals.plans.versions import current_events as _current_events
 from eventsignals.plans.warehouse import WarehouseBuild
-from eventsignals.sources.landing_folder import LandingFolder
+from eventsignals.sources.archives import malformed
+from eventsignals.sources.landing_folder import LandingFolder, NoEventFileError, SnapshotFiles
 from eventsignals.sources.tables import EarlierSnapshot, Warehouse
+from eventsignals.sources.text_files import read_lookup
 
 
 def stage_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,12 +182,19 @@ def build_warehouse(spark: SparkSession, folder: str, stored_in: str | None = No
     Builds raw, staging, star schema and the three marts, stores the window's
     manifest, the quarantined archive lines and the cast failures beside them, and returns the
     stored sixty-check quality report.
-    """
-    from eventsignals.sources.archives import quarantine_malformed_lines
 
-    b = build(spark, folder, store_all=True, include_archives=True, stored_in=stored_in)
+    ``stored_in`` names a warehouse folder to keep.  Each run then loads only the
+    files that none before it has loaded; the tables end as a full build would leave them.
+    """
+    if stored_in is not None:
+        target, feed = Warehouse(spark, stored_in), snapshot(spark, folder)
+        updates.load_new_files(target, feed.country_lookup, DEFAULT_RUN,
+                               lambda loaded, batch_id: SnapshotFiles(feed, target, loaded, batch_id))
+        target.write(WarehouseBuild(feed, target, DEFAULT_RUN).manifest, "metadata", "landing_manifest")
+        return target.read("quality", "check_results")
+    b = build(spark, folder, store_all=True, include_archives=True)
     b.keep(lambda: b.manifest, "metadata", "landing_manifest")
-    b.keep(lambda: quarantine_malformed_lines(b.snapshot.archives), "raw", "quarantined_lines")
+    b.keep(lambda: malformed(b.archive_lines), "raw", "quarantined_lines")
     b.keep(lambda: staging.staging_cast_failures(b.raw), "quality", "staging_cast_failures")
     # The quality report needs every table, so it builds and stores all layers.
     return b.quality
@@ -199,7 +208,25 @@ def build_from_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """
     target = warehouse(spark)
     landed = LandingFolder(spark, root, target)
+    if not landed.names:
+        raise NoEventFileError(f"no event file has landed in {root}")
     target.write(landed.malformed_lines, "raw", "quarantined_lines")
     b = WarehouseBuild(landed, target, DEFAULT_RUN)
     b.check()
     return target.write(landed.account(b.raw), "metadata", "landed_files")
+
+
+def update_warehouse(spark: SparkSession, root: str, stored_in: str) -> DataFrame:
+    """Load the files that landed in a folder since the last run into the warehouse kept in ``stored_in``.
+
+    The first run builds it.  Returns the rows and events of every table before
+    and after; a run without new files changes nothing.
+    """
+    target = Warehouse(spark, stored_in)
+    before = updates.table_sizes(target)
+    updates.load_new_files(target, read_lookup(spark, f"{root.rstrip('/')}/country_lookup.csv"), DEFAULT_RUN,
+                           lambda loaded, batch_id: LandingFolder(spark, root, target, loaded, batch_id))
+    after = updates.table_sizes(target)
+    rows = [(name, before[name][0], after[name][0], before[name][1], after[name][1]) for name in updates.TABLES]
+    return spark.createDataFrame(
+        rows, "table_name string, rows_before long, rows_after long, events_before long, events_after long")

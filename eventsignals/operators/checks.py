@@ -33,15 +33,19 @@ def _stack_keys(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFram
     return df.select(F.inline(pairs))
 
 
-def duplicate_values(df: DataFrame, cols: Sequence[str], value_type: str = "long") -> DataFrame:
-    """``key_column, key_value, occurrences`` for non-NULL values seen more than once.
+def key_counts(df: DataFrame, cols: Sequence[str], value_type: str = "long") -> DataFrame:
+    """``key_column, key_value, occurrences`` of every non-NULL value of the columns.
 
     All columns are stacked and grouped together: one shuffle, with partial
     aggregation, whatever the number of columns.
     """
     stacked = _stack_keys(df, cols, value_type).where(F.col("key_value").isNotNull())
-    counts = stacked.groupBy("key_column", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
-    return counts.where(F.col("occurrences") > 1)
+    return stacked.groupBy("key_column", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def duplicate_values(df: DataFrame, cols: Sequence[str], value_type: str = "long") -> DataFrame:
+    """``key_column, key_value, occurrences`` for non-NULL values seen more than once."""
+    return key_counts(df, cols, value_type).where(F.col("occurrences") > 1)
 
 
 def missing_references(child: DataFrame, references: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
@@ -51,9 +55,11 @@ def missing_references(child: DataFrame, references: Mapping[str, tuple[DataFram
     keys are aggregated first (one row per distinct key), then anti-joined,
     so the join never sees raw child rows.  NULL keys pass.
     """
-    cols = list(references)
-    stacked = _stack_keys(child, cols, "string").where(F.col("key_value").isNotNull())
-    keys = stacked.groupBy("key_column", "key_value").agg(F.count(F.lit(1)).alias("fact_rows"))
+    return missing_keys(key_counts(child, list(references), "string"), references)
+
+
+def missing_keys(keys: DataFrame, references: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """The same from keys that are already counted (``key_column, key_value, occurrences``)."""
     parents = None
     for c, (parent, parent_key) in references.items():
         p = parent.select(F.lit(c).alias("key_column"),
@@ -61,7 +67,7 @@ def missing_references(child: DataFrame, references: Mapping[str, tuple[DataFram
         parents = p if parents is None else parents.unionByName(p)
     missing = keys.join(parents, ["key_column", "key_value"], "left_anti")
     return missing.select(F.col("key_column").alias("column_name"),
-                          F.col("key_value").alias("missing_key"), "fact_rows")
+                          F.col("key_value").alias("missing_key"), F.col("occurrences").alias("fact_rows"))
 
 
 def empty_tables(counts: Mapping[str, DataFrame]) -> DataFrame:

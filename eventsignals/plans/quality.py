@@ -115,15 +115,19 @@ def declared_parts(tables: Mapping[str, DataFrame],
             wide = dups.agg(*[F.count_if(F.col("key_column") == c).alias(c) for c in rule.unique])
             parts.append(_per_column(wide, table, rule.unique, "unique"))
         if rule.references:
-            refs = {c: (tables[p], k) for c, (p, k) in rule.references.items()}
-            missing = checks.missing_references(df, refs)
-            cols = list(rule.references)
-            wide = missing.agg(*[F.sum(F.when(F.col("column_name") == c, F.col("fact_rows")))
-                                 .alias(c) for c in cols])
-            parts.append(_per_column(wide, table, cols, "relationships"))
+            keys = checks.key_counts(df, list(rule.references), "string")
+            parts.append(_reference_part(tables, table, rule, keys))
     return parts
 
 
+def _reference_part(tables: Mapping[str, DataFrame], table: str, rule: TableRules, keys: DataFrame) -> DataFrame:
+    """Report rows of a table's reference rules, from its counted keys."""
+    refs = {c: (tables[p], k) for c, (p, k) in rule.references.items()}
+    missing = checks.missing_keys(keys, refs)
+    wide = missing.agg(*[F.sum(F.when(F.col("column_name") == c, F.col("fact_rows"))).alias(c) for c in refs])
+    return _per_column(wide, table, list(refs), "relationships")
+
+
 def rule_checks(tables: Mapping[str, DataFrame], raw: DataFrame,
                 as_of: dt.date | dt.datetime | str) -> dict[str, DataFrame]:
     """The seven rule checks, each as its violations frame."""
@@ -205,21 +209,17 @@ def row_rule_parts(staged: DataFrame, fact: DataFrame, countries: DataFrame,
     return parts
 
 
-def whole_table_parts(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    """Report rows of the checks that need whole tables, from the small ones and fact keys.
+def whole_table_parts(tables: Mapping[str, DataFrame], fact_references: DataFrame) -> list[DataFrame]:
+    """Report rows of the checks that need whole tables, without reading the fact.
 
     Dimension, lookup and mart rules run on those tables (bounded by the
-    number of countries, days, codes, actors and weeks); the fact's
-    uniqueness and reference rules read only its key columns.
+    number of countries, days, codes, actors and weeks).  ``fact_references``
+    holds the fact's foreign keys, counted.
     """
     rules = {name: rule for name, rule in DECLARED_RULES.items()
              if name not in ("stg_events", "fact_event_signal")}
-    fact_rule = DECLARED_RULES["fact_event_signal"]
-    rules["fact_event_signal"] = TableRules(unique=fact_rule.unique,
-                                            references=fact_rule.references)
-    keys = [*fact_rule.unique, *fact_rule.references]
-    sliced = {**tables, "fact_event_signal": tables["fact_event_signal"].select(*keys)}
-    parts = declared_parts(sliced, rules)
+    parts = declared_parts(tables, rules)
+    parts.append(_reference_part(tables, "fact_event_signal", DECLARED_RULES["fact_event_signal"], fact_references))
     marts = checks.empty_tables({m: tables[m] for m in MART_NAMES})
     parts.append(_row(MARTS_RULE, "rule", RULE_TABLES[MARTS_RULE], None,
                       marts.agg(F.count(F.lit(1)).alias("violations"))))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from eventsignals.plans import marts, quality, staging, star
 from eventsignals.plans.inventory import file_inventory
 from eventsignals.plans.manifest import landing_manifest
-from eventsignals.sources.archives import archive_events, unextracted
+from eventsignals.sources.archives import member_events, member_lines, unextracted_paths
 from eventsignals.sources.landing_folder import LandingFolder
 from eventsignals.sources.tables import FeedSnapshot, Warehouse
 
@@ -97,10 +97,15 @@ class WarehouseBuild:
         """Extracted export rows; if asked, also rows of usable archives that were never extracted."""
         feed = self.snapshot.event_export
         if self.include_archives:
-            feed = feed.unionByName(archive_events(
-                unextracted(self.snapshot.archives, self.snapshot.landing_files)))
+            paths = unextracted_paths(self.snapshot.archives, self.snapshot.landing_files)
+            feed = feed.unionByName(member_events(self.archive_lines.where(F.col("path").isin(paths))))
         return feed
 
+    @cached_property
+    def archive_lines(self) -> DataFrame:
+        """Every line of the landed archives, unzipped once and stored."""
+        return self.warehouse.write(member_lines(self.snapshot.archives), "raw", "archive_lines")
+
     def raw_plan(self) -> DataFrame:
         return staging.load_raw(self.feed, self.lookup, self.run.as_of)
 

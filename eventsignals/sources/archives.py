@@ -111,10 +111,11 @@ def _extracted_path() -> Column:
     return F.regexp_replace(F.regexp_replace(F.col("path"), "/zip/", "/csv/"), r"\.zip$", "")
 
 
-def unextracted(archives: DataFrame, files: DataFrame) -> DataFrame:
-    """The archives whose extracted file has not landed, so that no event is loaded twice."""
+def unextracted_paths(archives: DataFrame, files: DataFrame) -> list[str]:
+    """Paths of the archives whose extracted file has not landed: one short text per archive."""
     landed = files.select(F.col("path").alias("_landed_path")).distinct()
-    return archives.join(landed, _extracted_path() == F.col("_landed_path"), "left_anti")
+    return [row.path for row in archives.select("path").join(
+        landed, _extracted_path() == F.col("_landed_path"), "left_anti").collect()]
 
 
 def audit_archives(archives: DataFrame, files: DataFrame) -> DataFrame:
@@ -124,15 +125,14 @@ def audit_archives(archives: DataFrame, files: DataFrame) -> DataFrame:
     extracted file (the path with ``/zip/`` replaced by ``/csv/`` and
     ``.zip`` dropped); ``empty`` for zero length; ``bad_zip`` when the bytes
     are not a readable ZIP; ``member_missing`` when no member has the
-    expected name; else ``ok``.  Only archives that the first two leave open
-    are opened.  One bad archive never stops the others.
+    expected name; else ``ok``.  Paths decide which archives are opened, so
+    no archive's bytes pass through a join.  One bad archive never stops the others.
     """
-    landed = files.select(F.col("path").alias("_landed_path")).distinct()
-    known = (F.when(F.col("_landed_path").isNotNull(), ALREADY_EXTRACTED)
-             .when(F.col("length") == 0, EMPTY))
-    marked = archives.join(landed, _extracted_path() == F.col("_landed_path"), "left").select(
+    opened = F.col("path").isin(unextracted_paths(archives, files))
+    marked = archives.select(
         "path", F.regexp_replace(base_name(F.col("path")), r"\.zip$", "").alias("csv_filename"),
-        known.alias("archive_status"), F.when(known.isNull(), F.col("content")).alias("content"))
+        F.when(~opened, ALREADY_EXTRACTED).when(F.col("length") == 0, EMPTY).alias("archive_status"),
+        F.when(opened & (F.col("length") > 0), F.col("content")).alias("content"))
     return marked.mapInPandas(_inspect, _INSPECT_SCHEMA)
 
 
@@ -147,13 +147,17 @@ def member_lines(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInPandas(_member_lines, _LINE_SCHEMA)
 
 
-def quarantine_malformed_lines(archives: DataFrame) -> DataFrame:
+def malformed(lines: DataFrame) -> DataFrame:
     """Non-blank member lines whose field count is not 61."""
-    lines = member_lines(archives)
     blank = F.col("line").rlike(r"^\s*$")
     return lines.where((F.col("field_count") != FIELD_COUNT) & ~blank)
 
 
+def quarantine_malformed_lines(archives: DataFrame) -> DataFrame:
+    """The malformed lines of all usable archives."""
+    return malformed(member_lines(archives))
+
+
 def line_events(lines: DataFrame, source_file: Column) -> DataFrame:
     """Well-formed lines as the 61 text fields plus ``source_file``; splitting happens in the JVM."""
     parts = F.split(F.regexp_replace(F.col("line"), r"\r$", ""), "\t", -1)
@@ -163,7 +167,12 @@ def line_events(lines: DataFrame, source_file: Column) -> DataFrame:
     return lines.select(*fields, source_file.alias(SOURCE_FILE))
 
 
-def archive_events(archives: DataFrame) -> DataFrame:
+def member_events(lines: DataFrame) -> DataFrame:
     """The events of well-formed member lines; ``source_file`` is the member's name, like the extracted file's."""
-    lines = member_lines(archives).where(F.col("field_count") == FIELD_COUNT)
-    return line_events(lines, F.regexp_replace(base_name(F.col("path")), r"\.zip$", ""))
+    return line_events(lines.where(F.col("field_count") == FIELD_COUNT),
+                       F.regexp_replace(base_name(F.col("path")), r"\.zip$", ""))
+
+
+def archive_events(archives: DataFrame) -> DataFrame:
+    """The events of all usable archives."""
+    return member_events(member_lines(archives))

@@ -24,6 +24,10 @@ SNAPSHOT_TABLES: tuple[str, ...] = (
 )
 
 
+#: Partition column of tables that are stored one load at a time.
+BATCH_COLUMN = "batch_id"
+
+
 class FeedSnapshot:
     """Read access to the tables of one feed snapshot folder."""
 
@@ -95,15 +99,20 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
-    def find(self, layer: str, name: str) -> DataFrame | None:
+    def find(self, layer: str, name: str, keep_batch: bool = False) -> DataFrame | None:
         """The stored table, or ``None`` if the warehouse does not hold it."""
         try:
-            return self.read(layer, name)
+            found = self.read(layer, name)
+            return found if keep_batch else found.drop(BATCH_COLUMN)
         except AnalysisException as error:
             if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None
             raise
 
+    def write_batch(self, df: DataFrame, layer: str, name: str, batch_id: int) -> DataFrame:
+        """Replace one load's part of ``layer.name`` and return that part."""
+        return self.write(df, layer, f"{name}/{BATCH_COLUMN}={batch_id}")
+
     def export_csv(self, df: DataFrame, name: str, layer: str = "exports", one_file: bool = True) -> str:
         """Write a report as CSV with a header.
 

@@ -33,7 +33,8 @@ def _archives(spark, *names: str):
 def test_an_archive_whose_extracted_file_landed_is_not_loaded_again(spark):
     both, only = "20260101000000.export.CSV", "20260101001500.export.CSV"
     files = spark.createDataFrame([(f"{ROOT}/csv/{both}",), (f"{ROOT}/zip/{both}.zip",)], "path string")
-    rows = arc.archive_events(arc.unextracted(_archives(spark, both, only), files)).collect()
+    archives = _archives(spark, both, only)
+    rows = arc.archive_events(archives.where(archives.path.isin(arc.unextracted_paths(archives, files)))).collect()
     assert [row.source_file for row in rows] == [only]
 
 
