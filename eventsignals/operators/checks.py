@@ -80,11 +80,16 @@ def empty_tables(counts: Mapping[str, DataFrame]) -> DataFrame:
     return rows.where(F.col("row_count") == 0)
 
 
-def date_derivation_mismatches(staged: DataFrame) -> DataFrame:
-    """Staged rows whose week or month start disagrees with the event day; NULLs pass."""
+def wrong_derivation() -> Column:
+    """True where a staged row's week or month start disagrees with the event day; NULLs pass."""
     bad_week = F.col("event_week_start") != week_start("event_date")
     bad_month = F.col("event_month_start") != month_start("event_date")
-    return staged.where(F.coalesce(bad_week, F.lit(False)) | F.coalesce(bad_month, F.lit(False))).select(
+    return F.coalesce(bad_week, F.lit(False)) | F.coalesce(bad_month, F.lit(False))
+
+
+def date_derivation_mismatches(staged: DataFrame) -> DataFrame:
+    """Staged rows whose week or month start disagrees with the event day."""
+    return staged.where(wrong_derivation()).select(
         "global_event_id", "event_date", "event_week_start", "event_month_start", "source_file")
 
 
@@ -103,21 +108,29 @@ def not_equal_to(fact: DataFrame, col: str, value: int, key: str) -> DataFrame:
     return fact.where(F.col(col) != F.lit(value)).select(key, col)
 
 
+def in_future(as_of: dt.date | dt.datetime | str) -> Column:
+    """True where a staged row is dated after ``as_of``; the day itself passes, NULL is not true."""
+    return F.col("event_date") > day_lit(as_of)
+
+
 def future_dates(staged: DataFrame, as_of: dt.date | dt.datetime | str) -> DataFrame:
-    """Staged rows dated after ``as_of``; the day itself and NULL pass."""
-    return staged.where(F.col("event_date") > day_lit(as_of)).select(
+    """Staged rows dated after ``as_of``."""
+    return staged.where(in_future(as_of)).select(
         "global_event_id", "event_date", "date_added", "source_file")
 
 
-def negative_metrics(fact: DataFrame, cols: Sequence[str] = (
-        "event_count", "num_mentions", "num_sources", "num_articles"),
-        key: str = "event_signal_key") -> DataFrame:
-    """Rows with any negative count; NULL and zero pass."""
-    cond: Column | None = None
-    for c in cols:
-        term = F.coalesce(F.col(c) < 0, F.lit(False))
-        cond = term if cond is None else cond | term
-    return fact.where(cond).select(key, *cols)
+#: Counts of the fact that can't be negative.
+METRICS: tuple[str, ...] = ("event_count", "num_mentions", "num_sources", "num_articles")
+
+
+def any_negative(cols: Sequence[str] = METRICS) -> Column:
+    """True where any of the columns is negative; NULL and zero pass."""
+    return F.least(F.lit(0), *cols) < 0
+
+
+def negative_metrics(fact: DataFrame, cols: Sequence[str] = METRICS, key: str = "event_signal_key") -> DataFrame:
+    """Rows with any negative count."""
+    return fact.where(any_negative(cols)).select(key, *cols)
 
 
 def pairs_outside(staged: DataFrame, countries: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ date derivations, layer row counts, event count of one, no future dates,
 non-negative counts, country scope).  Each yields one report row with its
 violation count and a ``pass`` / ``fail`` verdict.
 
-Declared not-NULL rules over one table share one aggregate; declared unique
-rules over one table share one shuffle; reference rules aggregate child keys
-before the anti join.
+Rules about single events are counted while the fact is written.  Declared
+not-NULL rules over another table share one aggregate; declared unique rules over
+one table share one shuffle; reference rules aggregate child keys before the anti join.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventsignals.operators import checks
@@ -128,24 +128,6 @@ def _reference_part(tables: Mapping[str, DataFrame], table: str, rule: TableRule
     return _per_column(wide, table, list(refs), "relationships")
 
 
-def rule_checks(tables: Mapping[str, DataFrame], raw: DataFrame,
-                as_of: dt.date | dt.datetime | str) -> dict[str, DataFrame]:
-    """The seven rule checks, each as its violations frame."""
-    staged = tables["stg_events"]
-    fact = tables["fact_event_signal"]
-    return {
-        "check_marts_not_empty": checks.empty_tables({m: tables[m] for m in MART_NAMES}),
-        "check_date_derivations": checks.date_derivation_mismatches(staged),
-        "check_layer_row_counts": checks.layer_count_mismatch(
-            {"raw": raw, "staging": staged, "fact": fact}),
-        "check_event_count_is_one": checks.not_equal_to(fact, "event_count", 1, "event_signal_key"),
-        "check_no_future_dates": checks.future_dates(staged, as_of),
-        "check_non_negative_metrics": checks.negative_metrics(fact),
-        "check_country_scope": checks.pairs_outside(
-            staged, tables["stg_countries"]),
-    }
-
-
 RULE_TABLES: dict[str, str] = {
     "check_marts_not_empty": "analysis marts",
     "check_date_derivations": "stg_events",
@@ -157,56 +139,97 @@ RULE_TABLES: dict[str, str] = {
 }
 
 
-def quality_report(tables: Mapping[str, DataFrame], raw: DataFrame,
-                   as_of: dt.date | dt.datetime | str, parallelism: int = 8) -> DataFrame:
-    """All sixty checks: ``check_name, check_type, table_name, column_name, violations, verdict``.
+def staged_rules(as_of: dt.date | dt.datetime | str) -> dict[str, Column]:
+    """What a staged row can break on its own, by check name; true is a violation."""
+    return {
+        **{f"not_null_stg_events_{c}": F.col(c).isNull() for c in DECLARED_RULES["stg_events"].not_null},
+        "check_date_derivations": checks.wrong_derivation(),
+        "check_no_future_dates": checks.in_future(as_of),
+    }
+
+
+def fact_rules() -> dict[str, Column]:
+    """What a fact row can break on its own, by check name; true is a violation."""
+    return {
+        **{f"not_null_fact_event_signal_{c}": F.col(c).isNull() for c in DECLARED_RULES["fact_event_signal"].not_null},
+        "check_event_count_is_one": F.col("event_count") != 1,
+        "check_non_negative_metrics": checks.any_negative(),
+    }
+
+
+#: Counted beside the rules: all rows of a table.
+ROWS = "rows"
+
+
+def _counts(rules: Mapping[str, Column]) -> list[Column]:
+    return [F.count(F.lit(1)).alias(ROWS), *(F.count_if(broken).alias(name) for name, broken in rules.items())]
+
 
-    Each table's rule family and each rule check is one small aggregate
-    (a few report rows).  They run as concurrent Spark jobs, so many small
-    scans share the cluster instead of queueing, and the report itself is
-    built from their sixty result rows.
+class RowChecks:
+    """Counts of what staged and fact rows break, taken while the fact is written.
+
+    Pass rows through :meth:`staged` and :meth:`fact` on their way to the
+    table; once it is written, :meth:`result` has the counts without another scan.
     """
-    parts = declared_parts(tables)
-    for name, violations in rule_checks(tables, raw, as_of).items():
-        counted = violations.agg(F.count(F.lit(1)).alias("violations"))
-        parts.append(_row(name, "rule", RULE_TABLES[name], None, counted))
-    return finish_report(raw.sparkSession, collect_parts(parts, parallelism))
-
-
-#: Rule checks whose violations add up over disjoint slices of the rows.
-ADDITIVE_RULES: tuple[str, ...] = (
-    "check_date_derivations", "check_event_count_is_one",
-    "check_no_future_dates", "check_non_negative_metrics",
-    "check_country_scope",
-)
+
+    def __init__(self, as_of: dt.date | dt.datetime | str):
+        self.as_of = as_of
+        self._staged, self._fact = Observation(), Observation()
+
+    def staged(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self._staged, *_counts(staged_rules(self.as_of)))
+
+    def fact(self, rows: DataFrame) -> DataFrame:
+        # A fact row has no country key exactly where its name and code are no scope country.
+        return rows.observe(self._fact, *_counts({**fact_rules(), "check_country_scope": F.col("country_key").isNull()}))
+
+    def result(self) -> tuple[dict[str, int], dict[str, int]]:
+        return self._staged.get, self._fact.get
+
+
+def count_row_checks(staged: DataFrame, fact: DataFrame, countries: DataFrame,
+                     as_of: dt.date | dt.datetime | str) -> tuple[dict[str, int], dict[str, int]]:
+    """The same counts from tables that are already stored: a scan of each, and one for the scope."""
+    found = [staged.agg(*_counts(staged_rules(as_of))), fact.agg(*_counts(fact_rules())),
+             checks.pairs_outside(staged, countries).agg(F.count(F.lit(1)).alias("check_country_scope"))]
+    with ThreadPoolExecutor(max_workers=len(found)) as pool:
+        in_staged, in_fact, outside = pool.map(lambda counts: counts.first().asDict(), found)
+    return in_staged, in_fact | outside
+
+
+def row_check_rows(counts: tuple[dict[str, int], dict[str, int]]) -> list[tuple]:
+    """Report rows of all row-by-row checks."""
+    rows = []
+    for table, found in zip(("stg_events", "fact_event_signal"), counts):
+        for name, violations in found.items():
+            if name in RULE_TABLES:
+                rows.append((name, "rule", RULE_TABLES[name], None, violations))
+            elif name != ROWS:
+                rows.append((name, "not_null", table, name.removeprefix(f"not_null_{table}_"), violations))
+    return rows
+
+
 LAYER_RULE = "check_layer_row_counts"
 MARTS_RULE = "check_marts_not_empty"
 
 
-def row_rule_parts(staged: DataFrame, fact: DataFrame, countries: DataFrame,
-                   as_of: dt.date | dt.datetime | str) -> list[DataFrame]:
-    """Report rows of every check that adds up over slices of events.
+def quality_report(tables: Mapping[str, DataFrame], raw: DataFrame, as_of: dt.date | dt.datetime | str,
+                   counts: tuple[dict[str, int], dict[str, int]] | None = None, parallelism: int = 8) -> DataFrame:
+    """All sixty checks: ``check_name, check_type, table_name, column_name, violations, verdict``.
 
-    The not-NULL rules of staging and fact and the row rules count
-    violations row by row, so the counts of separate batches sum to the
-    count over all of them.
+    ``counts`` are those that :class:`RowChecks` took when the fact was written.
+    With them the report reads the fact twice, for repeated keys and for
+    references, and of the raw table only its number of rows.  The small
+    aggregates behind the rows run as concurrent Spark jobs.
     """
-    parts = declared_parts(
-        {"stg_events": staged, "fact_event_signal": fact},
-        {"stg_events": DECLARED_RULES["stg_events"],
-         "fact_event_signal": TableRules(not_null=DECLARED_RULES["fact_event_signal"].not_null)})
-    rules = {
-        "check_date_derivations": checks.date_derivation_mismatches(staged),
-        "check_event_count_is_one": checks.not_equal_to(fact, "event_count", 1,
-                                                              "event_signal_key"),
-        "check_no_future_dates": checks.future_dates(staged, as_of),
-        "check_non_negative_metrics": checks.negative_metrics(fact),
-        "check_country_scope": checks.pairs_outside(staged, countries),
-    }
-    for name, violations in rules.items():
-        counted = violations.agg(F.count(F.lit(1)).alias("violations"))
-        parts.append(_row(name, "rule", RULE_TABLES[name], None, counted))
-    return parts
+    fact = tables["fact_event_signal"]
+    if counts is None:
+        counts = count_row_checks(tables["stg_events"], fact, tables["stg_countries"], as_of)
+    rule = DECLARED_RULES["fact_event_signal"]
+    keys = declared_parts(tables, {"fact_event_signal": TableRules(unique=rule.unique)})
+    parts = keys + whole_table_parts(tables, checks.key_counts(fact, list(rule.references), "string"))
+    layers = layer_row([raw.count(), counts[0][ROWS], counts[1][ROWS]])
+    return finish_report(raw.sparkSession, row_check_rows(counts) + collect_parts(parts, parallelism) + [layers])
 
 
 def whole_table_parts(tables: Mapping[str, DataFrame], fact_references: DataFrame) -> list[DataFrame]:

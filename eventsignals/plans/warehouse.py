@@ -76,6 +76,8 @@ class WarehouseBuild:
         self.include_archives = include_archives
         self.store = frozenset(store)
         self.reuse = reuse
+        #: What the rows broke, if this build wrote the fact.
+        self.row_checks: quality.RowChecks | None = None
 
     def keep(self, plan: Callable[[], DataFrame], layer: str, name: str) -> DataFrame:
         """The stored table ``layer.name``, written from ``plan`` unless it is there to reuse."""
@@ -157,8 +159,13 @@ class WarehouseBuild:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self._layer(lambda: star.fact_events(self.staged, self.dim_country),
-                           "marts", "fact_event_signal")
+        def checked() -> DataFrame:
+            self.row_checks = quality.RowChecks(self.run.as_of_date)
+            return self.row_checks.fact(star.fact_events(self.row_checks.staged(self.staged), self.dim_country))
+
+        if "fact_event_signal" in self.store:
+            return self.keep(checked, "marts", "fact_event_signal")
+        return self._layer(lambda: star.fact_events(self.staged, self.dim_country), "marts", "fact_event_signal")
 
     @cached_property
     def spikes(self) -> DataFrame:
@@ -220,7 +227,9 @@ class WarehouseBuild:
         def report() -> DataFrame:
             if self.store == ALL_TABLES:
                 self.materialize()
-            return quality.quality_report(self.tables(), self.raw, self.run.as_of_date)
+            tables = self.tables()
+            counts = self.row_checks and self.row_checks.result()
+            return quality.quality_report(tables, self.raw, self.run.as_of_date, counts)
 
         return self.keep(report, "quality", "check_results")
 

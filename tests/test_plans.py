@@ -57,3 +57,26 @@ def test_the_manifest_reads_listing_and_landing_zone_once(spark, data_dir):
     manifest.collect()
     plan = manifest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan parquet") == 2
+
+
+def test_the_report_counts_row_checks_while_the_fact_is_written(spark, data_dir, tmp_path, monkeypatch):
+    """Both ways of counting agree; after the build, events are read for repeated keys and references only."""
+    from eventsignals.plans import quality
+
+    whole = WarehouseBuild(FeedSnapshot(spark, f"{data_dir}/odd"), Warehouse(spark, str(tmp_path)), RUN)
+    whole.materialize()
+    observed = whole.row_checks.result()
+    counted = quality.count_row_checks(whole.staged, whole.fact, whole.countries, RUN.as_of_date)
+    assert sorted(quality.row_check_rows(observed), key=str) == sorted(quality.row_check_rows(counted), key=str)
+
+    scans = []
+    collect = quality.collect_parts
+
+    def recorded(parts, parallelism):
+        for part in parts:
+            scans.extend({name for file in part.inputFiles() for name in ("raw_events", "fact_event_signal") if name in file})
+        return collect(parts, parallelism)
+
+    monkeypatch.setattr(quality, "collect_parts", recorded)
+    assert whole.quality.count() == 60
+    assert scans == ["fact_event_signal"] * 2
