@@ -128,30 +128,35 @@ def spike_report(spark: SparkSession, folder: str, country: str | None = None,
                         F.asc_nulls_last("country_name")])
 
 
+def _profile_source(spark: SparkSession, folder: str, mart: str, stored_in: str | None) -> WarehouseBuild:
+    """A build that keeps the whole mart only if there is a warehouse to keep it in."""
+    return build(spark, folder, *([mart] if stored_in else []), stored_in=stored_in)
+
+
 def top_events_report(spark: SparkSession, folder: str, n: int = 10,
                       country: str | None = None, stored_in: str | None = None) -> DataFrame:
-    b = build(spark, folder, "mart_country_event_profile", stored_in=stored_in)
-    return publish_csv(warehouse(spark), reports.top_events_report(b.event_profile, n, country),
+    b = _profile_source(spark, folder, "mart_country_event_profile", stored_in)
+    return publish_csv(warehouse(spark), reports.top_events_report(b.top_events(n), n, country),
                        "top_events_report", [F.asc_nulls_last("country_name"), "country_event_rank"])
 
 
 def top_actors_report(spark: SparkSession, folder: str, n: int = 10,
                       country: str | None = None, stored_in: str | None = None) -> DataFrame:
-    b = build(spark, folder, "mart_country_actor_profile", stored_in=stored_in)
-    return publish_csv(warehouse(spark), reports.top_actors_report(b.actor_profile, n, country),
+    b = _profile_source(spark, folder, "mart_country_actor_profile", stored_in)
+    return publish_csv(warehouse(spark), reports.top_actors_report(b.top_actors(n), n, country),
                        "top_actors_report", [F.asc_nulls_last("country_name"), "country_actor_rank"])
 
 
 def event_leaderboard(spark: SparkSession, folder: str, country: str | None = None,
-                      stored_in: str | None = None) -> DataFrame:
-    profile = build(spark, folder, "mart_country_event_profile", stored_in=stored_in).event_profile
-    return reports.event_leaderboard(profile, country)
+                      stored_in: str | None = None, per_country: int = 10) -> DataFrame:
+    b = _profile_source(spark, folder, "mart_country_event_profile", stored_in)
+    return reports.event_leaderboard(b.top_events(per_country), country, per_country)
 
 
 def actor_leaderboard(spark: SparkSession, folder: str, country: str | None = None,
-                      stored_in: str | None = None) -> DataFrame:
-    profile = build(spark, folder, "mart_country_actor_profile", stored_in=stored_in).actor_profile
-    return reports.actor_leaderboard(profile, country)
+                      stored_in: str | None = None, per_country: int = 10) -> DataFrame:
+    b = _profile_source(spark, folder, "mart_country_actor_profile", stored_in)
+    return reports.actor_leaderboard(b.top_actors(per_country), country, per_country)
 
 
 def spike_drivers(spark: SparkSession, folder: str, stored_in: str | None = None) -> DataFrame:

@@ -446,13 +446,15 @@ changes AS (
   GROUP BY ALL
 )
 SELECT country_name, week_start_date, driver_type, driver_value,
-  CASE driver_type WHEN 'actor' THEN coalesce(actor_name, actor_code, actor_country_code, 'Unknown')
-                   ELSE driver_value END AS driver_label,
+  CASE driver_type WHEN 'actor' THEN coalesce(actor_label, 'Unknown') ELSE driver_value END AS driver_label,
   CAST(now AS BIGINT) AS event_signal_count, CAST(earlier AS BIGINT) AS previous_event_signal_count,
   CAST(now - earlier AS BIGINT) AS event_signal_change,
   row_number() OVER (PARTITION BY country_name, week_start_date, driver_type
     ORDER BY now - earlier DESC, driver_value NULLS LAST) AS driver_rank
-FROM changes LEFT JOIN dim_actor ON driver_type = 'actor' AND driver_value = actor_key"""
+FROM changes LEFT JOIN (
+  SELECT actor_key, min(coalesce(actor_name, actor_code, actor_country_code, 'Unknown')) AS actor_label
+  FROM dim_actor GROUP BY actor_key)
+ON driver_type = 'actor' AND driver_value = actor_key"""
 
 _EARLIER_FEED = "FROM (SELECT * FROM event_export WHERE source_file < '20260501') e"
 SPIKE_REVISIONS_SQL = _with(*_BASE, FACT_CTE, SPIKE_CTE) + f""", stored AS (

@@ -54,6 +54,23 @@ def ordinal_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     return joined.withColumn(name, position).select(*df.columns, name)
 
 
+#: Spark keeps the best rows of a group within each task, before any shuffle, up to this many.
+MOST_KEPT_PER_TASK = 1000
+
+
+def top_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], n: int, name: str) -> DataFrame:
+    """The first ``n`` rows of each group with their 1-based position.
+
+    Each task sends on no more than its own first ``n`` rows of a group, so
+    nothing is sorted as a whole.  For large ``n`` all rows are ranked.
+    """
+    if n > MOST_KEPT_PER_TASK:
+        return ordinal_within(df, group_cols, order_cols, name).where(F.col(name) <= n)
+    groups = list(group_cols)
+    position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order_cols))
+    return df.withColumn(name, position).where(F.col(name) <= n).withColumn(name, F.col(name).cast("long"))
+
+
 def share_of_group(df: DataFrame, group_cols: Sequence[str], value: str, name: str,
                    places: int = 4) -> DataFrame:
     """Add ``name``: ``value`` over its group's total, rounded to ``places``.

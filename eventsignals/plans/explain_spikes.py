@@ -44,8 +44,9 @@ def spike_drivers(fact: DataFrame, spikes: DataFrame, actors: DataFrame) -> Data
         (now - then).alias("event_signal_change"))
     ranked = ordinal_within(changes, ["country_key", "week_start_date", "driver_type"],
                             [F.desc("event_signal_change"), F.asc_nulls_last("driver_value")], "driver_rank")
-    names = actors.select(F.lit("actor").alias("_type"), F.col("actor_key").alias("_actor"),
-                          actor_label("actor_name", "actor_code", "actor_country_code").alias("_label"))
+    # Actors whose fields hold the key's separator can share a key; the first label in order names them all.
+    names = actors.groupBy(F.lit("actor").alias("_type"), F.col("actor_key").alias("_actor")).agg(
+        F.min(actor_label("actor_name", "actor_code", "actor_country_code")).alias("_label"))
     label = F.when(F.col("driver_type") == "actor", actor_label("_label", F.lit(None), F.lit(None))) \
         .otherwise(F.col("driver_value"))
     named = ranked.join(names, (F.col("driver_type") == F.col("_type")) & (F.col("driver_value") == F.col("_actor")), "left")

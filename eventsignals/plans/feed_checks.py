@@ -23,7 +23,10 @@ PREVIEW_FIELDS: tuple[str, ...] = (
 
 
 def plain_int(c: str) -> Column:
-    """Text as an int only when it is a plain integer (optionally signed, spaces around)."""
+    """Text as an int only when it is a plain integer (optionally signed, spaces around).
+
+    Numbers beyond the int range are NULL, as they are once events are staged.
+    """
     col = F.col(c)
     return F.when(col.rlike(r"^\s*[+-]?[0-9]+\s*$"), col.try_cast("int"))
 
@@ -78,20 +81,26 @@ def top_out_of_scope_codes(feed: DataFrame, lookup: DataFrame, n: int = 15) -> D
     return counts.orderBy(F.col("row_count").desc(), F.col("action_geo_country_code").asc()).limit(n)
 
 
-def preview_scoped_events(feed: DataFrame, lookup: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` in-scope rows with the smallest event id, sixteen raw fields each.
+def _smallest_ids(rows: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest event id as a number, ties by file, then by the full row text.
 
-    A top-n pick (``TakeOrderedAndProject``): each task keeps only its best
-    ``n`` rows, nothing is fully sorted.
+    Ids and files are ranked first, each task keeping its best ``n``.  Only rows
+    up to the last id among those can be chosen, so the text of all 61 fields
+    is built for these alone.
     """
-    scoped = scope_events(feed, lookup, country_col="country_name")
+    number = F.col("GLOBALEVENTID").try_cast("decimal(38,0)")
+    order = [number.asc_nulls_last(), F.col(SOURCE_FILE).asc_nulls_last()]
+    first = rows.select(number.alias("_id"), SOURCE_FILE).orderBy(
+        F.col("_id").asc_nulls_last(), F.col(SOURCE_FILE).asc_nulls_last()).limit(n).select("_id").collect()
+    if len(first) == n and first[-1]["_id"] is not None:
+        rows = rows.where(number <= F.lit(first[-1]["_id"]))
     row_text = F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("")) for c in EVENT_FIELDS])
-    order = [
-        F.col("GLOBALEVENTID").try_cast("decimal(38,0)").asc_nulls_last(),
-        F.col(SOURCE_FILE).asc_nulls_last(),
-        row_text.asc(),
-    ]
-    return scoped.orderBy(*order).limit(n).select(*PREVIEW_FIELDS)
+    return rows.orderBy(*order, row_text.asc()).limit(n)
+
+
+def preview_scoped_events(feed: DataFrame, lookup: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` in-scope rows with the smallest event id, sixteen raw fields each."""
+    return _smallest_ids(scope_events(feed, lookup, country_col="country_name"), n).select(*PREVIEW_FIELDS)
 
 
 #: Fields shown when previewing the feed before scoping.
@@ -103,17 +112,8 @@ FEED_PREVIEW_FIELDS: tuple[str, ...] = (
 
 
 def preview_feed_rows(feed: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` feed rows with the smallest event id, in or out of scope, before any typing.
-
-    A top-n pick (each task keeps its best ``n``); ties by file, then row text.
-    """
-    row_text = F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("")) for c in EVENT_FIELDS])
-    order = [
-        F.col("GLOBALEVENTID").try_cast("decimal(38,0)").asc_nulls_last(),
-        F.col(SOURCE_FILE).asc_nulls_last(),
-        row_text.asc(),
-    ]
-    return feed.orderBy(*order).limit(n).select(*FEED_PREVIEW_FIELDS)
+    """The ``n`` feed rows with the smallest event id, in or out of scope, before any typing."""
+    return _smallest_ids(feed, n).select(*FEED_PREVIEW_FIELDS)
 
 
 def _file_time(col: str = SOURCE_FILE) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsignals.operators.measures import flag_counts, signal_measures
-from eventsignals.operators.ranking import ordinal_within, period_change, share_of_group
+from eventsignals.operators.ranking import ordinal_within, period_change, share_of_group, top_within
 from eventsignals.plans.star import ACTOR_FIELDS
 
 SPIKE_COLUMNS: tuple[str, ...] = (
@@ -96,14 +96,22 @@ def spikes_from_weekly(weekly: DataFrame, countries: DataFrame, ratio_threshold:
     return attach_country(flagged, countries).select(*SPIKE_COLUMNS)
 
 
-def event_profile(fact: DataFrame, countries: DataFrame, event_codes: DataFrame) -> DataFrame:
+def _ranked(df: DataFrame, order: list[Column], name: str, top: int | None) -> DataFrame:
+    """Rows with their rank within the country; all of them, or the first ``top``."""
+    if top is None:
+        return ordinal_within(df, ["country_key"], order, name)
+    return top_within(df, ["country_key"], order, top, name)
+
+
+def event_profile(fact: DataFrame, countries: DataFrame, event_codes: DataFrame, top: int | None = None) -> DataFrame:
     """Each country's event-code mix: counts, measures, share and rank.
 
     The share is taken over the country's whole fact before any top-N cut;
     the rank orders by count descending, then code text with NULL last.
-    Code attributes come from the event-code dimension.
+    Code attributes come from the event-code dimension.  ``top`` keeps each
+    country's first codes only.
     """
-    return event_profile_from_counts(event_counts(fact), countries, event_codes)
+    return event_profile_from_counts(event_counts(fact), countries, event_codes, top)
 
 
 def event_counts(fact: DataFrame) -> DataFrame:
@@ -113,15 +121,13 @@ def event_counts(fact: DataFrame) -> DataFrame:
 
 
 def event_profile_from_counts(counts: DataFrame, countries: DataFrame,
-                              event_codes: DataFrame) -> DataFrame:
+                              event_codes: DataFrame, top: int | None = None) -> DataFrame:
     """The event profile from per-country, per-code totals: share, rank and attributes."""
-    # Ranking stores the counts, so the totals behind the shares do not read the fact again.
-    ranked = ordinal_within(
-        counts, ["country_key"],
-        [F.col("event_signal_count").desc(), F.col("event_code_key").asc_nulls_last()],
-        "country_event_rank")
-    ranked = share_of_group(ranked, ["country_key"], "event_signal_count",
-                            "share_of_country_events", places=4)
+    order = [F.col("event_signal_count").desc(), F.col("event_code_key").asc_nulls_last()]
+    share = lambda df: share_of_group(df, ["country_key"], "event_signal_count", "share_of_country_events", places=4)
+    # Ranking all codes stores the counts, so the totals behind the shares do not read the fact again.
+    ranked = share(_ranked(counts, order, "country_event_rank", None)) if top is None \
+        else _ranked(share(counts), order, "country_event_rank", top)
     codes = event_codes.select(
         F.col("event_code_key").alias("_code_key"), "event_base_code", "event_root_code",
         "quad_class", "quad_class_label", "is_conflict_quad", "is_public_safety_signal")
@@ -149,13 +155,14 @@ def stack_roles(fact: DataFrame) -> DataFrame:
     return stacked.where(F.col("actor_key").isNotNull())
 
 
-def actor_profile(fact: DataFrame, countries: DataFrame, actors: DataFrame) -> DataFrame:
+def actor_profile(fact: DataFrame, countries: DataFrame, actors: DataFrame, top: int | None = None) -> DataFrame:
     """Each country's actors by role, with flags, measures and one rank over both roles.
 
     The rank orders by count descending, then actor name, code and key with
-    NULL last, then ``Actor 1`` before ``Actor 2``.
+    NULL last, then ``Actor 1`` before ``Actor 2``.  ``top`` keeps each
+    country's first actors only.
     """
-    return actor_profile_from_counts(actor_counts(fact), countries, actors)
+    return actor_profile_from_counts(actor_counts(fact), countries, actors, top)
 
 
 def actor_counts(fact: DataFrame) -> DataFrame:
@@ -165,7 +172,7 @@ def actor_counts(fact: DataFrame) -> DataFrame:
 
 
 def actor_profile_from_counts(counts: DataFrame, countries: DataFrame,
-                              actors: DataFrame) -> DataFrame:
+                              actors: DataFrame, top: int | None = None) -> DataFrame:
     """The actor profile from per-country, per-actor, per-role totals: attributes and rank."""
     attrs = actors.select(F.col("actor_key").alias("_a_key"),
                           *[f"actor_{f}" for f in ACTOR_FIELDS])
@@ -181,5 +188,5 @@ def actor_profile_from_counts(counts: DataFrame, countries: DataFrame,
         F.col("actor_type2_code").asc_nulls_last(),
         F.col("actor_type3_code").asc_nulls_last(),
     ]
-    ranked = ordinal_within(described, ["country_key"], order, "country_actor_rank")
+    ranked = _ranked(described, order, "country_actor_rank", top)
     return attach_country(ranked, countries).select(*ACTOR_PROFILE_COLUMNS)

@@ -184,6 +184,18 @@ class WarehouseBuild:
             lambda: marts.actor_profile(self.fact, self.dim_country, self.dim_actor),
             "marts", "mart_country_actor_profile")
 
+    def top_events(self, n: int) -> DataFrame:
+        """Each country's first ``n`` event codes: from the mart if it is stored, else without ranking the others."""
+        if self.reuse or "mart_country_event_profile" in self.store:
+            return self.event_profile
+        return marts.event_profile(self.fact, self.dim_country, self.dim_event_code, top=n)
+
+    def top_actors(self, n: int) -> DataFrame:
+        """Each country's first ``n`` actors by role, likewise."""
+        if self.reuse or "mart_country_actor_profile" in self.store:
+            return self.actor_profile
+        return marts.actor_profile(self.fact, self.dim_country, self.dim_actor, top=n)
+
     def materialize(self, parallelism: int = 4) -> None:
         """Build every layer, running independent writes as concurrent Spark jobs.
 

@@ -46,8 +46,8 @@ def test_spike_rule(spark):
     assert {r.country_name for r in rows} == {"Indonesia"}
 
 
-def raw_rows(spark, rows: list[dict]):
-    """Made-up raw rows from dictionaries of the fields that matter (the rest empty)."""
+def feed_rows(spark, rows: list[dict]):
+    """Made-up feed rows from dictionaries of the fields that matter (the rest empty)."""
     full = []
     for i, fields in enumerate(rows):
         base = {f: None for f in EVENT_FIELDS}
@@ -57,7 +57,12 @@ def raw_rows(spark, rows: list[dict]):
         base.update(fields)
         full.append(tuple(base[f] for f in EVENT_FIELDS) + ("20240110120000.export.CSV",))
     schema = ", ".join(f"{f} string" for f in EVENT_FIELDS) + ", source_file string"
-    feed = spark.createDataFrame(full, schema)
+    return spark.createDataFrame(full, schema)
+
+
+def raw_rows(spark, rows: list[dict]):
+    """The same rows once loaded."""
+    feed = feed_rows(spark, rows)
     return staging.load_raw(feed, lookup_frame(spark), "2024-02-01T00:00:00Z")
 
 
@@ -188,3 +193,36 @@ def test_planted_faults(spark, staged_pair):
     assert checks.pairs_outside(staged.withColumn("action_geo_country_code",
                                                   F.lit(None).cast("string")), scope).count() == 2
     assert checks.pairs_outside(staged, scope).count() == 0
+
+
+def test_actors_that_share_a_key_give_one_spike_driver(spark):
+    """Made-up names that hold the key's separator: both actors have the key of ``|a|b|c|||``."""
+    from eventsignals.plans.explain_spikes import spike_drivers
+
+    rows = [{"Actor1Name": "a|b", "Actor1CountryCode": "c", "SQLDATE": "20240117"}] * 12
+    rows += [{"Actor1Name": "a", "Actor1CountryCode": "b|c", "SQLDATE": "20240117"}] * 3 + [{"SQLDATE": "20240110"}] * 2
+    staged = staging.stage_events(raw_rows(spark, rows))
+    fact = star.fact_events(staged, countries(spark))
+    actors = star.dim_actor(staged)
+    keys = [row.actor_key for row in actors.collect()]
+    assert len(keys) == 2
+    found = spike_drivers(fact, marts.spike_monitor(fact, countries(spark)), actors).where("driver_type = 'actor'").collect()
+    assert len({r.driver_value for r in found}) == len(found)
+    assert sum(r.event_signal_change for r in found) == 13
+
+
+def test_previews_break_ties_by_the_whole_row(spark):
+    from eventsignals.plans.feed_checks import preview_feed_rows
+
+    ids = ["7", "007", " 7", "12", "x", None, "3"]
+    feed = feed_rows(spark, [{"GLOBALEVENTID": i, "SOURCEURL": str(n)} for n, i in enumerate(ids)])
+    first = lambda n: [row.GLOBALEVENTID for row in preview_feed_rows(feed, n).collect()]
+    assert first(2) == ["3", " 7"] and first(4) == ["3", " 7", "007", "7"]
+    assert first(6) == ["3", " 7", "007", "7", "12", None] and len(first(20)) == 7
+
+
+def test_counts_beyond_the_int_range_are_null(spark):
+    from eventsignals.plans.feed_checks import country_summary
+
+    feed = feed_rows(spark, [{"NumMentions": "3000000000"}, {"NumMentions": " 7"}, {"NumMentions": "4.0"}])
+    assert country_summary(feed, lookup_frame(spark)).first().spark_total_mentions == 7

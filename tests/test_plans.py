@@ -80,3 +80,23 @@ def test_the_report_counts_row_checks_while_the_fact_is_written(spark, data_dir,
     monkeypatch.setattr(quality, "collect_parts", recorded)
     assert whole.quality.count() == 60
     assert scans == ["fact_event_signal"] * 2
+
+
+def test_top_reports_send_on_the_first_rows_of_each_task_only(built, capsys):
+    plan = plan_of(marts.event_profile(built.fact, built.dim_country, built.dim_event_code, top=10), capsys)
+    assert "WindowGroupLimit" in plan and "rangepartitioning" not in plan
+
+
+def test_archive_bytes_never_pass_through_a_join(spark, data_dir, capsys):
+    from eventsignals.jobs import landing_jobs
+
+    plan = plan_of(landing_jobs.audit_archives(spark, f"{data_dir}/sf0.001"), capsys)
+    assert "MapInPandas" in plan and "Join" not in plan
+
+
+def test_each_archive_is_unzipped_once(spark, data_dir, tmp_path, capsys):
+    with_archives = WarehouseBuild(FeedSnapshot(spark, f"{data_dir}/sf0.001"), Warehouse(spark, str(tmp_path)), RUN,
+                                   include_archives=True)
+    plan = plan_of(with_archives.raw_plan(), capsys)
+    assert "archive_lines" in "".join(with_archives.archive_lines.inputFiles())
+    assert not any(node in plan for node in PYTHON_NODES)

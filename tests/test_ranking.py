@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventsignals.operators.ranking import ordinal_within, period_change, share_of_group
+from eventsignals.operators.ranking import ordinal_within, period_change, share_of_group, top_within
 
 
 def test_ordinal_within_equals_row_number_with_a_hot_group(spark):
@@ -40,3 +41,12 @@ def test_period_change_skips_gaps_and_sorts_null_last(spark):
     assert got == {(1, d(2026, 3, 2)): (None, 10, None), (1, d(2026, 3, 16)): (10, 15, 2.5),
                    (1, None): (25, -21, 0.16), (2, d(2026, 3, 9)): (None, 0, None),
                    (2, d(2026, 3, 16)): (0, 7, None)}
+
+
+@pytest.mark.parametrize("n", [1, 3, 2000])
+def test_first_of_each_group_as_in_the_full_ranking(spark, n):
+    rows = [("x" if i % 3 else None, i % 7, i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, v long, id long").repartition(9)
+    order = [F.col("v").desc(), F.col("id").asc()]
+    want = {tuple(r) for r in ordinal_within(df, ["g"], order, "pos").where(F.col("pos") <= n).collect()}
+    assert {tuple(r) for r in top_within(df, ["g"], order, n, "pos").collect()} == want
