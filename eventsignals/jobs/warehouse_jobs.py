@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsignals.jobs._common import DEFAULT_RUN, build, publish_csv, snapshot, warehouse
-from eventsignals.plans import actor_identity, explain_spikes, reports, staging, updates
+from eventsignals.plans import actor_identity, explain_spikes, incidents, late_reports, reports, staging, updates
 from eventsignals.plans.versions import current_events as _current_events
 from eventsignals.plans.warehouse import WarehouseBuild
 from eventsignals.sources.archives import malformed
@@ -30,6 +30,17 @@ def current_events(spark: SparkSession, folder: str) -> DataFrame:
     return _current_events(stage_events(spark, folder))
 
 
+def safety_incidents(spark: SparkSession, folder: str, max_gap_days: int = 1) -> DataFrame:
+    """Candidate incidents from public-safety signals: where, from when to when, how widely reported."""
+    events = warehouse(spark).write(incidents.safety_events(current_events(spark, folder)), "marts", "safety_events")
+    return incidents.safety_incidents(events, max_gap_days)
+
+
+def expected_weekly_counts(spark: SparkSession, folder: str, as_of: str = DEFAULT_RUN.as_of) -> DataFrame:
+    """How many events each recent country week will hold once late reports are in."""
+    return late_reports.expected_weekly_counts(stage_events(spark, folder), as_of)
+
+
 def staging_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Values present in raw text that could not be typed, per staged column.
 

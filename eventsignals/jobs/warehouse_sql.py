@@ -426,6 +426,45 @@ SELECT * EXCLUDE (place) FROM (
   FROM staged s WHERE global_event_id IS NOT NULL)
 WHERE place = 1"""
 
+SAFETY_INCIDENTS_SQL = f"WITH current AS ({CURRENT_EVENTS_SQL})" + """, taken AS (
+  SELECT *, sea_country_name AS country_name,
+    nullif(regexp_extract(lower(source_url), '^.*?://([^/?#]*)', 1, 's'), '') AS host
+  FROM current
+  WHERE is_public_safety_signal AND event_date IS NOT NULL AND action_geo_feature_id IS NOT NULL AND action_geo_type <> '1'
+),
+gaps AS (
+  SELECT *, coalesce(event_date - lag(event_date) OVER w, 99) > 1 AS begins FROM taken
+  WINDOW w AS (PARTITION BY country_name, action_geo_feature_id, event_root_code ORDER BY event_date)
+),
+chained AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY country_name, action_geo_feature_id, event_root_code
+    ORDER BY event_date RANGE UNBOUNDED PRECEDING) AS incident,
+    count(*) OVER (PARTITION BY country_name, action_geo_feature_id, event_root_code, event_date) AS on_day
+  FROM gaps
+)
+SELECT country_name, action_geo_feature_id, event_root_code, min(event_date) AS first_event_date,
+  max(event_date) AS last_event_date, min(action_geo_full_name) AS place_name, count(*) AS event_signal_count,
+  count(DISTINCT source_url) AS article_count, count(DISTINCT host) AS outlet_count,
+  arg_min(event_date, (-on_day, event_date)) AS peak_date
+FROM chained GROUP BY country_name, action_geo_feature_id, event_root_code, incident"""
+
+EXPECTED_WEEKLY_COUNTS_SQL = _with(STAGED_CTES) + """, seen AS (
+  SELECT sea_country_name AS country_name, event_week_start AS week_start_date,
+    (DATE '2026-05-25' - event_week_start) // 7 AS age_weeks, CAST(date_trunc('week', date_added) AS DATE) AS delivered
+  FROM staged WHERE event_date IS NOT NULL AND date_added < TIMESTAMP '2026-06-01'
+),
+counted AS (
+  SELECT *, greatest((delivered - week_start_date) // 7, 0) AS delay FROM seen
+  WHERE age_weeks >= 0 AND week_start_date >= (SELECT min(delivered) FROM seen)
+),
+growth AS (
+  SELECT d, coalesce(count_if(delay <= d + 1) / nullif(count_if(delay <= d), 0), 1) AS growth
+  FROM range(60) steps(d) JOIN counted ON age_weeks >= d + 1 GROUP BY d
+)
+SELECT country_name, week_start_date, CAST(age_weeks AS INTEGER) AS age_weeks, count(*) AS reported_count,
+  count(*) * coalesce((SELECT product(growth) FROM growth WHERE d >= counted.age_weeks), 1) AS expected_count
+FROM counted GROUP BY country_name, week_start_date, age_weeks"""
+
 SPIKE_DRIVERS_SQL = _with(*_BASE, FACT_CTE, SPIKE_CTE, DIM_ACTOR_CTE) + """, flagged AS (
   SELECT * FROM (
     SELECT *, lag(week_start_date) OVER (PARTITION BY country_key ORDER BY week_start_date NULLS LAST) AS before

@@ -37,6 +37,8 @@ def oracle_queries() -> dict[str, str]:
         "feed_gaps": landing_sql.FEED_GAPS_SQL,
         "stage_events": warehouse_sql.STAGE_EVENTS_SQL,
         "current_events": warehouse_sql.CURRENT_EVENTS_SQL,
+        "safety_incidents": warehouse_sql.SAFETY_INCIDENTS_SQL,
+        "expected_weekly_counts": warehouse_sql.EXPECTED_WEEKLY_COUNTS_SQL,
         "spike_drivers": warehouse_sql.SPIKE_DRIVERS_SQL,
         "spike_revisions": warehouse_sql.SPIKE_REVISIONS_SQL,
         "staging_cast_failures": warehouse_sql.STAGING_CAST_FAILURES_SQL,
