@@ -111,9 +111,11 @@ def find_secrets(versions: DataFrame, ledger_path: str, text_col: str = "text",
     scan_new_content(versions, ledger_path, text_col, rules)
     kinds = F.array(*(F.lit(rule.kind) for rule in rules))
     place = F.array_position
-    current = F.array(*(F.lit(rule.key) for rule in rules))
+    # What an older version of a rule found no longer counts.
+    key = F.create_map(*(F.lit(value) for rule in rules for value in (rule.kind, rule.key)))
+    current = F.filter("found", lambda x: F.array_contains("rules", F.try_element_at(key, x["kind"])))
     known = read_ledger(versions.sparkSession, ledger_path) \
-        .where(F.size("found") > 0).where(F.arrays_overlap("rules", current)) \
+        .withColumn("found", current).where(F.size("found") > 0) \
         .groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
     order = F.transform("found", lambda x: F.struct(
         x["start"].alias("start"), place(kinds, x["kind"]).alias("place"), x["kind"].alias("kind"), x["end"].alias("end")))

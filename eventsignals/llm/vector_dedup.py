@@ -78,8 +78,9 @@ def vector_links(placed: DataFrame, min_cosine: float = MIN_COSINE, block_rows:
     up over its rows: a pair counts only in the first table where it meets.
     The pairs ``(item, other)`` connect what is linked, without naming all pairs.
     """
-    members = placed.select("item", "label", F.posexplode("buckets").alias("table", "bucket"))
-    keys = ["label", "table", "bucket"]
+    # Vectors of different lengths have no cosine, so each length has buckets of its own.
+    members = placed.select("item", "label", F.size("vector").alias("size"), F.posexplode("buckets").alias("table", "bucket"))
+    keys = ["label", "size", "table", "bucket"]
     units = comparison_units(members, keys, "item", block_rows) \
         .join(placed.select("item", "copies", "vector", "buckets"), "item") \
         .groupBy(*keys, "block_a", "block_b") \
@@ -98,8 +99,7 @@ def vector_links(placed: DataFrame, min_cosine: float = MIN_COSINE, block_rows:
             offsets = members.offsets.to_numpy().tolist()
             for a, b, table, two in zip(offsets[:-1], offsets[1:], batch.column("table").to_pylist(),
                                         batch.column("two_blocks").to_pylist()):
-                sizes = np.diff(at[a:b + 1])
-                if b - a < 2 or sizes.min() != sizes.max():
+                if b - a < 2:
                     continue
                 own = vectors[at[a]:at[b]].reshape(b - a, -1)
                 linked = (own @ own.T >= min_cosine) & meet(in_b[a:b], two)
