@@ -86,8 +86,8 @@ def phrase_counts(chunks: DataFrame, min_count: int) -> DataFrame:
                    .agg(F.sum("times").alias("times")).where(F.col("times") >= min_count).select("pair"), "frequent_pairs")
     if pairs.count() <= SENT_PAIRS:
         pairs = F.broadcast(pairs)
-    next_pair = F.when(F.col("w3").isNotNull(), pair("w2", "w3"))
-    known = places.withColumn("pair", F.when(F.col("w2").isNotNull(), pair("w1", "w2"))).withColumn("next_pair", next_pair)
+    # Where no word follows, the key is that of the words alone; no null keys means none that gather in one task.
+    known = places.withColumn("pair", pair("w1", "w2")).withColumn("next_pair", pair("w2", "w3"))
     known = known.join(pairs.withColumn("first", F.lit(True)), "pair", "left").join(
         pairs.select(F.col("pair").alias("next_pair"), F.lit(True).alias("second")), "next_pair", "left")
     return known.select(

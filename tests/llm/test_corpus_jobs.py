@@ -131,6 +131,18 @@ def test_phrases_of_any_chunk_length(spark, rows, chunk_words):
     assert sorted(tuple(r) for r in got.collect()) == _phrases(rows, 4, 30)
 
 
+def test_phrases_with_more_frequent_pairs_than_are_sent(spark, rows, monkeypatch):
+    monkeypatch.setattr(collocations, "SENT_PAIRS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
+    try:
+        got = [tuple(row) for row in collocations.collocations(_clashing(spark, rows)).collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert sorted(got) == _phrases(rows)
+
+
 def test_counts_beyond_64_bits(spark):
     numbers = spark.createDataFrame([(9 * 10 ** 11, 10 ** 12 - 1, 10 ** 12 - 3)], "a long, l long, r long")
     a, left, right = numbers.first()
