@@ -81,6 +81,8 @@ class PieceCodec:
         self.settled = np.zeros(size, bool)
         for piece, i in own.items():
             self.settled[i] = best_around[piece] > rank[piece]
+        # Characters that stand side by side in some piece; no merge joins any others.
+        self.neighbours = np.array(sorted({ord(a) << 32 | ord(b) for piece in own for a, b in zip(piece, piece[1:])}), np.int64)
         self.known: dict[str, bytes] = {}
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +93,13 @@ class PieceCodec:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each (non-empty) word as little-endian 32-bit integers."""
-        symbols = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
-        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+        symbols = self.characters[codes]
+        whole = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        # A long word falls into parts that merge on their own; from here on these are the words.
+        cut = (whole[:-1] != whole[1:]) | ~np.isin(codes[:-1] << 32 | codes[1:], self.neighbours)
+        whole = whole[np.append(True, cut)]
+        word = np.append(0, np.cumsum(cut))
         rank, merged = np.full(len(symbols), _NO_PAIR, np.int32), np.zeros(len(symbols), np.int64)
         inner = np.flatnonzero(word[:-1] == word[1:])
         rank[inner], merged[inner] = self._pairs(symbols[inner], symbols[inner + 1])
@@ -125,7 +132,7 @@ class PieceCodec:
             rank[changed], merged[changed] = self._pairs(symbols[changed], symbols[changed + 1])
         word, symbols = (np.concatenate(x) for x in zip(*ready))
         order = np.argsort(word, kind="stable")
-        word, symbols = word[order], symbols[order]
+        word, symbols = whole[word[order]], symbols[order]
         if (symbols >= self.size).any():
             word, symbols = self._in_bytes(word, symbols)
         data = symbols.astype("<i4").tobytes()

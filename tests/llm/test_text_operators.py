@@ -133,6 +133,21 @@ def test_repeated_passages_go_from_all_but_the_first_document(docs, rows, bits):
     assert sorted(got, key=_key) == sorted(want, key=_key)
 
 
+def test_long_words_are_encoded_as_the_library_does():
+    """Long runs without a space, of many alphabets."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(model, "rb") as file:
+        codec = piece_encoding.PieceCodec(file.read())
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    rng = random.Random(9)
+    base64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    han = "".join(map(chr, range(0x4E00, 0x4E80)))
+    for alphabet in (base64, han, "ab", "etaoinshrdlu", "aé日😀\n\t", "-=_"):
+        text = "".join(rng.choices(alphabet, k=3000))
+        want = [library.bos_id(), *library.encode(text), library.eos_id()]
+        assert np.frombuffer(codec.encode([text])[0], "<i4").tolist() == want
+
+
 def test_secrets_are_found_once_per_content_and_rule_version(spark):
     # Made-up credentials.
     texts = ["é password = 'abcdefgh12' and TOKEN:short", "AKIA" + "Z" * 12 + " AKIAX", "0123456789abcdef" * 2 + "g", None, ""]
