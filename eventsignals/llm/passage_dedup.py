@@ -51,6 +51,14 @@ def window_hashes(words: list[bytes], window: int = WINDOW_WORDS) -> tuple[np.nd
     return made[0], made[1]
 
 
+def id_hashes(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit hashes of every id, to count ids beside windows."""
+    mixed = ids.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return mixed, (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+
+
 class RepeatSketch:
     """A count-min sketch whose counters tell none, one, and two or more."""
 
@@ -99,7 +107,7 @@ def _merge(into: np.ndarray, other: np.ndarray) -> None:
 
 def window_sketch(texts: DataFrame, window: int = WINDOW_WORDS, rows: int = SKETCH_ROWS,
                   bits: int = SKETCH_BITS) -> RepeatSketch:
-    """Count all windows of the ``text`` column (binary) in one merged sketch, whose size is fixed.
+    """Count all windows of the ``text`` column (binary), and each ``id``, in one merged sketch of fixed size.
 
     Each core of the cluster fills one sketch, so that fewer have to be merged.
     """
@@ -110,9 +118,7 @@ def window_sketch(texts: DataFrame, window: int = WINDOW_WORDS, rows: int = SKET
         sketch = RepeatSketch(rows, bits)
         for part in text_slices(batches):
             hashes = [window_hashes(text.split(), window) for text in part.column("text").to_pylist()]
-            first, second = (np.concatenate(x) for x in zip(*hashes))
-            if len(first):
-                sketch.add(first, second)
+            sketch.add(*(np.concatenate(x) for x in zip(id_hashes(part.column("id").to_numpy()), *hashes)))
         for number in range(rows * blocks):
             row, at = divmod(number, blocks)
             own = np.ascontiguousarray(sketch.data[row, :, at * block:(at + 1) * block])
@@ -153,7 +159,8 @@ def _repeated_windows(texts: DataFrame, sketch: RepeatSketch, window: int) -> Da
     Of the documents handled together only the one with the smallest id sends a
     window on; for the others the question is settled.  So a passage found
     everywhere sends one row for each slice of texts, not for each document.
-    The 80 bits of ``h1`` and ``h2`` stand for the words of a window.
+    The 80 bits of ``h1`` and ``h2`` stand for the words of a window.  ``text_key``
+    is a hash of the text where the id may occur again, else 0.
     """
     spark = texts.sparkSession
     bits = sketch.bits
@@ -169,7 +176,9 @@ def _repeated_windows(texts: DataFrame, sketch: RepeatSketch, window: int) -> Da
             start = np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             maybe = own.repeated(first, second)
             first, second, doc, start = first[maybe], second[maybe], doc[maybe], start[maybe]
-            ids = part.column("id").to_numpy()[doc]
+            row_ids = part.column("id").to_numpy()
+            text_key = np.where(own.repeated(*id_hashes(row_ids)), part.column("text_key").to_numpy(), 0)
+            ids = row_ids[doc]
             order = np.lexsort((ids, first))
             new = np.concatenate(([True], first[order[1:]] != first[order[:-1]]))[:len(order)]
             smallest = np.empty(len(order), np.int64)
@@ -185,11 +194,11 @@ def _repeated_windows(texts: DataFrame, sketch: RepeatSketch, window: int) -> Da
             count = np.concatenate((np.ones(len(rows) - len(runs), np.int64), lengths[:len(runs)]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(first[rows].view(np.int64)), pa.array((second[rows] >> np.uint64(48)).astype(np.int16)),
-                 pa.array(ids[rows]), part.column("text_key").take(pa.array(doc[rows])),
+                 pa.array(ids[rows]), pa.array(text_key[doc[rows]]),
                  pa.array(start[rows].astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(settled[rows])],
                 ["h1", "h2", "id", "text_key", "start", "count", "settled"])
 
-    return texts.mapInArrow(run, "h1 long, h2 short, id long, text_key short, start int, count int, settled boolean")
+    return texts.mapInArrow(run, "h1 long, h2 short, id long, text_key long, start int, count int, settled boolean")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -203,13 +212,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     no words; a row with a null id is compared with nothing; rows that share an
     id do not take words from each other.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")) \
-        .withColumn("text_key", F.pmod(F.xxhash64("text"), F.lit(1 << 15)).cast("short")).withColumn("text", F.col("text").cast("binary"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text")) \
+        .withColumn("text_key", F.xxhash64("text"))
     named = texts.where("id is not null")
-    windows = _repeated_windows(named, window_sketch(named.select("text"), window, rows, bits), window)
+    windows = _repeated_windows(named, window_sketch(named.select("id", "text"), window, rows, bits), window)
     smallest = F.min("id").over(Window.partitionBy("h1", "h2"))
     removed = windows.withColumn("smallest", smallest).where(F.col("settled") | (F.col("smallest") < F.col("id"))) \
-        .groupBy("id", "text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
+        .select(F.col("id").alias("from_id"), F.col("text_key").alias("from_text"), "start", "count").repartition("from_id") \
+        .groupBy("from_id", "from_text").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
+    own = (F.col("id") == F.col("from_id")) & ((F.col("from_text") == 0) | (F.col("from_text") == F.col("text_key")))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -235,5 +246,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 [part.column("id"), pa.array(totals, pa.int64()), pa.array(gone, pa.int64()),
                  pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "text"])
 
-    return texts.join(removed, ["id", "text_key"], "left").mapInArrow(
+    return texts.join(removed, own, "left").select("id", "text", "starts", "counts").mapInArrow(
         run, "id long, n_words long, n_removed long, text string").withColumnRenamed("id", id_col)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -133,6 +134,18 @@ def test_repeated_passages_go_from_all_but_the_first_document(docs, rows, bits):
     assert sorted(got, key=_key) == sorted(want, key=_key)
 
 
+def test_passages_of_rows_that_share_an_id(spark):
+    """Each text loses its own passages, though short hashes of the two texts agree."""
+    passage = [f"p{n}" for n in range(200)]
+    low_bits = lambda text: xxhash.xxh64_intdigest(text, 42) % (1 << 15)
+    long = " ".join(passage)
+    short = next(text for n in itertools.count() if low_bits(text := " ".join(passage[:13]) + f" end{n}") == low_bits(long))
+    rows = [(1, long), (7, long), (7, short), (8, short)]
+    got = passage_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), bits=16)
+    assert sorted(map(tuple, got.collect())) == [
+        (1, 200, 0, long), (7, 14, 13, short.split()[-1]), (7, 200, 200, ""), (8, 14, 14, "")]
+
+
 def test_long_words_are_encoded_as_the_library_does():
     """Long runs without a space, of many alphabets."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
