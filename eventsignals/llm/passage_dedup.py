@@ -25,6 +25,9 @@ WINDOW_WORDS = 13
 SKETCH_ROWS = 2
 SKETCH_BITS = 28
 _BLOCK_BYTES = 1 << 20
+#: Bits of a text's hash that tell rows apart; a negative key holds all of them.
+_SHORT_KEY = (1 << 15) - 1
+_LONG_KEY = np.int64(-1 << 63)
 
 
 def window_hashes(words: list[bytes], window: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +163,7 @@ def _repeated_windows(texts: DataFrame, sketch: RepeatSketch, window: int) -> Da
     window on; for the others the question is settled.  So a passage found
     everywhere sends one row for each slice of texts, not for each document.
     The 80 bits of ``h1`` and ``h2`` stand for the words of a window.  ``text_key``
-    is a hash of the text where the id may occur again, else 0.
+    holds the whole hash of the text only where the id may occur again.
     """
     spark = texts.sparkSession
     bits = sketch.bits
@@ -177,7 +180,8 @@ def _repeated_windows(texts: DataFrame, sketch: RepeatSketch, window: int) -> Da
             maybe = own.repeated(first, second)
             first, second, doc, start = first[maybe], second[maybe], doc[maybe], start[maybe]
             row_ids = part.column("id").to_numpy()
-            text_key = np.where(own.repeated(*id_hashes(row_ids)), part.column("text_key").to_numpy(), 0)
+            text_key = part.column("text_key").to_numpy()
+            text_key = np.where(own.repeated(*id_hashes(row_ids)), text_key | _LONG_KEY, text_key & _SHORT_KEY)
             ids = row_ids[doc]
             order = np.lexsort((ids, first))
             new = np.concatenate(([True], first[order[1:]] != first[order[:-1]]))[:len(order)]
@@ -216,24 +220,28 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .withColumn("text_key", F.xxhash64("text"))
     named = texts.where("id is not null")
     windows = _repeated_windows(named, window_sketch(named.select("id", "text"), window, rows, bits), window)
+    short_key = F.col("text_key").bitwiseAND(F.lit(_SHORT_KEY)).alias("short_key")
     smallest = F.min("id").over(Window.partitionBy("h1", "h2"))
     removed = windows.withColumn("smallest", smallest).where(F.col("settled") | (F.col("smallest") < F.col("id"))) \
-        .select(F.col("id").alias("from_id"), F.col("text_key").alias("from_text"), "start", "count").repartition("from_id") \
-        .groupBy("from_id", "from_text").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
-    own = (F.col("id") == F.col("from_id")) & ((F.col("from_text") == 0) | (F.col("from_text") == F.col("text_key")))
+        .groupBy("id", short_key).agg(
+            F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"),
+            F.collect_list(F.when(F.col("text_key") < 0, F.col("text_key"))).alias("text_keys"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             totals, gone, kept = [], [], []
-            for text, starts, counts in zip(part.column("text").to_pylist(), part.column("starts"),
-                                            part.column("counts")):
+            own_keys = part.column("text_key").to_numpy() | _LONG_KEY
+            for text, own_key, starts, counts, text_keys in zip(
+                    part.column("text").to_pylist(), own_keys, *(part.column(n) for n in ("starts", "counts", "text_keys"))):
                 words = text.split()
                 lost = 0
                 if starts.is_valid:
-                    start = starts.values.to_numpy()
+                    start, count, keys = (x.values.to_numpy() for x in (starts, counts, text_keys))
+                    if len(keys):
+                        start, count = start[keys == own_key], count[keys == own_key]
                     edges = np.zeros(len(words) + 1, np.int64)
                     np.add.at(edges, start, 1)
-                    np.add.at(edges, start + counts.values.to_numpy() + window - 1, -1)
+                    np.add.at(edges, start + count + window - 1, -1)
                     covered = np.cumsum(edges[:-1]) > 0
                     lost = int(covered.sum())
                     words_left = [word for word, out in zip(words, covered.tolist()) if not out]
@@ -246,5 +254,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 [part.column("id"), pa.array(totals, pa.int64()), pa.array(gone, pa.int64()),
                  pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "text"])
 
-    return texts.join(removed, own, "left").select("id", "text", "starts", "counts").mapInArrow(
+    return texts.select("*", short_key).join(removed, ["id", "short_key"], "left").mapInArrow(
         run, "id long, n_words long, n_removed long, text string").withColumnRenamed("id", id_col)
