@@ -1,14 +1,14 @@
 """Dropping lines that repeat across documents, by a sharded minimal perfect hash.
 
-The lines that two or more documents hold are indexed once: a minimal perfect
-hash gives each such line a slot in three arrays (a fingerprint, the number of
-documents, the first document).  The arrays are small enough to travel to the
-documents, so neither texts nor lines are shuffled for the second pass.
+The lines that two or more documents hold are indexed in shards: a minimal
+perfect hash gives each such line a slot in three arrays (a fingerprint, the
+number of documents, the first document).  The hashes of each document's lines
+go to the shards, probe the arrays there, and only those of the lines to drop
+come back to the texts.  More lines make more shards, never larger ones.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,10 +23,8 @@ from eventsignals.llm.storage import stored
 
 #: Code points a line must have, without surrounding white space, to count as repeated.
 MIN_LINE_CHARS = 10
-#: Lines in one shard of the index.
-SHARD_LINES = 1 << 18
-#: Bytes of index that travel to the documents at a time.
-INDEX_BYTES = 256 << 20
+#: Lines asked for in one shard of the index, on average.
+SHARD_LINES = 1 << 14
 _SPACE = b" \t\n\v\f\r"
 
 
@@ -122,47 +120,65 @@ def line_keys(text: bytes, min_chars: int = MIN_LINE_CHARS) -> tuple[list[bytes]
     return lines, np.array(at, np.int64), np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   min_chars: int = MIN_LINE_CHARS) -> DataFrame:
-    """``(h1, h2, documents, first_id)`` for every line key that two or more ids hold."""
+def held_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               min_chars: int = MIN_LINE_CHARS) -> DataFrame:
+    """``(h1, h2, id, documents, settled)``: the line keys of all texts, gathered slice by slice.
+
+    Of the documents handled together, the one with the smallest id asks for
+    each key, with the number of them that hold it; for the others the question
+    is settled, as an earlier document has the line.  So a line found everywhere
+    asks once for each slice of texts, not for each document.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            ids, keys = [], []
-            for doc, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
-                own = np.unique(line_keys(text, min_chars)[2], axis=0)
-                keys.append(own)
-                ids.append(np.full(len(own), doc, np.int64))
-            both = np.concatenate(keys).view(np.int64)
+            found = [line_keys(text, min_chars)[2] for text in part.column("text").to_pylist()]
+            keys = np.concatenate(found)
+            ids = np.repeat(part.column("id").to_numpy(), [len(own) for own in found])
+            order = np.lexsort((ids, keys[:, 1], keys[:, 0]))
+            keys, ids = keys[order], ids[order]
+            new_key = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[:len(ids)]
+            holder = np.flatnonzero(new_key | np.append(True, ids[1:] != ids[:-1])[:len(ids)])
+            first = new_key[holder]
+            documents = np.diff(np.append(np.flatnonzero(first), len(first)))
+            counts = np.ones(len(first), np.int64)
+            counts[first] = documents
+            both = keys[holder].view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(np.concatenate(ids))], ["h1", "h2", "id"])
+                [pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(ids[holder]), pa.array(counts), pa.array(~first)],
+                ["h1", "h2", "id", "documents", "settled"])
 
-    keys = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")) \
-        .where("id is not null and text is not null").mapInArrow(run, "h1 long, h2 long, id long")
-    return keys.groupBy("h1", "h2").agg(
-        F.count(F.lit(1)).alias("documents"), F.min("id").alias("first_id"), F.max("id").alias("last_id")) \
-        .where("first_id < last_id").drop("last_id")
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")) \
+        .where("id is not null and text is not null") \
+        .mapInArrow(run, "h1 long, h2 long, id long, documents long, settled boolean")
 
 
-def index_lines(lines: DataFrame, shard_lines: int = SHARD_LINES) -> tuple[DataFrame, int]:
-    """Build the shards of the index, ``(shard, bytes, content)``, each by its own task; and their number."""
-    lines = stored(lines, "repeated_lines")
-    shards = max(1, -(-lines.count() // shard_lines))
+def later_holders(held: DataFrame, shard_lines: int = SHARD_LINES) -> DataFrame:
+    """``(id, h1)`` for every line that a document with a smaller id holds as well.
+
+    Lines are dealt to shards by hash.  The task of a shard indexes the lines
+    that repeat and answers all documents that ask for a line of that shard.
+    """
+    asked = held.where("not settled")
+    shards = max(1, -(-asked.count() // shard_lines))
+    asked = asked.withColumn("shard", F.pmod("h1", F.lit(shards))).repartition("shard")
+    repeated = asked.groupBy("shard", "h1", "h2").agg(
+        F.sum("documents").alias("documents"), F.min("id").alias("first_id")) \
+        .where("documents > 1")
 
-    def build(table: pa.Table) -> pa.Table:
-        column = lambda name: table.column(name).to_numpy()
-        made = pickle.dumps(LineShard.build(
-            column("h1").view(np.uint64), column("h2").view(np.uint64), column("documents"), column("first_id")))
-        return pa.table({"shard": table.column("shard")[:1], "bytes": pa.array([len(made)], pa.int64()),
-                         "content": pa.array([made], pa.binary())})
+    def answer(questions: pa.Table, lines: pa.Table) -> pa.Table:
+        column = lambda table, name: table.column(name).to_numpy()
+        hashes = lambda table: (column(table, name).view(np.uint64) for name in ("h1", "h2"))
+        index = LineShard.build(*hashes(lines), column(lines, "documents"), column(lines, "first_id"))
+        ids = column(questions, "id")
+        later = index.first_documents(*hashes(questions), np.iinfo(np.int64).max) < ids
+        return pa.table({"id": ids[later], "h1": column(questions, "h1")[later]})
 
-    index = lines.withColumn("shard", F.pmod("h1", F.lit(shards))) \
-        .groupBy("shard").applyInArrow(build, "shard long, bytes long, content binary")
-    return stored(index, "line_index"), shards
+    answers = asked.groupBy("shard").cogroup(repeated.groupBy("shard")).applyInArrow(answer, "id long, h1 long")
+    return held.where("settled").select("id", "h1").unionByName(answers)
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_chars: int = MIN_LINE_CHARS, shard_lines: int = SHARD_LINES,
-                        index_bytes: int = INDEX_BYTES) -> DataFrame:
+                        min_chars: int = MIN_LINE_CHARS, shard_lines: int = SHARD_LINES) -> DataFrame:
     """Drop each line that a document with a smaller id also holds.
 
     Lines are compared without surrounding ASCII white space and with A-Z in
@@ -173,60 +189,37 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A null or empty text is one empty line; a row with a null id is compared
     with nothing and stays whole; rows that share an id count as one document.
-    At most ``index_bytes`` of index travel at a time: a larger index takes
-    several passes, each over the texts that the one before has left.
     """
-    spark = docs.sparkSession
-    index, shards = index_lines(repeated_lines(docs, id_col, text_col, min_chars), shard_lines)
-    passes: list[list[int]] = [[]]
-    room = index_bytes
-    for row in index.select("shard", "bytes").orderBy("shard").toLocalIterator():
-        if passes[-1] and row.bytes > room:
-            passes.append([])
-            room = index_bytes
-        passes[-1].append(row.shard)
-        room -= row.bytes
-
-    out = docs.withColumn(text_col, F.coalesce(text_col, F.lit(""))) \
-        .withColumn("n_lines", F.lit(None).cast("long")).withColumn("n_dropped", F.lit(0).cast("long"))
-    for number, own in enumerate(passes):
-        part = index.where(F.col("shard").between(own[0], own[-1])).collect() if own else []
-        sent = spark.sparkContext.broadcast({row.shard: bytes(row.content) for row in part})
-        out = _probe(out if not number else stored(out, "line_pass"), sent, shards, id_col, text_col, min_chars)
-    return out
-
-
-def _probe(docs: DataFrame, sent, shards: int, id_col: str, text_col: str, min_chars: int) -> DataFrame:
-    never = np.iinfo(np.int64).max
+    held = stored(held_lines(docs, id_col, text_col, min_chars), "held_lines")
+    gone = later_holders(held, shard_lines).groupBy("id").agg(F.collect_list("h1").alias("gone"))
+    texts = docs.withColumn(text_col, F.coalesce(text_col, F.lit(""))) \
+        .withColumn("n_lines", F.lit(0).cast("long")).withColumn("n_dropped", F.lit(0).cast("long"))
+    # Rows without an id are spread by their text; what they meet in the join is not applied to them.
+    id_or_hash = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col))
+    joined = texts.select(id_or_hash.alias("id"), F.struct("*").alias("row")).join(gone, "id", "left").select("row", "gone")
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = batch.column("row")
+            yield pa.RecordBatch.from_arrays([*row.flatten(), batch.column("gone")],
+                                             [*(field.name for field in row.type), f"{id_col}, {text_col}"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = {shard: pickle.loads(made) for shard, made in sent.value.items()}
-        for part in text_slices(batches, text_col):
-            ids = part.column(id_col).to_pylist()
-            split = [line_keys(t.encode(), min_chars) for t in part.column(text_col).to_pylist()]
-            keys = np.concatenate([s[2] for s in split])
-            shard = keys[:, 0].view(np.int64) % shards if len(keys) else np.zeros(0, np.int64)
-            first = np.full(len(keys), never, np.int64)
-            for number in np.unique(shard).tolist():
-                if number in index:
-                    own = np.flatnonzero(shard == number)
-                    first[own] = index[number].first_documents(keys[own, 0], keys[own, 1], never)
-            texts, dropped, at = [], [], 0
-            for doc, (lines, where, own) in zip(ids, split):
-                gone = where[first[at:at + len(own)] < doc] if doc is not None else where[:0]
-                at += len(own)
-                for n in gone.tolist():
-                    lines[n] = None
-                texts.append(b"\n".join([x for x in lines if x is not None]))
-                dropped.append(len(gone))
-            fresh = {
-                text_col: pa.array(texts, pa.binary()).cast(part.schema.field(text_col).type),
-                "n_lines": pa.array([n if n is not None else len(s[0]) for n, s in
-                                     zip(part.column("n_lines").to_pylist(), split)], pa.int64()),
-                "n_dropped": pa.array([a + b for a, b in
-                                       zip(part.column("n_dropped").to_pylist(), dropped)], pa.int64()),
-            }
+        for part in text_slices(rows(batches), text_col):
+            texts, totals, dropped = [], [], []
+            for doc, text, gone in zip(part.column(id_col).to_pylist(), part.column(text_col).to_pylist(), part.columns[-1]):
+                text, lost = text.encode(), ()
+                totals.append(text.count(b"\n") + 1)
+                if doc is not None and gone.is_valid:
+                    lines, at, keys = line_keys(text, min_chars)
+                    lost = set(at[np.isin(keys[:, 0].view(np.int64), gone.values.to_numpy())].tolist())
+                    text = b"\n".join([line for n, line in enumerate(lines) if n not in lost])
+                texts.append(text)
+                dropped.append(len(lost))
+            fresh = {text_col: pa.array(texts, pa.binary()).cast(part.schema.field(text_col).type),
+                     "n_lines": pa.array(totals, pa.int64()), "n_dropped": pa.array(dropped, pa.int64())}
+            names = part.schema.names[:-1]
             yield pa.RecordBatch.from_arrays(
-                [fresh.get(name, part.column(name)) for name in part.schema.names], part.schema.names)
+                [fresh[name] if name in fresh else column for name, column in zip(names, part.columns)], names)
 
-    return docs.mapInArrow(run, docs.schema)
+    return joined.mapInArrow(run, texts.schema)

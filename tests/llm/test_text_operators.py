@@ -96,7 +96,7 @@ def _line_key(line):
     return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(SPACE))
 
 
-@pytest.mark.parametrize("limits", [{}, {"shard_lines": 2, "index_bytes": 500}])
+@pytest.mark.parametrize("limits", [{}, {"shard_lines": 2}])
 def test_repeated_lines_go_from_all_but_the_first_document(docs, rows, limits):
     holders = defaultdict(set)
     for doc, text in rows:
