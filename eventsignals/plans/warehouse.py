@@ -243,18 +243,27 @@ class WarehouseBuild:
             counts = self.row_checks and self.row_checks.result()
             return quality.quality_report(tables, self.raw, self.run.as_of_date, counts)
 
-        return self.keep(report, "quality", "check_results")
+        found = self.warehouse.find("quality", "check_results") if self.reuse else None
+        if found is None or found.where("check_type != 'rule'").isEmpty():  # at most single checks have run
+            return self.warehouse.write(report(), "quality", "check_results")
+        return found
 
     def check(self) -> DataFrame:
         """Build and store every table, run the quality checks and return their report."""
         return self.quality
 
     def record_check(self, check_name: str, violations: DataFrame) -> DataFrame:
-        """Store a check's violations, add its verdict to the report, and return the stored violations."""
+        """Store a check's violations, put its verdict into the report, and return the stored violations.
+
+        The report holds one row for each check, so an earlier verdict of this check goes.
+        """
         found = self.warehouse.write(violations, "quality", f"violations_{check_name}")
-        row = (f"check_{check_name}", "rule", None, None, found.count())
-        report = quality.finish_report(found.sparkSession, [row])
-        report.write.mode("append").parquet(self.warehouse.path("quality", "check_results"))
+        name = f"check_{check_name}"
+        report = self.warehouse.find("quality", "check_results")
+        rows = [] if report is None else [
+            tuple(row) for row in report.where(F.col("check_name") != name).drop("verdict").collect()]
+        rows.append((name, "rule", quality.RULE_TABLES.get(name), None, found.count()))
+        self.warehouse.write(quality.finish_report(found.sparkSession, rows).coalesce(1), "quality", "check_results")
         return found
 
     # Landing-side tables of the same run.

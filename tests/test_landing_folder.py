@@ -7,7 +7,7 @@ import zipfile
 
 import pytest
 
-from eventsignals.jobs import warehouse_jobs
+from eventsignals.jobs import check_jobs, warehouse_jobs
 from eventsignals.schema import EVENT_FIELDS
 from eventsignals.sources.landing_folder import NoEventFileError
 
@@ -59,3 +59,19 @@ def test_reports_read_a_stored_warehouse_without_the_feed(spark, data_dir, tmp_p
     assert warehouse_jobs.spike_revisions(spark, folder, stored_in=kept).count() == 0
     assert warehouse_jobs.spike_revisions(spark, folder).count() > 0
     assert warehouse_jobs.spike_revisions(spark, folder, stored_before="99").count() == 0
+
+
+def test_all_verdicts_stand_in_the_report_of_a_kept_warehouse(spark, data_dir, tmp_path):
+    folder, kept = f"{data_dir}/sf0.001", str(tmp_path / "kept")
+    report = lambda: {row.check_name: row.violations for row in spark.read.parquet(f"{kept}/quality/check_results").collect()}
+    check_jobs.check_event_count_is_one(spark, folder, stored_in=kept)
+    check_jobs.check_country_scope(spark, folder, stored_in=kept)
+    assert report() == {"check_event_count_is_one": 0, "check_country_scope": 0}
+
+    # Single verdicts are no full report, so that is still made; later checks read stored tables only.
+    full = {row.check_name: row.violations for row in check_jobs.quality_report(spark, folder, stored_in=kept).collect()}
+    assert len(full) == 60 and full["check_no_future_dates"] == 0
+    early = check_jobs.check_no_future_dates(spark, "/no/such/feed", as_of="2026-03-01T00:00:00Z", stored_in=kept).count()
+    keys = check_jobs.check_fact_keys_unique(spark, "/no/such/feed", stored_in=kept).count()
+    assert early > 0
+    assert report() == {**full, "check_no_future_dates": early, "check_fact_keys_unique": keys}
