@@ -143,6 +143,17 @@ def test_phrases_with_more_frequent_pairs_than_are_sent(spark, rows, monkeypatch
     assert sorted(got) == _phrases(rows)
 
 
+def test_many_frequent_pairs_do_not_shuffle_every_word(spark, rows, monkeypatch):
+    monkeypatch.setattr(collocations, "SENT_PAIRS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        counts = collocations.phrase_counts(collocations.chunk_dictionary(_clashing(spark, rows)), 10)
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_counts_beyond_64_bits(spark):
     numbers = spark.createDataFrame([(9 * 10 ** 11, 10 ** 12 - 1, 10 ** 12 - 3)], "a long, l long, r long")
     a, left, right = numbers.first()
