@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import re
 import zipfile
 
+from pyspark.sql import functions as F
+
 from eventsignals.schema import EVENT_FIELDS
-from eventsignals.sources.archives import archive_events, audit_archives, quarantine_malformed_lines
+from eventsignals.sources.archives import archive_events, audit_archives, line_events, quarantine_malformed_lines
 
 ROOT = "file:/srv/eventfeed/landing"
 
@@ -82,3 +85,14 @@ def test_archive_events_parse_well_formed_lines_only(spark):
     assert r.source_file.endswith(".export.CSV") and r.ActionGeo_CountryCode == "ID"
     assert r.Actor1Code is None  # empty fields read as NULL
     assert len(EVENT_FIELDS) == 61
+
+
+def test_lines_are_split_by_code_that_the_jvm_compiles(spark, capsys):
+    lines = spark.createDataFrame([(line("101") + "\r", "a.export.CSV")], "line string, source_file string")
+    events = line_events(lines, F.col("source_file"))
+    row = events.first()
+    assert (row.GLOBALEVENTID, row.ActionGeo_CountryCode, row.SOURCEURL, row.source_file) == ("101", "ID", None, "a.export.CSV")
+    capsys.readouterr()
+    events.explain(mode="codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM only interprets larger methods
