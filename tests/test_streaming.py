@@ -94,3 +94,15 @@ def test_tsv_files_stream_into_the_raw_table_once(spark, tmp_path):
     assert got == [("1", "20260510120000.export.CSV"), ("4", "20260510121500.export.CSV")]
     again = ingest_new_files(*args, max_files_per_trigger=1, file_format="csv")
     assert again.count() == 2
+
+
+def test_a_written_table_is_read_back_without_another_job(spark, tmp_path):
+    """A micro-batch writes some twenty tables, so looking into the files of each for its schema adds up."""
+    context = spark.sparkContext
+    context.setJobGroup("write-back", "one small table")
+    try:
+        stored = Warehouse(spark, str(tmp_path)).write(spark.range(3).coalesce(1), "state", "few")
+        assert len(context.statusTracker().getJobIdsForGroup("write-back")) == 1
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert stored.count() == 3
