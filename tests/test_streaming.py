@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark.sql import functions as F
 
 from compare import rows_close
+from eventsignals.plans.staging import load_raw
 from eventsignals.plans.warehouse import RunConfig, WarehouseBuild
 from eventsignals.sources.tables import FeedSnapshot, Warehouse
-from eventsignals.streaming.refresh import MartRefresher, read_new_files, start_refresh
+from eventsignals.streaming.refresh import MartRefresher, RawIngest, ingest_new_files, read_new_files, start_refresh
 
 RUN = RunConfig(as_of="2026-06-01T00:00:00Z")
 
@@ -72,7 +74,6 @@ def test_stream_equals_batch_with_restart_and_replay(spark, data_dir, tmp_path):
 
 def test_tsv_files_stream_into_the_raw_table_once(spark, tmp_path):
     from eventsignals.sources.text_files import read_lookup
-    from eventsignals.streaming.refresh import ingest_new_files
 
     landing = tmp_path / "csv"
     landing.mkdir()
@@ -96,6 +97,30 @@ def test_tsv_files_stream_into_the_raw_table_once(spark, tmp_path):
     assert again.count() == 2
 
 
+def test_landing_folders_are_taken_in_side_by_side(spark, data_dir, tmp_path, monkeypatch):
+    """Batches of different folders overlap, every file is stored once, and a second run adds nothing."""
+    snap = FeedSnapshot(spark, f"{data_dir}/sf0.001")
+    files = sorted(r.source_file for r in snap.event_export.select("source_file").distinct().collect())
+    folders = ["day=1", "old/day 2"]
+    for n, folder in enumerate(folders):
+        land(snap.event_export, files[n::2], f"{tmp_path}/landing/{folder}", 1_700_000_000)
+    both, store = threading.Barrier(2, timeout=60), RawIngest.__call__
+
+    def store_together(self, batch, batch_id):
+        if batch_id == 0:
+            both.wait()  # gives up unless the other folder's first batch runs too
+        return store(self, batch, batch_id)
+
+    monkeypatch.setattr(RawIngest, "__call__", store_together)
+    args = (spark, f"{tmp_path}/landing", snap.country_lookup, Warehouse(spark, str(tmp_path / "wh")),
+            str(tmp_path / "cp"), RUN.as_of)
+    want = load_raw(snap.event_export, snap.country_lookup, RUN.as_of)
+    for _ in range(2):
+        got = ingest_new_files(*args, max_files_per_trigger=1, folders=folders)
+        assert got.columns == want.columns
+        assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
 def test_a_written_table_is_read_back_without_another_job(spark, tmp_path):
     """A micro-batch writes some twenty tables, so looking into the files of each for its schema adds up."""
     context = spark.sparkContext
